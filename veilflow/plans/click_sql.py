@@ -84,3 +84,18 @@ COUNTRY_LOOKUP_CONFLICTS_SQL = "WITH" + LOOKUP + """
 SELECT country_code, count(*) AS lines, count(DISTINCT (lat, lon)) AS locations,
        arg_max(lat, line_no) AS lat, arg_max(lon, line_no) AS lon
 FROM lookup GROUP BY country_code HAVING count(*) >= 2"""
+
+PUBLISH_SNAPSHOTS_SQL = "WITH" + CLICKS + "," + LOOKUP + """,
+batches AS (SELECT DISTINCT batch_id FROM click_records),
+known AS (SELECT DISTINCT lat, lon FROM lookup),
+per_batch AS (SELECT batch_id, lat, lon, count(*) AS h
+              FROM clicks JOIN cur USING (country_code) GROUP BY batch_id, lat, lon),
+grid AS (SELECT batch_id, lat, lon, coalesce(h, 0) AS h
+         FROM batches CROSS JOIN known LEFT JOIN per_batch USING (batch_id, lat, lon))
+SELECT batch_id, lat, lon,
+       CAST(sum(h) OVER (PARTITION BY lat, lon ORDER BY batch_id
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS hits
+FROM grid"""
+
+READ_TOPIC_STREAM_SQL = """
+SELECT topic, "partition", "offset", arrived_at, key, value FROM click_records"""

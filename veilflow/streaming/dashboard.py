@@ -9,6 +9,11 @@ version made of three outputs and a log entry:
 * ``usercount``: that batch's number of distinct users;
 * a log entry with the time, the raw record count and the users.
 
+Everything a micro-batch publishes goes into folders named after the
+micro-batch (``versions/epoch=E``, ``locations/epoch=E``, ``log/epoch=E``),
+so a micro-batch that covers many landed batches still writes a few files
+rather than a few per landed batch.
+
 Running totals are the only state carried across micro-batches.  They live
 in the output folder, one version per micro-batch, so the state survives a
 restart and a replayed micro-batch starts again from the same base.  A
@@ -28,7 +33,6 @@ from veilflow.operators.sizing import bounded_broadcast
 from veilflow.streaming.batches import process_batches
 
 HEAT_HEADER = "day,hour,value"
-DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 
 
 def log_text(logged_at, records, users):
@@ -41,9 +45,9 @@ class ClickDashboard:
     """``foreachBatch`` handler that publishes the dashboard's outputs.
 
     ``lookup`` is the parsed country lookup (see ``load_country_lookup``);
-    ``out_dir`` receives ``snapshots/`` (text), ``locations/`` and ``log/``
-    (parquet), ``_state/`` (running totals per micro-batch) and
-    ``_commits/`` (one marker per published micro-batch).
+    ``out_dir`` receives ``versions/`` (the published lines), ``locations/``
+    and ``log/`` (typed rows), ``_state/`` (running totals after each
+    micro-batch) and ``_commits/`` (one marker per published micro-batch).
     """
 
     def __init__(self, lookup: DataFrame, out_dir: str):
@@ -106,14 +110,11 @@ class ClickDashboard:
         users = stats.select("batch_id", F.lit("usercount").alias("kind"), F.lit(1).alias("ord"),
                              F.col("online_users").cast("string").alias("value"))
         published = geo_lines.unionByName(heat_head).unionByName(heat_lines).unionByName(users)
-        (published.repartition("batch_id").sortWithinPartitions("batch_id", "kind", "ord")
-         .select("batch_id", "kind", "value")
-         .write.mode("overwrite").options(**DYNAMIC).partitionBy("batch_id", "kind")
-         .text(f"{self.out}/snapshots"))
-        (snap.write.mode("overwrite").options(**DYNAMIC).partitionBy("batch_id")
-         .parquet(f"{self.out}/locations"))
-        (log.write.mode("overwrite").options(**DYNAMIC).partitionBy("batch_id")
-         .parquet(f"{self.out}/log"))
+        # One version folder per micro-batch, replaced when it is replayed.
+        # Each landed batch's three outputs are the rows with its batch_id.
+        published.write.mode("overwrite").parquet(f"{self.out}/versions/epoch={epoch_id}")
+        snap.write.mode("overwrite").parquet(f"{self.out}/locations/epoch={epoch_id}")
+        log.write.mode("overwrite").parquet(f"{self.out}/log/epoch={epoch_id}")
 
         last = stats.agg(F.max("batch_id")).first()[0]
         (snap.where(F.col("batch_id") == last).select("lat", "lon", "hits")
@@ -135,19 +136,19 @@ def committed_epochs(spark: SparkSession, out_dir: str) -> DataFrame | None:
     return spark.read.option("basePath", path).parquet(f"{path}/epoch=*").select("epoch", "batch_id")
 
 
-def committed_batches(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The landed batch ids whose outputs are published."""
+def _published(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """Rows of an output written per micro-batch, from committed micro-batches only."""
+    path = f"{out_dir.rstrip('/')}/{name}"
     commits = committed_epochs(spark, out_dir)
+    rows = spark.read.option("basePath", path).parquet(f"{path}/epoch=*")
     if commits is None:
-        return spark.createDataFrame([], "batch_id BIGINT")
-    return commits.select("batch_id").distinct()
+        return rows.limit(0)
+    return rows.join(commits.select("epoch").distinct(), "epoch", "left_semi")
 
 
 def location_snapshots(spark: SparkSession, out_dir: str) -> DataFrame:
     """Published location snapshots: batch_id, lat, lon, hits."""
-    snaps = spark.read.parquet(f"{out_dir.rstrip('/')}/locations")
-    return (snaps.join(committed_batches(spark, out_dir), "batch_id", "left_semi")
-            .select("batch_id", "lat", "lon", "hits"))
+    return _published(spark, out_dir, "locations").select("batch_id", "lat", "lon", "hits")
 
 
 def final_locations(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -161,17 +162,30 @@ def final_locations(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def batch_log(spark: SparkSession, out_dir: str) -> DataFrame:
     """Published log entries: batch_id, logged_at, records, online_users, text."""
-    log = spark.read.parquet(f"{out_dir.rstrip('/')}/log")
-    return (log.join(committed_batches(spark, out_dir), "batch_id", "left_semi")
-            .select("batch_id", "logged_at", "records", "online_users", "text"))
+    return _published(spark, out_dir, "log").select(
+        "batch_id", "logged_at", "records", "online_users", "text")
+
 
+def published_lines(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
+    """Lines of one published output (geoData, website_stat or usercount).
+
+    Returns batch_id, ord and value; within a batch, lines come in ``ord``
+    order (the heat map's header has ord 0).
+    """
+    return (_published(spark, out_dir, "versions").where(F.col("kind") == kind)
+            .select("batch_id", "ord", "value"))
 
-def published_text(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
-    """Lines of one published output kind: batch_id, value."""
-    text = spark.read.text(f"{out_dir.rstrip('/')}/snapshots")
-    return (text.where(F.col("kind") == kind)
-            .join(committed_batches(spark, out_dir), "batch_id", "left_semi")
-            .select("batch_id", "value"))
+
+def export_batch_files(spark: SparkSession, out_dir: str, batch_id: int, dest: str) -> None:
+    """Write one published batch as the three text files of the dashboard.
+
+    ``dest/geoData.txt``, ``dest/website_stat.txt`` and ``dest/usercount.txt``
+    are folders holding one text part each.
+    """
+    for kind in ("geoData", "website_stat", "usercount"):
+        lines = published_lines(spark, out_dir, kind).where(F.col("batch_id") == batch_id)
+        (lines.coalesce(1).sortWithinPartitions("ord").select("value")
+         .write.mode("overwrite").text(f"{dest.rstrip('/')}/{kind}.txt"))
 
 
 def click_dashboard(records: DataFrame, lookup: DataFrame, out_dir: str, checkpoint: str | None = None,

@@ -103,18 +103,22 @@ class SlidingCounts:
 class BatchArchive:
     """Saves each landed batch's raw message text under a folder of its own.
 
-    Folders are ``batch_id=N/epoch=E``: a replayed micro-batch replaces its
-    own files, and a batch spread over micro-batches keeps all its parts.
+    Folders are ``batch_id=N``; a replayed micro-batch replaces the folders
+    of its batches.  A landed batch is expected to arrive in one micro-batch,
+    as it does from a landed-file source.
     """
 
     def __init__(self, out_dir: str):
         self.out = out_dir.rstrip("/")
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        rows = with_text(batch).select("batch_id", F.lit(epoch_id).cast("long").alias("epoch"),
-                                       F.coalesce("text", F.lit("")).alias("value"))
+        rows = with_text(batch).select("batch_id", F.coalesce("text", F.lit("")).alias("value"))
+        # Each batch's rows go to one task, so each folder gets one file.
+        # The partitions are staged and swapped in at job commit, which lets
+        # tasks commit straight into the staging folder.
         (rows.repartition("batch_id").write.mode("overwrite").options(**DYNAMIC)
-         .option("lineSep", "\n").partitionBy("batch_id", "epoch").text(self.out))
+         .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+         .partitionBy("batch_id").text(self.out))
 
     def read_back(self, spark: SparkSession) -> DataFrame:
         return spark.read.text(self.out).select(F.col("batch_id").cast("long"),
