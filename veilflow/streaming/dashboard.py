@@ -10,7 +10,7 @@ version made of three outputs and a log entry:
 * a log entry with the time, the raw record count and the users.
 
 Everything a micro-batch publishes goes into folders named after the
-micro-batch (``versions/epoch=E``, ``locations/epoch=E``, ``log/epoch=E``),
+micro-batch (``versions/epoch=E``, ``log/epoch=E``),
 so a micro-batch that covers many landed batches still writes a few files
 rather than a few per landed batch.
 
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from veilflow.functions.timefmt import log_time_text
 from veilflow.operators.clicks import batch_stats, heatmap_cells, parse_clicks
-from veilflow.operators.geo import geo_running_totals, known_locations
+from veilflow.operators.geo import code_counts, current_locations, known_locations
 from veilflow.operators.sizing import bounded_broadcast
 from veilflow.streaming.batches import process_batches
 
@@ -45,14 +45,17 @@ class ClickDashboard:
     """``foreachBatch`` handler that publishes the dashboard's outputs.
 
     ``lookup`` is the parsed country lookup (see ``load_country_lookup``);
-    ``out_dir`` receives ``versions/`` (the published lines), ``locations/``
-    and ``log/`` (typed rows), ``_state/`` (running totals after each
+    ``out_dir`` receives ``versions/`` (the published lines, with typed
+    location rows), ``log/``, ``_state/`` (running totals after each
     micro-batch) and ``_commits/`` (one marker per published micro-batch).
     """
 
     def __init__(self, lookup: DataFrame, out_dir: str):
         self.lookup = lookup
         self.out = out_dir.rstrip("/")
+        # Both lookup sides are checked once and reused by every micro-batch.
+        self.current = bounded_broadcast(current_locations(lookup))
+        self.known = bounded_broadcast(known_locations(lookup))
 
     def committed_base(self, spark: SparkSession, epoch_id: int) -> DataFrame | None:
         """Totals after the last committed micro-batch before ``epoch_id``."""
@@ -78,13 +81,14 @@ class ClickDashboard:
         stats = batch_stats(raw).persist(StorageLevel.MEMORY_AND_DISK)
         clicks = parse_clicks(raw)
         cells = heatmap_cells(clicks)
-        delta = geo_running_totals(clicks, self.lookup, by=("batch_id",))
+        per_code = code_counts(clicks, by=("batch_id",))
+        delta = (per_code.join(self.current, "country_code")
+                 .groupBy("batch_id", "lat", "lon").agg(F.sum("hits").alias("hits")))
 
         # Every non-empty batch republishes all known locations, so the
         # snapshot has one row per (batch, location).  The location side is
         # the size-checked lookup dimension.
-        known = bounded_broadcast(known_locations(self.lookup))
-        grid = stats.select("batch_id").crossJoin(known)
+        grid = stats.select("batch_id").crossJoin(self.known)
         counted = (grid.join(delta, ["batch_id", "lat", "lon"], "left")
                    .withColumn("hits", F.coalesce("hits", F.lit(0))))
         running = F.sum("hits").over(Window.partitionBy("lat", "lon").orderBy("batch_id")
@@ -101,19 +105,24 @@ class ClickDashboard:
         log = stats.select("batch_id", logged_at.alias("logged_at"), "records", "online_users",
                            log_text(logged_at, F.col("records"), F.col("online_users")).alias("text"))
 
+        no_text, no_long = F.lit(None).cast("string"), F.lit(None).cast("long")
         geo_lines = snap.select("batch_id", F.lit("geoData").alias("kind"), F.lit(1).alias("ord"),
-                                F.concat_ws(",", "lat", "lon", F.col("hits").cast("string")).alias("value"))
+                                F.concat_ws(",", "lat", "lon", F.col("hits").cast("string")).alias("value"),
+                                "lat", "lon", "hits")
         heat_head = stats.select("batch_id", F.lit("website_stat").alias("kind"), F.lit(0).alias("ord"),
-                                 F.lit(HEAT_HEADER).alias("value"))
+                                 F.lit(HEAT_HEADER).alias("value"), no_text.alias("lat"),
+                                 no_text.alias("lon"), no_long.alias("hits"))
         heat_lines = cells.select("batch_id", F.lit("website_stat").alias("kind"), F.lit(1).alias("ord"),
-                                  F.concat_ws(",", "day", "hour", F.col("value").cast("string")).alias("value"))
+                                  F.concat_ws(",", "day", "hour", F.col("value").cast("string")).alias("value"),
+                                  no_text.alias("lat"), no_text.alias("lon"), no_long.alias("hits"))
         users = stats.select("batch_id", F.lit("usercount").alias("kind"), F.lit(1).alias("ord"),
-                             F.col("online_users").cast("string").alias("value"))
+                             F.col("online_users").cast("string").alias("value"),
+                             no_text.alias("lat"), no_text.alias("lon"), no_long.alias("hits"))
         published = geo_lines.unionByName(heat_head).unionByName(heat_lines).unionByName(users)
         # One version folder per micro-batch, replaced when it is replayed.
-        # Each landed batch's three outputs are the rows with its batch_id.
+        # Each landed batch's three outputs are the rows with its batch_id;
+        # location rows also carry their typed lat, lon and hits.
         published.write.mode("overwrite").parquet(f"{self.out}/versions/epoch={epoch_id}")
-        snap.write.mode("overwrite").parquet(f"{self.out}/locations/epoch={epoch_id}")
         log.write.mode("overwrite").parquet(f"{self.out}/log/epoch={epoch_id}")
 
         last = stats.agg(F.max("batch_id")).first()[0]
@@ -148,7 +157,8 @@ def _published(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
 
 def location_snapshots(spark: SparkSession, out_dir: str) -> DataFrame:
     """Published location snapshots: batch_id, lat, lon, hits."""
-    return _published(spark, out_dir, "locations").select("batch_id", "lat", "lon", "hits")
+    return (_published(spark, out_dir, "versions").where(F.col("kind") == "geoData")
+            .select("batch_id", "lat", "lon", "hits"))
 
 
 def final_locations(spark: SparkSession, out_dir: str) -> DataFrame:
