@@ -105,3 +105,11 @@ def test_heat_points_from_clicks(spark, small):
                            f"{java_float_text(r.lon)}),weight:{r.hits}}}")
     assert ("latitude", "longitude") in hits
     assert all(r.loc_lat != "latitude" for r in got)
+
+
+def test_approx_counts_empty_user(spark):
+    values = [b"1,2,,US,t", b"1,2,u1,US,t", b"1,2,U1,US,t", b"junk"]
+    got = ck.online_users_approx(records(spark, values)).first().online_users_est
+    assert got == 3.0
+    assert ck.online_users_approx(records(spark, [b"junk"])).first().online_users_est == 0.0
+    assert ck.distinct_users_total_approx(records(spark, values)).first().users_est == 3.0

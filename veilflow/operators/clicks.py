@@ -11,7 +11,7 @@ stored table of many batches and a single micro-batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veilflow.functions.text import split_fields, utf8_text
@@ -82,17 +82,43 @@ def online_users(records: DataFrame) -> DataFrame:
             .agg(F.count_distinct("user_id").alias("online_users")))
 
 
-def online_users_approx(records: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct users per batch.
+def sketch_key(user: Column) -> Column:
+    """The user id as sketch input.
 
-    Memory per batch is fixed by ``rsd`` (relative standard deviation), not by
-    the number of users.  No valid click gives exactly 0.
+    Sketches skip empty strings, but an empty user id is a user, so every id
+    gets the same one-character prefix; distinct ids stay distinct.
+    """
+    return F.concat(F.lit("u"), user)
+
+
+def user_sketches(records: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Per batch, a HyperLogLog sketch of the users of its valid clicks.
+
+    Sketches are small, stay exact while a batch has few users, and merge:
+    ``hll_union_agg`` over stored sketches estimates users over any set of
+    batches without keeping the users themselves.
     """
     return (valid_user(records).groupBy("batch_id")
-            .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("online_users_est")))
+            .agg(F.hll_sketch_agg(sketch_key(F.col("user_id")), lg_k).alias("users_sketch")))
+
 
+def online_users_approx(records: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct users per batch; memory per batch is bounded by ``lg_k``.
 
-def distinct_users_total_approx(records: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog estimate of distinct users over all valid clicks."""
-    return (valid_user(records).where(F.col("user_id").isNotNull())
-            .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("users_est")))
+    With ``lg_k=14`` the relative standard error is under 1%; a batch with
+    no valid click gives exactly 0.
+    """
+    estimate = F.hll_sketch_estimate("users_sketch").cast("double")
+    return user_sketches(records, lg_k).select(
+        "batch_id", F.coalesce(estimate, F.lit(0.0)).alias("online_users_est"))
+
+
+def distinct_users_total_approx(records: DataFrame, lg_k: int = 16) -> DataFrame:
+    """Estimated distinct users over all valid clicks (about 0.4% error at ``lg_k=16``).
+
+    Each task builds a partial sketch and the sketches are merged, so no
+    task ever holds the set of users.
+    """
+    users = valid_user(records).where(F.col("user_id").isNotNull())
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(sketch_key(F.col("user_id")), lg_k)).cast("double")
+    return users.agg(F.coalesce(estimate, F.lit(0.0)).alias("users_est"))
