@@ -113,11 +113,12 @@ class BatchArchive:
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         rows = with_text(batch).select("batch_id", F.coalesce("text", F.lit("")).alias("value"))
-        # Each batch's rows go to one task, so each folder gets one file.
-        # The partitions are staged and swapped in at job commit, which lets
-        # tasks commit straight into the staging folder.
-        (rows.repartition("batch_id").write.mode("overwrite").options(**DYNAMIC)
-         .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+        # Each batch's rows go to one task, so each folder gets one file.  The
+        # task count is fixed rather than left to adaptive coalescing: the
+        # cost here is one file per batch, so folders are spread over all
+        # tasks even when the rows themselves are few.
+        tasks = int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        (rows.repartition(tasks, "batch_id").write.mode("overwrite").options(**DYNAMIC)
          .partitionBy("batch_id").text(self.out))
 
     def read_back(self, spark: SparkSession) -> DataFrame:
