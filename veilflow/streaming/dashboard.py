@@ -53,16 +53,26 @@ class ClickDashboard:
     def __init__(self, lookup: DataFrame, out_dir: str):
         self.lookup = lookup
         self.out = out_dir.rstrip("/")
+        self.last_committed: int | None = None
         # Both lookup sides are checked once and reused by every micro-batch.
         self.current = bounded_broadcast(current_locations(lookup))
         self.known = bounded_broadcast(known_locations(lookup))
 
     def committed_base(self, spark: SparkSession, epoch_id: int) -> DataFrame | None:
-        """Totals after the last committed micro-batch before ``epoch_id``."""
-        commits = committed_epochs(spark, self.out)
-        if commits is None:
-            return None
-        prior = commits.where(F.col("epoch") < epoch_id).agg(F.max("epoch")).first()[0]
+        """Totals after the last committed micro-batch before ``epoch_id``.
+
+        Spark starts micro-batch E only after E-1 has finished, so the last
+        committed one is found by stepping back from E-1 over micro-batches
+        that published nothing; within a run it is remembered, so this costs
+        one existence check after a restart and none afterwards.
+        """
+        prior = self.last_committed
+        if prior is None or prior >= epoch_id:
+            prior = None
+            for k in range(epoch_id - 1, -1, -1):
+                if path_exists(spark, f"{self.out}/_commits/epoch={k}/_SUCCESS"):
+                    prior = k
+                    break
         if prior is None:
             return None
         return spark.read.parquet(f"{self.out}/_state/epoch={prior}")
@@ -130,17 +140,22 @@ class ClickDashboard:
          .write.mode("overwrite").parquet(f"{self.out}/_state/epoch={epoch_id}"))
         (stats.select(F.lit(epoch_id).cast("long").alias("epoch"), "batch_id")
          .write.mode("overwrite").parquet(f"{self.out}/_commits/epoch={epoch_id}"))
+        self.last_committed = epoch_id
         snap.unpersist()
         stats.unpersist()
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on its file system (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def committed_epochs(spark: SparkSession, out_dir: str) -> DataFrame | None:
     """(epoch, batch_id) of every published micro-batch, or None before the first."""
     path = f"{out_dir.rstrip('/')}/_commits"
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
+    if not path_exists(spark, path):
         return None
     return spark.read.option("basePath", path).parquet(f"{path}/epoch=*").select("epoch", "batch_id")
 
