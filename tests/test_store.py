@@ -43,3 +43,30 @@ def test_anonymize_store_table(spark):
     assert (got[1].card, got[1].cell, got[1].ts) == ("XXXX-XXXX-XXXX-1234", "+X (XXX) XX0-99", "2024-01-01 00:00:00.0")
     assert (got[2].card, got[2].cell) == (None, "XX")
     assert got[1].checksum != got[2].checksum
+
+
+def test_stream_batches_written_once(spark):
+    from veilflow.schemas import QUEUE_MESSAGE
+    from veilflow.sinks.store import StoreBatchWriter, write_store_stream
+    from veilflow.sources.queues import read_queue_backlog
+    import datetime as dt
+    base = tempfile.mkdtemp()
+    rows = [(i, "Q", i, dt.datetime(2026, 3, 2), f"m{i}", None) for i in range(5)]
+    spark.createDataFrame(rows, QUEUE_MESSAGE).write.parquet(f"{base}/landed")
+    target = {"path": f"{base}/store"}
+    stream = read_queue_backlog(spark, f"{base}/landed").select("msg_id", "body")
+    write_store_stream(stream, "parquet", target, f"{base}/ck").awaitTermination()
+    assert read_store_table(spark, "parquet", target).count() == 5
+    # A replayed micro-batch (same id) is skipped.
+    writer = StoreBatchWriter("parquet", target, f"{base}/ck/_store_batches")
+    writer(spark.read.parquet(f"{base}/landed").select("msg_id", "body"), 0)
+    assert read_store_table(spark, "parquet", target).count() == 5
+
+
+def test_skip_empty_batches(spark):
+    from veilflow.streaming.batches import skip_empty_batches
+    seen = []
+    handler = skip_empty_batches(lambda df, epoch: seen.append(epoch))
+    handler(spark.range(0), 0)
+    handler(spark.range(2), 1)
+    assert seen == [1]

@@ -4,9 +4,44 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from veilflow.streaming.batches import process_batches
+
 
 def write_store_table(df: DataFrame, fmt: str, options: dict[str, str], mode: str = "append") -> None:
     """Write ``df`` to a store table in ``append`` or ``overwrite`` mode."""
     if mode not in ("append", "overwrite"):
         raise ValueError("mode must be 'append' or 'overwrite'")
     df.write.format(fmt).options(**options).mode(mode).save()
+
+
+class StoreBatchWriter:
+    """``foreachBatch`` handler that writes each micro-batch to a store table once.
+
+    A marker per written micro-batch is kept under ``ledger``; a replayed
+    micro-batch whose marker exists is skipped.  The marker follows the
+    write, so a failure between the two can repeat that one batch: delivery
+    is once per batch except for that window, which a store with keys can
+    close by upserting.
+    """
+
+    def __init__(self, fmt: str, options: dict[str, str], ledger: str):
+        self.fmt = fmt
+        self.options = options
+        self.ledger = ledger.rstrip("/")
+
+    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        marker = f"{self.ledger}/epoch={epoch_id}"
+        jvm = spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{marker}/_SUCCESS")
+        if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+            return
+        write_store_table(batch, self.fmt, self.options, "append")
+        spark.createDataFrame([(epoch_id,)], "epoch long").write.mode("overwrite").parquet(marker)
+
+
+def write_store_stream(stream: DataFrame, fmt: str, options: dict[str, str], checkpoint: str,
+                       interval: str | None = None):
+    """Append a stream's micro-batches to a store table, each batch once."""
+    writer = StoreBatchWriter(fmt, options, f"{checkpoint.rstrip('/')}/_store_batches")
+    return process_batches(stream, writer, checkpoint, interval)
