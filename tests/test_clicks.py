@@ -52,7 +52,7 @@ def test_field_rules(spark):
 
 @settings(max_examples=40, deadline=None)
 @given(st.lists(st.text(alphabet=",ab \né", max_size=12), min_size=1, max_size=20))
-def test_split_matches_reference(spark, texts):
+def test_split_matches_python_split(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "s string")
     got = [r[0] for r in df.select(split_fields(F.col("s"))).collect()]
     assert got == [t.rstrip(",").split(",") for t in texts]

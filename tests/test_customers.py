@@ -44,7 +44,7 @@ def test_short_value_can_raise(spark):
         masked(spark, ["12"], on_short="error")
 
 
-def reference_mask(v):
+def brute_force_mask(v):
     head, tail = (v[:-4], v[-4:]) if len(v) >= 4 else (v, "")
     return "".join("X" if c in "0123456789" else c for c in head) + tail
 
@@ -53,7 +53,7 @@ def reference_mask(v):
 @given(st.lists(st.text(alphabet="0123456789-+ ()٣x", max_size=20), min_size=1, max_size=15))
 def test_mask_laws(spark, values):
     once = masked(spark, values)
-    assert once == [reference_mask(v) for v in values]
+    assert once == [brute_force_mask(v) for v in values]
     assert masked(spark, once) == once
     for v, m in zip(values, once):
         assert len(v) == len(m)
@@ -67,14 +67,14 @@ def well_formed(line):
     return line != "" and re.fullmatch(f"{field}(,{field})*", line) is not None
 
 
-def reference_parse(line):
+def python_csv_parse(line):
     fields = next(csv.reader([line], quotechar='"', doublequote=True))
     fields = (fields + [None, None, None])[:3]
     return tuple(f if f else None for f in fields)
 
 
 @pytest.mark.parametrize("tables", ["small", "odd"])
-def test_parse_matches_csv_reference(spark, request, tables):
+def test_parse_matches_python_csv(spark, request, tables):
     tables_dir = request.getfixturevalue(tables)
     got = {r.line_id: (r.card, r.cell, r.ts) for r in customers.scan_customer_csv(spark, tables_dir).collect()}
     lines = customers.scan_text_lines(spark, tables_dir).collect()
@@ -82,7 +82,7 @@ def test_parse_matches_csv_reference(spark, request, tables):
     checked = 0
     for r in lines:
         if well_formed(r.value):
-            assert got[r.line_id] == reference_parse(r.value), r.value
+            assert got[r.line_id] == python_csv_parse(r.value), r.value
             checked += 1
     assert checked > 0.8 * len(lines)
 
@@ -146,7 +146,7 @@ def test_export_csv(spark, small):
     assert {r.Timestamp for r in rows.collect()} == {"2025-01-02 03:04:05.6"}
     parsed = {r.line_id: r for r in customers.scan_customer_csv(spark, small).collect()}
     for r in rows.collect():
-        assert r.CreditCard_Number == (reference_mask(parsed[r.line_id].card) if parsed[r.line_id].card else "")
+        assert r.CreditCard_Number == (brute_force_mask(parsed[r.line_id].card) if parsed[r.line_id].card else "")
     for name in glob.glob(os.path.join(out, "csv", "part-*.csv")):
         with open(name, encoding="utf-8") as fh:
             assert fh.readline().rstrip("\n") == '"CheckSum","CreditCard_Number","Cell_Number","Timestamp"'

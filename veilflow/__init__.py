@@ -2,7 +2,7 @@
 
 The library is a set of DataFrame -> DataFrame operators (``operators``),
 column expressions (``functions``), readers (``sources``), writers
-(``sinks``), Structured Streaming drivers (``streaming``) and end-to-end
+(``sinks``), Structured Streaming runners (``streaming``) and end-to-end
 jobs (``plans``).  Every job is expressed with Spark's own functions so that
 Catalyst plans it and the work runs on executors.
 """
