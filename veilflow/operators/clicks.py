@@ -32,6 +32,18 @@ def with_click_fields(records: DataFrame) -> DataFrame:
             .withColumn("is_click", F.coalesce(F.size("fields") == 5, F.lit(False))))
 
 
+def click_rows(records: DataFrame, keep: tuple[str, ...] = ("batch_id",)) -> DataFrame:
+    """Every record with ``is_click`` and its five fields (null unless valid).
+
+    One parse serves every per-batch metric: count the rows for raw record
+    counts, filter ``is_click`` for clicks.
+    """
+    parsed = with_click_fields(records)
+    fields = [F.when(F.col("is_click"), F.get(F.col("fields"), i)).alias(name)
+              for i, name in enumerate(CLICK_FIELDS)]
+    return parsed.select(*keep, "is_click", *fields)
+
+
 def parse_clicks(records: DataFrame, keep: tuple[str, ...] = RECORD_ID) -> DataFrame:
     """Valid clicks as day, hour, user_id, country_code, ts; others are dropped."""
     parsed = with_click_fields(records).where("is_click")
@@ -63,14 +75,14 @@ def batch_record_count(records: DataFrame) -> DataFrame:
     return records.groupBy("batch_id").agg(F.count(F.lit(1)).alias("records"))
 
 
-def batch_stats(records: DataFrame) -> DataFrame:
+def batch_stats(records: DataFrame, parsed: bool = False) -> DataFrame:
     """Per batch: raw record count and distinct users among its valid clicks.
 
     One aggregation over the raw records, so a batch without valid clicks
     still has a row (with 0 users).  Users are raw text: case counts and the
-    empty string is a user.
+    empty string is a user.  With ``parsed`` the input is ``click_rows``.
     """
-    users = valid_user(records)
+    users = records.select("batch_id", "user_id") if parsed else valid_user(records)
     return users.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_distinct("user_id").alias("online_users"))

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from veilflow.functions.timefmt import log_time_text
-from veilflow.operators.clicks import batch_stats, heatmap_cells, parse_clicks
+from veilflow.operators.clicks import batch_stats, click_rows, heatmap_cells
 from veilflow.operators.geo import code_counts, current_locations, known_locations
 from veilflow.operators.sizing import bounded_broadcast
 from veilflow.streaming.batches import process_batches
@@ -54,9 +54,15 @@ class ClickDashboard:
         self.lookup = lookup
         self.out = out_dir.rstrip("/")
         self.last_committed: int | None = None
-        # Both lookup sides are checked once and reused by every micro-batch.
-        self.current = bounded_broadcast(current_locations(lookup))
-        self.known = bounded_broadcast(known_locations(lookup))
+        # The lookup sides are checked once and reused by every micro-batch.
+        # Known locations get a small integer id (a deterministic rank of the
+        # coordinate text), so per-batch work shuffles and sorts ints and the
+        # text is joined back only for the published rows.
+        order = Window.orderBy("lat", "lon")
+        self.locations = bounded_broadcast(
+            known_locations(lookup).withColumn("loc", F.dense_rank().over(order)))
+        self.current = F.broadcast(
+            current_locations(lookup).join(self.locations, ["lat", "lon"]).select("country_code", "loc"))
 
     def committed_base(self, spark: SparkSession, epoch_id: int) -> DataFrame | None:
         """Totals after the last committed micro-batch before ``epoch_id``.
@@ -78,37 +84,40 @@ class ClickDashboard:
         return spark.read.parquet(f"{self.out}/_state/epoch={prior}")
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        raw = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            if raw.isEmpty():
-                return
-            self.publish(spark, raw, epoch_id)
-        finally:
-            raw.unpersist()
+        if batch.isEmpty():
+            return
+        self.publish(batch.sparkSession, batch, epoch_id)
 
     def publish(self, spark: SparkSession, raw: DataFrame, epoch_id: int) -> None:
-        stats = batch_stats(raw).persist(StorageLevel.MEMORY_AND_DISK)
-        clicks = parse_clicks(raw)
+        # The records are parsed once; every output reads the parsed rows.
+        rows = click_rows(raw).persist(StorageLevel.MEMORY_AND_DISK)
+        stats = batch_stats(rows, parsed=True).persist(StorageLevel.MEMORY_AND_DISK)
+        clicks = rows.where("is_click")
         cells = heatmap_cells(clicks)
         per_code = code_counts(clicks, by=("batch_id",))
         delta = (per_code.join(self.current, "country_code")
-                 .groupBy("batch_id", "lat", "lon").agg(F.sum("hits").alias("hits")))
+                 .groupBy("batch_id", "loc").agg(F.sum("hits").alias("hits")))
 
         # Every non-empty batch republishes all known locations, so the
         # snapshot has one row per (batch, location).  The location side is
-        # the size-checked lookup dimension.
-        grid = stats.select("batch_id").crossJoin(self.known)
-        counted = (grid.join(delta, ["batch_id", "lat", "lon"], "left")
-                   .withColumn("hits", F.coalesce("hits", F.lit(0))))
-        running = F.sum("hits").over(Window.partitionBy("lat", "lon").orderBy("batch_id")
-                                     .rowsBetween(Window.unboundedPreceding, 0))
-        snap = counted.withColumn("hits", running)
+        # the size-checked lookup dimension.  Grid rows (0 hits) and count
+        # rows are summed by one window over each location in batch order; a
+        # RANGE frame gives rows of the same batch the same running total,
+        # so one shuffle serves both the zero-fill and the running sum.
+        grid = (stats.select("batch_id").crossJoin(self.locations.select("loc"))
+                .select("batch_id", "loc", F.lit(0).cast("long").alias("hits"), F.lit(True).alias("slot")))
+        counts = delta.select("batch_id", "loc", F.col("hits").cast("long"), F.lit(False).alias("slot"))
+        running = F.sum("hits").over(Window.partitionBy("loc").orderBy("batch_id")
+                                     .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+        snap = (grid.unionByName(counts).withColumn("hits", running)
+                .where("slot").select("batch_id", "loc", "hits"))
         base = self.committed_base(spark, epoch_id)
         if base is not None:
-            snap = (snap.join(F.broadcast(base.withColumnRenamed("hits", "base")), ["lat", "lon"], "left")
+            base = base.join(self.locations, ["lat", "lon"]).select("loc", F.col("hits").alias("base"))
+            snap = (snap.join(F.broadcast(base), "loc", "left")
                     .withColumn("hits", F.col("hits") + F.coalesce("base", F.lit(0))).drop("base"))
-        snap = snap.select("batch_id", "lat", "lon", F.col("hits").cast("long").alias("hits"))
+        snap = snap.join(self.locations, "loc").select(
+            "batch_id", "lat", "lon", F.col("hits").cast("long").alias("hits"))
         snap = snap.persist(StorageLevel.MEMORY_AND_DISK)
 
         logged_at = F.current_timestamp()
@@ -143,6 +152,7 @@ class ClickDashboard:
         self.last_committed = epoch_id
         snap.unpersist()
         stats.unpersist()
+        rows.unpersist()
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
