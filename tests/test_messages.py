@@ -74,3 +74,20 @@ def test_union_keeps_duplicates(spark):
     b = spark.createDataFrame([("x", 1), ("x", 1)], "v string, id long")
     assert ms.union_streams(a, b).count() == 3
     assert ms.rebalance_stream(a, 3).rdd.getNumPartitions() == 3
+
+
+def test_archive_splits_a_large_batch(spark):
+    import os
+    import tempfile
+    from veilflow.streaming.monitor import BatchArchive
+    rows = [(i, "Q", 0 if i < 50 else 1, dt.datetime(2026, 3, 2), f"m{i}", None) for i in range(60)]
+    df = spark.createDataFrame(rows, "msg_id long, queue_name string, batch_id long, arrival_ts timestamp, "
+                                     "body string, payload binary")
+    out = tempfile.mkdtemp()
+    archive = BatchArchive(out, rows_per_file=20)
+    archive(df, 0)
+    back = archive.read_back(spark)
+    assert sorted(r.text for r in back.where("batch_id = 0").collect()) == sorted(f"m{i}" for i in range(50))
+    files = [f for f in os.listdir(os.path.join(out, "batch_id=0")) if f.endswith(".txt")]
+    assert 1 < len(files) <= 3
+    assert len([f for f in os.listdir(os.path.join(out, "batch_id=1")) if f.endswith(".txt")]) == 1

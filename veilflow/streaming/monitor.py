@@ -105,21 +105,30 @@ class BatchArchive:
 
     Folders are ``batch_id=N``; a replayed micro-batch replaces the folders
     of its batches.  A landed batch is expected to arrive in one micro-batch,
-    as it does from a landed-file source.
+    as it does from a landed-file source.  A batch is written by one task
+    while it has at most ``rows_per_file`` rows; a larger one is split into
+    slices of about that size, written by separate tasks into the same
+    folder, so a hot batch never lands on one task.
     """
 
-    def __init__(self, out_dir: str):
+    def __init__(self, out_dir: str, rows_per_file: int = 1_000_000):
         self.out = out_dir.rstrip("/")
+        self.rows_per_file = rows_per_file
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        rows = with_text(batch).select("batch_id", F.coalesce("text", F.lit("")).alias("value"))
-        # Each batch's rows go to one task, so each folder gets one file.  The
-        # task count is fixed rather than left to adaptive coalescing: the
-        # cost here is one file per batch, so folders are spread over all
+        rows = with_text(batch).select("batch_id", "msg_id", F.coalesce("text", F.lit("")).alias("value"))
+        # Slices per batch from its row count; one row per batch, so the
+        # table is as small as the number of batches in the micro-batch.
+        slices = (rows.groupBy("batch_id").count()
+                  .select("batch_id", F.ceil(F.col("count") / self.rows_per_file).cast("int").alias("slices")))
+        sliced = rows.join(F.broadcast(slices), "batch_id").withColumn(
+            "slice", F.pmod(F.xxhash64("msg_id", "value"), F.col("slices")))
+        # The task count is fixed rather than left to adaptive coalescing:
+        # the cost here is one file per batch, so folders are spread over all
         # tasks even when the rows themselves are few.
         tasks = int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        (rows.repartition(tasks, "batch_id").write.mode("overwrite").options(**DYNAMIC)
-         .partitionBy("batch_id").text(self.out))
+        (sliced.repartition(tasks, "batch_id", "slice").select("batch_id", "value")
+         .write.mode("overwrite").options(**DYNAMIC).partitionBy("batch_id").text(self.out))
 
     def read_back(self, spark: SparkSession) -> DataFrame:
         return spark.read.text(self.out).select(F.col("batch_id").cast("long"),
