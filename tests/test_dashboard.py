@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import duck_rows, rows_of
 from veilflow.operators.geo import load_country_lookup
+from veilflow.operators.points import format_heat_points, parse_geo_points, snapshot_points
 from veilflow.plans import click_sql, dashboard
 from veilflow.sources.topic import read_landed_topic
 from veilflow.streaming.batches import process_batches, run_available
@@ -138,3 +139,29 @@ def test_batch_log_over_stored_topic(spark, odd):
                    regexp_replace(CAST(value AS VARCHAR), '\\\\x[0-9A-F]{2}', '�', 'g')), ',')[3] END) AS users
         FROM click_records GROUP BY batch_id""", odd)
     assert rows_of(log.select("batch_id", "records", "online_users")) == expected
+
+
+def test_map_points_of_each_snapshot(spark, landed):
+    out = tempfile.mkdtemp(prefix="dash-")
+    run(spark, landed, out)
+    points = snapshot_points(location_snapshots(spark, out)).where(F.col("batch_id") == 0)
+    assert sorted(r.point for r in points.collect()) == sorted([
+        "{location:new google.maps.LatLng(38.0,-97.0),weight:2}",
+        "{location:new google.maps.LatLng(20.0,77.0),weight:0}",
+        "{location:new google.maps.LatLng(54.0,-2.0),weight:2}",
+        "{location:new google.maps.LatLng(0.0,0.0),weight:0}",
+        "{location:new google.maps.LatLng(46.0,2.0),weight:0}",
+    ])
+
+
+def test_heat_layer_history_equals_parsing_every_line(spark, odd):
+    out = tempfile.mkdtemp(prefix="dash-")
+    history = dashboard.heat_layer_history(spark, odd, out_dir=out)
+    # Brute force: parse and render every published geoData line on its own.
+    lines = published_lines(spark, out, "geoData").drop("ord")
+    direct = format_heat_points(parse_geo_points(lines)).select("batch_id", "lat", "lon", "weight", "point")
+    assert history.columns == ["batch_id", "lat", "lon", "weight", "point"]
+    # Multiset equality, checked on the executors.
+    assert history.exceptAll(direct).isEmpty()
+    assert direct.exceptAll(history).isEmpty()
+    assert history.count() == direct.count() > 0

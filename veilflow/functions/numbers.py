@@ -74,5 +74,10 @@ def float_text(value: Column) -> Column:
 
 def heat_point(lat: Column, lon: Column, weight: Column) -> Column:
     """The weighted map-point literal of one location."""
-    return F.concat(F.lit("{location:new google.maps.LatLng("), float_text(lat), F.lit(","),
-                    float_text(lon), F.lit("),weight:"), weight.cast("string"), F.lit("}"))
+    return heat_point_text(float_text(lat), float_text(lon), weight)
+
+
+def heat_point_text(lat_text: Column, lon_text: Column, weight: Column) -> Column:
+    """The map-point literal from coordinates already rendered by ``float_text``."""
+    return F.concat(F.lit("{location:new google.maps.LatLng("), lat_text, F.lit(","),
+                    lon_text, F.lit("),weight:"), weight.cast("string"), F.lit("}"))

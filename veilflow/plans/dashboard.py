@@ -11,6 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from veilflow.operators.geo import load_country_lookup
+from veilflow.operators.points import snapshot_points
 from veilflow.session import new_run_dir, table_path
 from veilflow.sources.tables import read_table
 from veilflow.sources.topic import read_landed_topic
@@ -47,6 +48,17 @@ def publish_snapshots(spark: SparkSession, tables_dir: str, out_dir: str | None
     return location_snapshots(spark, run_dashboard(spark, tables_dir, out_dir))
 
 
+def heat_layer_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the dashboard; return the map points of every published location snapshot.
+
+    One row per published batch and known location whose coordinates parse:
+    batch_id, lat, lon, weight (the hits so far) and the map-point literal,
+    so the map can be replayed batch by batch as it evolved.
+    """
+    snapshots = location_snapshots(spark, run_dashboard(spark, tables_dir, out_dir))
+    return snapshot_points(snapshots).select("batch_id", "lat", "lon", "weight", "point")
+
+
 def write_batch_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the dashboard; return its batch log."""
     return batch_log(spark, run_dashboard(spark, tables_dir, out_dir))
