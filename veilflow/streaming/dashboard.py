@@ -92,6 +92,9 @@ class ClickDashboard:
         # The records are parsed once; every output reads the parsed rows.
         rows = click_rows(raw).persist(StorageLevel.MEMORY_AND_DISK)
         stats = batch_stats(rows, parsed=True).persist(StorageLevel.MEMORY_AND_DISK)
+        # This first action fills both caches, so the outputs below, whose
+        # stages run side by side, do not each parse the records again.
+        last = stats.agg(F.max("batch_id")).first()[0]
         clicks = rows.where("is_click")
         cells = heatmap_cells(clicks)
         per_code = code_counts(clicks, by=("batch_id",))
@@ -144,7 +147,6 @@ class ClickDashboard:
         published.write.mode("overwrite").parquet(f"{self.out}/versions/epoch={epoch_id}")
         log.write.mode("overwrite").parquet(f"{self.out}/log/epoch={epoch_id}")
 
-        last = stats.agg(F.max("batch_id")).first()[0]
         (snap.where(F.col("batch_id") == last).select("lat", "lon", "hits")
          .write.mode("overwrite").parquet(f"{self.out}/_state/epoch={epoch_id}"))
         (stats.select(F.lit(epoch_id).cast("long").alias("epoch"), "batch_id")
