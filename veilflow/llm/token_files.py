@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -43,20 +44,31 @@ class WordEncoder:
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each text (null: none) as little-endian unsigned integers."""
-        for text in texts:
-            words = (text or "").replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
-            try:
-                yield b"".join(map(self.known.__getitem__, words))
-            except KeyError:
-                self.learn(words)
+        for at in range(0, len(texts), 200):
+            split = [(text or "").replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
+                     for text in texts[at:at + 200]]
+            self.learn(set().union(*split))
+            for words in split:
                 yield b"".join(map(self.known.__getitem__, words))
 
-    def learn(self, words: list[str]) -> None:
+    def learn(self, words: set[str]) -> None:
+        """Encode the words not yet known, many at a time, and cut the ids where each word begins."""
         if len(self.known) > self.keep:
             self.known.clear()
-        new = list(set(words).difference(self.known))
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((w, np.array(x.ids, self.dtype).tobytes()) for w, x in zip(new, found))
+        new = list(words.difference(self.known))
+        for at in range(0, len(new), 1000):
+            some = new[at:at + 1000]
+            found = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
+            begins = np.cumsum([0] + [len(w) + 1 for w in some])
+            begins = np.searchsorted(np.array(found.offsets, np.int64).reshape(-1, 2)[:, 0], begins)
+            ids, size = np.array(found.ids, self.dtype).tobytes(), self.dtype.itemsize
+            self.known.update((w, ids[a * size:b * size]) for w, a, b in zip(some, begins, begins[1:]))
+
+
+@lru_cache(1)
+def word_encoder(tokenizer_file: str) -> WordEncoder:
+    """The encoder of this Python process, which keeps its words from task to task."""
+    return WordEncoder(tokenizer_file)
 
 
 def write_tokens(documents: DataFrame, folder: str, tokenizer_file: str, end_id: int = END_ID) -> DataFrame:
@@ -74,7 +86,7 @@ def write_tokens(documents: DataFrame, folder: str, tokenizer_file: str, end_id:
             if not batch.num_rows:
                 continue
             if out is None:
-                encoder = WordEncoder(tokenizer_file)
+                encoder = word_encoder(tokenizer_file)
                 end = np.array([end_id], encoder.dtype).tobytes()
                 path = attempt_file(folder, "")
                 storage, local = open_storage(path)
