@@ -10,6 +10,7 @@ each part's place in the whole sequence.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -29,18 +30,41 @@ NO_ID = np.iinfo(np.int64).min
 PARTS_SCHEMA = "part int, path string, dtype string, docs long, tokens long"
 
 
+# Words of Latin letters, perhaps with ASCII punctuation behind them (but for apostrophes, which begin contractions).
+PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+# How byte-level vocabularies spell bytes: printable Latin-1 as itself, the others in order from U+0100.
+SPELT = {b: 256 + n for n, b in enumerate(b for b in range(256) if b <= 32 or 127 <= b <= 160 or b == 173)}
+
+
 class WordEncoder:
-    """Encodes texts word by word with a tokenizer that drops white space.
+    """Encodes texts word by word with a lower-casing byte-level tokenizer that drops white space.
 
     Such a tokenizer never joins what white space separates, so the ids of a
     text are those of its words in a row, and each word is encoded once while
-    it stays among the ``keep`` words remembered.
+    it stays among the ``keep`` words remembered.  Most unseen words are plain
+    Latin letters and punctuation; these go to the vocabulary's merge rules
+    directly.  A tokenizer of another kind raises ValueError.
     """
 
     def __init__(self, tokenizer_file: str, keep: int = 400_000):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.model = self.tokenizer.model
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.keep, self.known = keep, {}
+        probe = ["Aside", "then,", "ÉTÉ...", "straße*&", "a", "it's", "x2", "", "(yes)"]
+        if b"".join(self.encode([" ".join(probe)])) != self.as_bytes(
+                self.tokenizer.encode("\n".join(probe), add_special_tokens=False).ids):
+            raise ValueError(f"{tokenizer_file} doesn't encode words one by one in lower case")
+
+    def as_bytes(self, ids: list[int]) -> bytes:
+        return np.array(ids, self.dtype).tobytes()
+
+    def part(self, letters: str) -> bytes:
+        """The ids of a run of lower-case letters or of punctuation."""
+        if letters not in self.known:
+            spelt = letters.encode().decode("latin-1").translate(SPELT)
+            self.known[letters] = self.as_bytes([token.id for token in self.model.tokenize(spelt)])
+        return self.known[letters]
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each text (null: none) as little-endian unsigned integers."""
@@ -52,17 +76,18 @@ class WordEncoder:
                 yield b"".join(map(self.known.__getitem__, words))
 
     def learn(self, words: set[str]) -> None:
-        """Encode the words not yet known, many at a time, and cut the ids where each word begins."""
+        """Encode the words not yet known."""
         if len(self.known) > self.keep:
             self.known.clear()
-        new = list(words.difference(self.known))
-        for at in range(0, len(new), 1000):
-            some = new[at:at + 1000]
-            found = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
-            begins = np.cumsum([0] + [len(w) + 1 for w in some])
-            begins = np.searchsorted(np.array(found.offsets, np.int64).reshape(-1, 2)[:, 0], begins)
-            ids, size = np.array(found.ids, self.dtype).tobytes(), self.dtype.itemsize
-            self.known.update((w, ids[a * size:b * size]) for w, a, b in zip(some, begins, begins[1:]))
+        other = []
+        for word in words.difference(self.known):
+            if plain := PLAIN.fullmatch(word):
+                letters, marks = plain.groups()
+                self.known[word] = self.part(letters.lower()) + (self.part(marks) if marks else b"")
+            else:
+                other.append(word)
+        found = self.tokenizer.encode_batch_fast(other, add_special_tokens=False)
+        self.known.update((word, self.as_bytes(x.ids)) for word, x in zip(other, found))
 
 
 @lru_cache(1)
