@@ -184,3 +184,12 @@ def test_generated_customers(spark):
     assert {(r.card, r.cell, r.ts) for r in rows} == {("222334455553322", "9100911101", "1970-01-01 00:00:00.004")}
     varied = {r.ts for r in generate_customers(spark, 5, 3, vary=True).collect()}
     assert len(varied) == 5
+
+
+def test_line_with_very_many_doubled_quotes(spark):
+    field = '"' + '""' * 50_000 + '"'
+    lines = spark.createDataFrame([(1, f'{field},"5551234567","t"'), (2, f'{field},"1,2"')],
+                                  "line_id long, value string")
+    found = cu.customer_line_quarantine(lines)
+    assert [(r.line_id, r.reason) for r in found.collect()] == [(2, "field_count")]
+    assert plan_text(found).count("from_csv") == 1

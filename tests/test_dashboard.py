@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import duck_rows, rows_of
+from veilflow.operators.clicks import click_rows
 from veilflow.operators.geo import load_country_lookup
 from veilflow.operators.points import format_heat_points, parse_geo_points, snapshot_points
 from veilflow.plans import click_sql, dashboard
@@ -14,6 +15,9 @@ from veilflow.streaming.batches import process_batches, run_available
 from veilflow.streaming.dashboard import (
     ClickDashboard,
     batch_log,
+    click_dashboard,
+    export_log,
+    export_published_files,
     final_locations,
     location_snapshots,
     published_lines,
@@ -165,3 +169,65 @@ def test_heat_layer_history_equals_parsing_every_line(spark, odd):
     assert history.exceptAll(direct).isEmpty()
     assert direct.exceptAll(history).isEmpty()
     assert history.count() == direct.count() > 0
+
+
+def records(spark, rows):
+    """Landed topic records of (batch, payload)."""
+    return spark.createDataFrame([(b, "clicks", 0, i, None, None, v.encode()) for i, (b, v) in enumerate(rows)],
+                                 TOPIC_RECORD)
+
+
+def everything(spark, out):
+    return [rows_of(location_snapshots(spark, out)), rows_of(published_lines(spark, out, "website_stat")),
+            rows_of(batch_log(spark, out).select("batch_id", "records", "online_users"))]
+
+
+def test_split_and_late_batches_equal_one_run(spark):
+    rows = [(b, v) for b, values in BATCHES.items() for v in values]
+    whole, split = tempfile.mkdtemp(prefix="dash-"), tempfile.mkdtemp(prefix="dash-")
+    ClickDashboard(lookup(spark), whole)(records(spark, rows), 0)
+    handler = ClickDashboard(lookup(spark), split)
+    for micro_batch, part in enumerate((rows[7:9], rows[:3], rows[9:], rows[3:7])):
+        handler(records(spark, part), micro_batch)
+        handler(records(spark, part), micro_batch)  # a replay adds nothing
+    assert everything(spark, split) == everything(spark, whole)
+
+
+def test_unfinished_additions_stay_invisible(spark):
+    out = tempfile.mkdtemp(prefix="dash-")
+    assert final_locations(spark, out).count() == batch_log(spark, out).count() == 0
+    handler = ClickDashboard(lookup(spark), out)
+    handler(records(spark, [(0, "1,10,u1,US,t")]), 0)
+    before = everything(spark, out)
+    # Additions of a micro-batch that stopped before its commit marker.
+    handler.additions(click_rows(records(spark, [(1, "1,10,u2,US,t")]))).write.parquet(f"{out}/parts/part=1-stopped")
+    assert everything(spark, out) == before
+    handler(records(spark, [(1, "1,10,u2,US,t")]), 1)
+    assert snapshot(spark, out, 1)[("38", "-97")] == 2
+
+
+def test_live_topic_rows_without_batch_number(spark, landed):
+    out = tempfile.mkdtemp(prefix="dash-")
+    live = read_landed_topic(spark, landed, max_files_per_trigger=1).selectExpr(
+        "key", "value", "topic", "partition", "offset", "arrived_at as timestamp", "0 as timestampType")
+    click_dashboard(live, lookup(spark), out).awaitTermination()
+    assert {r.hits for r in final_locations(spark, out).where("lat = '38'").collect()} == {3}
+
+
+def test_text_files_and_log(spark, landed):
+    out = tempfile.mkdtemp(prefix="dash-")
+    run(spark, landed, out)
+    files = export_published_files(spark, out, f"{out}/published").where("batch_id = 0").collect()
+    assert sorted(r.line for r in files if r.file_name == "geoData.txt") == sorted(lines(spark, out, "geoData", 0))
+    assert [r.line for r in files if r.file_name == "usercount.txt"] == ["4"]
+    log = export_log(spark, out, f"{out}/log.txt").orderBy("line_no").collect()
+    assert [(r.line_no, r.batch_id) for r in log] == [(1, 0), (2, 0), (3, 1), (4, 1), (5, 3), (6, 3)]
+    assert log[1].line == "Online Users: 4"
+    assert [r.value for r in spark.read.text(f"{out}/log.txt").collect()] == [r.line for r in log]
+
+
+def test_live_dashboard_over_stored_topic(spark, small):
+    panels = dashboard.live_click_dashboard(spark, small)
+    assert rows_of(panels.where("panel = 'location'").select("x", "y", "value")) == duck_rows(
+        click_sql.LOCATION_HITS_SQL, small)
+    assert panels.where("panel = 'website'").agg({"value": "sum"}).first()[0] > 0

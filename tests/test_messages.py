@@ -1,4 +1,6 @@
 import datetime as dt
+import os
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,6 +9,7 @@ from tests.conftest import duck_rows, rows_of
 from veilflow.functions.tokens import token_count
 from veilflow.operators import messages as ms
 from veilflow.plans import queue_sql, queues
+from veilflow.streaming.monitor import BatchArchive, QueuePreview, SlidingCounts, shown_messages
 
 STATED = [
     ("decode_binary_messages", queue_sql.DECODE_BINARY_MESSAGES_SQL),
@@ -77,9 +80,6 @@ def test_union_keeps_duplicates(spark):
 
 
 def test_archive_splits_a_large_batch(spark):
-    import os
-    import tempfile
-    from veilflow.streaming.monitor import BatchArchive
     rows = [(i, "Q", 0 if i < 50 else 1, dt.datetime(2026, 3, 2), f"m{i}", None) for i in range(60)]
     df = spark.createDataFrame(rows, "msg_id long, queue_name string, batch_id long, arrival_ts timestamp, "
                                      "body string, payload binary")
@@ -88,6 +88,23 @@ def test_archive_splits_a_large_batch(spark):
     archive(df, 0)
     back = archive.read_back(spark)
     assert sorted(r.text for r in back.where("batch_id = 0").collect()) == sorted(f"m{i}" for i in range(50))
-    files = [f for f in os.listdir(os.path.join(out, "batch_id=0")) if f.endswith(".txt")]
-    assert 1 < len(files) <= 3
-    assert len([f for f in os.listdir(os.path.join(out, "batch_id=1")) if f.endswith(".txt")]) == 1
+    files = lambda batch: [f for _, _, found in os.walk(os.path.join(out, f"batch_id={batch}"))
+                           for f in found if f.endswith(".txt")]
+    assert 1 < len(files(0)) <= 3
+    assert len(files(1)) == 1
+
+
+def test_archive_keeps_a_batch_that_spans_micro_batches(spark):
+    schema = "msg_id long, queue_name string, batch_id long, arrival_ts timestamp, body string, payload binary"
+    part = lambda i: spark.createDataFrame([(i, None, 7, dt.datetime(2026, 3, 2), f"m{i}", None)], schema)
+    archive = BatchArchive(tempfile.mkdtemp())
+    for micro_batch in (0, 1, 1):  # the second one is replayed
+        archive(part(micro_batch), micro_batch)
+    assert sorted(r.text for r in archive.read_back(spark).collect()) == ["m0", "m1"]
+
+
+def test_outputs_without_any_message_have_no_rows(spark):
+    folder = tempfile.mkdtemp()
+    assert SlidingCounts(folder).totals(spark).count() == 0
+    assert QueuePreview(folder).preview(spark).count() == 0
+    assert shown_messages(spark, folder).count() == 0

@@ -5,10 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A double-quoted CSV field whose inner quotes are doubled.  Written as an
-# unrolled loop so long fields do not recurse in the regex engine.
-QUOTED_FIELD = '"[^"]*(?:""[^"]*)*"'
-
 
 def utf8_text(value: Column) -> Column:
     """Bytes as UTF-8 text; each invalid byte sequence becomes U+FFFD."""
@@ -38,6 +34,9 @@ def split_fields(text: Column) -> Column:
 def csv_field_count(line: Column) -> Column:
     """Number of fields of a CSV line with double-quoted fields.
 
-    Quoted sections are removed first, so commas inside quotes do not count.
+    Doubled quotes are removed first and quoted sections next, so commas
+    inside quotes do not count.  Neither pattern repeats a group, which would
+    recurse in the regex engine on long fields.
     """
-    return F.size(F.split(F.regexp_replace(line, QUOTED_FIELD, ""), ",", -1))
+    unquoted = F.regexp_replace(F.replace(line, F.lit('""'), F.lit("")), '"[^"]*"', "")
+    return F.size(F.split(unquoted, ",", -1))

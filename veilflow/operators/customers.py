@@ -75,12 +75,14 @@ def customer_line_quarantine(lines: DataFrame) -> DataFrame:
 
     ``empty`` for an empty line, ``field_count`` for other than three fields,
     ``short_value`` when card or cell is null or shorter than four characters.
-    The line is parsed in the same projection, so this is one narrow pass.
+    One narrow pass: the line is parsed once, in a generator that the filter
+    on the reason cannot be pushed through.
     """
     parsed = F.from_csv(F.col("value"), CUSTOMER_DDL, CSV_OPTIONS)
+    lines = lines.select("line_id", "value", F.inline(F.array(F.struct(parsed.alias("parsed")))))
 
     def short(field: str) -> Column:
-        value = F.nullif(parsed.getField(field), F.lit(""))
+        value = F.nullif(F.col("parsed").getField(field), F.lit(""))
         return value.isNull() | (F.char_length(value) < 4)
 
     reason = (F.when(F.col("value") == "", "empty")

@@ -61,28 +61,33 @@ def rebalance_stream(df: DataFrame, n: int = 3) -> DataFrame:
     return df.repartition(n)
 
 
+def _is_multiple(size: str, slide: str) -> bool:
+    """Whether ``size`` (such as ``60 seconds``) is a whole number of slides, in the same unit."""
+    (long, unit), (short, other) = size.split(), slide.split()
+    return unit.rstrip("s") == other.rstrip("s") and int(long) % int(short) == 0
+
+
 def sliding_message_count(messages: DataFrame, size: str = "60 seconds", slide: str = "3 seconds",
-                          ts: str = "arrival_ts", watermark: str | None = None) -> DataFrame:
+                          ts: str = "arrival_ts") -> DataFrame:
     """Messages per sliding window of ``size`` starting every ``slide``.
 
     Windows are aligned to the epoch, and a message falls into every window
-    holding its time.  Windows without messages have no row.  ``watermark``
-    bounds the state of a streaming query (later messages are then dropped);
-    without it every message counts however late.
+    holding its time, however late it comes.  Windows without messages have no
+    row.  Messages are counted per slide first, and only these counts are
+    spread over the windows.
     """
-    if watermark:
-        messages = messages.withWatermark(ts, watermark)
-    win = F.window(F.col(ts), size, slide)
-    return (messages.groupBy(win.alias("w")).agg(F.count(F.lit(1)).alias("n"))
+    pane = F.window(F.col(ts), slide if _is_multiple(size, slide) else "1 microsecond")
+    panes = messages.groupBy(pane.alias("pane")).agg(F.count(F.lit(1)).alias("n"))
+    panes = panes.select(F.col("pane.start").alias("at"), "n")
+    return (panes.groupBy(F.window("at", size, slide).alias("w")).agg(F.sum("n").alias("n"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n"))
 
 
 def sliding_keyword_count(messages: DataFrame, keyword: str = "Transfer", size: str = "60 seconds",
-                          slide: str = "3 seconds", ts: str = "arrival_ts",
-                          watermark: str | None = None) -> DataFrame:
+                          slide: str = "3 seconds", ts: str = "arrival_ts") -> DataFrame:
     """Messages containing ``keyword`` per sliding window (see above)."""
     matching = with_text(messages).where(F.col("text").contains(keyword))
-    return sliding_message_count(matching, size, slide, ts, watermark)
+    return sliding_message_count(matching, size, slide, ts)
 
 
 def ranked_text_messages(messages: DataFrame, n: int = 10) -> DataFrame:
@@ -97,8 +102,3 @@ def ranked_text_messages(messages: DataFrame, n: int = 10) -> DataFrame:
               .select("batch_id", "arrival_ts", "msg_id", "body",
                       F.row_number().over(order).alias("rank")))
     return ranked.where(F.col("rank") <= n).withColumn("rank", F.col("rank").cast("int"))
-
-
-def preview_ranks(messages: DataFrame, n: int = 10) -> DataFrame:
-    """The first ``n`` text messages of each batch: batch_id, rank, msg_id, body."""
-    return ranked_text_messages(messages, n).select("batch_id", "rank", "msg_id", "body")

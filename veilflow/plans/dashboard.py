@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from veilflow.operators.geo import load_country_lookup
 from veilflow.operators.points import snapshot_points
@@ -19,18 +20,27 @@ from veilflow.streaming.batches import run_available
 from veilflow.streaming.dashboard import (
     ClickDashboard,
     batch_log,
+    export_log,
+    export_published_files,
     final_locations,
+    heat_cells,
     location_snapshots,
 )
 
 
 def run_dashboard(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                  max_files_per_trigger: int | None = None) -> str:
-    """Run the dashboard over everything landed; return its output folder."""
+                  max_files_per_trigger: int | None = None, live: bool = False) -> str:
+    """Run the dashboard over everything landed; return its output folder.
+
+    With ``live`` the records are read as a live topic gives them, without
+    batch numbers, and each micro-batch is a batch.
+    """
     out = out_dir or new_run_dir(spark, "click-dashboard")
     lookup = load_country_lookup(read_table(spark, tables_dir, "country_lines"))
     lookup = lookup.persist(StorageLevel.MEMORY_AND_DISK)
     stream = read_landed_topic(spark, table_path(tables_dir, "click_records"), max_files_per_trigger)
+    if live:
+        stream = stream.drop("batch_id")
     try:
         run_available(stream, ClickDashboard(lookup, out), f"{out}/_checkpoint")
     finally:
@@ -64,6 +74,27 @@ def write_batch_log(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return batch_log(spark, run_dashboard(spark, tables_dir, out_dir))
 
 
+def batch_log_text(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the dashboard and write its text log; return the log's lines, also without the time of writing."""
+    out = run_dashboard(spark, tables_dir, out_dir)
+    lines = export_log(spark, out, f"{out}/log.txt")
+    return lines.withColumn("untimed", F.regexp_replace("line", r"^\d\d-\d\d-\d{4} \d\d:\d\d:\d\d", ""))
+
+
+def published_batch_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the dashboard and write the website's three text files for each batch; return their lines."""
+    out = run_dashboard(spark, tables_dir, out_dir)
+    return export_published_files(spark, out, f"{out}/published")
+
+
+def live_click_dashboard(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the dashboard on records without batch numbers; return hits by location and clicks by day and hour."""
+    out = run_dashboard(spark, tables_dir, out_dir, live=True)
+    hits = final_locations(spark, out).select(F.lit("location").alias("panel"), F.col("lat").alias("x"),
+                                              F.col("lon").alias("y"), F.col("hits").alias("value"))
+    return hits.union(heat_cells(spark, out).select(F.lit("website"), "day", "hour", "value"))
+
+
 def read_topic_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the landed topic as a stream from its start into a table; return it.
 
@@ -76,4 +107,5 @@ def read_topic_stream(spark: SparkSession, tables_dir: str, out_dir: str | None
              .writeStream.format("parquet").option("path", f"{out}/data")
              .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
-    return spark.read.parquet(f"{out}/data")
+    return spark.read.schema(stream.select("topic", "partition", "offset", "arrived_at", "key", "value").schema
+                             ).parquet(f"{out}/data")

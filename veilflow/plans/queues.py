@@ -28,10 +28,10 @@ def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "queue_messages")
 
 
-def queue_names(spark: SparkSession, tables_dir: str) -> list[str]:
-    """Names of the queues that have landed messages (a handful)."""
+def queue_names(spark: SparkSession, tables_dir: str) -> list[str | None]:
+    """Names of the queues that have landed messages (a handful); None if some messages have no name."""
     rows = messages(spark, tables_dir).select("queue_name").distinct().collect()
-    return sorted(r["queue_name"] for r in rows if r["queue_name"] is not None)
+    return sorted((r["queue_name"] for r in rows), key=lambda name: (name is None, name))
 
 
 def decode_binary_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def _sink_parquet(stream: DataFrame, out: str) -> DataFrame:
     query = (stream.writeStream.format("parquet").option("path", f"{out}/data")
              .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
-    return stream.sparkSession.read.parquet(f"{out}/data")
+    return stream.sparkSession.read.schema(stream.schema).parquet(f"{out}/data")
 
 
 def union_streams(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -23,7 +23,9 @@ def read_queue_backlog(spark: SparkSession, path: str, queue_name: str | None =
     return stream
 
 
-def queue_streams(spark: SparkSession, path: str, queue_names: list[str],
+def queue_streams(spark: SparkSession, path: str, queue_names: list[str | None],
                   max_files_per_trigger: int | None = None) -> list[DataFrame]:
-    """One stream per queue, each with its own source in the query."""
-    return [read_queue_backlog(spark, path, name, max_files_per_trigger) for name in queue_names]
+    """One stream per queue, each with its own source in the query; None stands for messages without a queue name."""
+    return [read_queue_backlog(spark, path, name, max_files_per_trigger) if name is not None
+            else read_queue_backlog(spark, path, None, max_files_per_trigger).where("queue_name is null")
+            for name in queue_names]

@@ -28,9 +28,27 @@ def stream_path(path: str) -> str:
 
 
 def read_table_stream(spark: SparkSession, path: str, schema: StructType,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files under ``path`` as a stream, oldest files first."""
-    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+                      max_files_per_trigger: int | None = None, max_file_age: str = "36500d") -> DataFrame:
+    """Parquet files under ``path`` as a stream, oldest files first.
+
+    Files dated more than ``max_file_age`` before the newest one seen are
+    skipped; the default covers every file, however late it lands.
+    """
+    reader = (spark.readStream.schema(schema).option("latestFirst", "false")
+              .option("maxFileAge", max_file_age))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(stream_path(path))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on its file system (local, HDFS, object store)."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+
+
+def read_written(spark: SparkSession, path: str, schema: str, file_format: str = "parquet") -> DataFrame:
+    """What a job has written under ``path`` so far; no rows if it has written nothing."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).format(file_format).load(path)

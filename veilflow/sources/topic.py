@@ -13,10 +13,11 @@ def topic_stream_options(servers: str, topic: str, starting_offsets: str = "earl
     """Options of a Kafka subscription that starts at the earliest offset.
 
     The starting position applies only when the query has no checkpoint yet;
-    after that the checkpoint holds the position.
+    after that the checkpoint holds the position.  Records that expired before
+    they were read stop the query, unless ``failOnDataLoss`` is set to false.
     """
     return {"kafka.bootstrap.servers": servers, "subscribe": topic,
-            "startingOffsets": starting_offsets, "failOnDataLoss": "false",
+            "startingOffsets": starting_offsets, "failOnDataLoss": "true",
             **{k: str(v) for k, v in options.items()}}
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -27,9 +28,15 @@ def process_batches(stream: DataFrame, handler: BatchHandler, checkpoint: str,
     without it the query reads what is available now and stops.  The
     checkpoint holds the source position, so a restart on the same checkpoint
     carries on where the last committed batch ended and replays an unfinished
-    one with the same id.
+    one with the same id.  Where the source's rows carry no ``batch_id``, as
+    those of a live topic, the micro-batch's id is added under that name.
     """
-    writer = (stream.writeStream.foreachBatch(handler)
+    def numbered(batch: DataFrame, epoch_id: int) -> None:
+        if "batch_id" not in batch.columns:
+            batch = batch.withColumn("batch_id", F.lit(epoch_id).cast("long"))
+        handler(batch, epoch_id)
+
+    writer = (stream.writeStream.foreachBatch(numbered)
               .option("checkpointLocation", checkpoint))
     if query_name:
         writer = writer.queryName(query_name)

@@ -1,7 +1,6 @@
 """The live click dashboard.
 
-Each micro-batch of topic records holds one or more landed batches
-(``batch_id``).  For every non-empty landed batch the dashboard publishes one
+For every non-empty landed batch (``batch_id``) the dashboard publishes one
 version made of three outputs and a log entry:
 
 * ``geoData``: every known location with its hits so far, ``lat,lon,hits``;
@@ -9,198 +8,125 @@ version made of three outputs and a log entry:
 * ``usercount``: that batch's number of distinct users;
 * a log entry with the time, the raw record count and the users.
 
-Everything a micro-batch publishes goes into folders named after the
-micro-batch (``versions/epoch=E``, ``log/epoch=E``),
-so a micro-batch that covers many landed batches still writes a few files
-rather than a few per landed batch.
+A micro-batch may hold many landed batches, or only a part of one, and a
+landed batch may come late.  So each micro-batch stores only what it adds:
+record counts, hits per location, heat-map cells and users, all by landed
+batch.  The published outputs are sums over these additions, and a late or
+split batch corrects its own version and those after it.
 
-Running totals are the only state carried across micro-batches.  They live
-in the output folder, one version per micro-batch, so the state survives a
-restart and a replayed micro-batch starts again from the same base.  A
-micro-batch's outputs count as published once its commit marker is written.
+An addition is written into a folder of its own and counts once a commit
+marker names that folder, so readers see all of a micro-batch or nothing.  A
+replayed micro-batch whose marker stands is skipped.
 """
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from veilflow.functions.timefmt import log_time_text
-from veilflow.operators.clicks import batch_stats, click_rows, heatmap_cells
-from veilflow.operators.geo import code_counts, current_locations, known_locations
-from veilflow.operators.sizing import bounded_broadcast
+from veilflow.operators.clicks import batch_record_count, click_rows, heatmap_cells
+from veilflow.operators.geo import geo_running_totals, known_locations
+from veilflow.sources.tables import path_exists, read_written
 from veilflow.streaming.batches import process_batches
 
 HEAT_HEADER = "day,hour,value"
+KINDS = ("geoData", "website_stat", "usercount")
+ADDITION = "kind string, batch_id long, a string, b string, n long, part string"
+COMMIT = "part string, logged_at timestamp, epoch long"
 
 
-def log_text(logged_at, records, users):
+def log_text(logged_at: Column, records: Column, users: Column) -> Column:
     """The two-line log entry of a batch."""
     return F.concat(log_time_text(logged_at), F.lit(" :  Records Processed : "),
                     records.cast("string"), F.lit("\nOnline Users: "), users.cast("string"))
 
 
 class ClickDashboard:
-    """``foreachBatch`` handler that publishes the dashboard's outputs.
+    """``foreachBatch`` handler that stores what each micro-batch adds to the dashboard.
 
     ``lookup`` is the parsed country lookup (see ``load_country_lookup``);
-    ``out_dir`` receives ``versions/`` (the published lines, with typed
-    location rows), ``log/``, ``_state/`` (running totals after each
-    micro-batch) and ``_commits/`` (one marker per published micro-batch).
+    ``out_dir`` receives ``parts/`` (the additions) and ``_commits/`` (a
+    marker per micro-batch).
     """
 
     def __init__(self, lookup: DataFrame, out_dir: str):
         self.lookup = lookup
         self.out = out_dir.rstrip("/")
-        self.last_committed: int | None = None
-        # The lookup sides are checked once and reused by every micro-batch.
-        # Known locations get a small integer id (a deterministic rank of the
-        # coordinate text), so per-batch work shuffles and sorts ints and the
-        # text is joined back only for the published rows.
-        order = Window.orderBy("lat", "lon")
-        self.locations = bounded_broadcast(
-            known_locations(lookup).withColumn("loc", F.dense_rank().over(order)))
-        self.current = F.broadcast(
-            current_locations(lookup).join(self.locations, ["lat", "lon"]).select("country_code", "loc"))
-
-    def committed_base(self, spark: SparkSession, epoch_id: int) -> DataFrame | None:
-        """Totals after the last committed micro-batch before ``epoch_id``.
-
-        Spark starts micro-batch E only after E-1 has finished, so the last
-        committed one is found by stepping back from E-1 over micro-batches
-        that published nothing; within a run it is remembered, so this costs
-        one existence check after a restart and none afterwards.
-        """
-        prior = self.last_committed
-        if prior is None or prior >= epoch_id:
-            prior = None
-            for k in range(epoch_id - 1, -1, -1):
-                if path_exists(spark, f"{self.out}/_commits/epoch={k}/_SUCCESS"):
-                    prior = k
-                    break
-        if prior is None:
-            return None
-        return spark.read.parquet(f"{self.out}/_state/epoch={prior}")
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        if batch.isEmpty():
+        marker = f"{self.out}/_commits/epoch={epoch_id}"
+        if batch.isEmpty() or path_exists(batch.sparkSession, f"{marker}/_SUCCESS"):
             return
-        self.publish(batch.sparkSession, batch, epoch_id)
-
-    def publish(self, spark: SparkSession, raw: DataFrame, epoch_id: int) -> None:
-        # The records are parsed once; every output reads the parsed rows.
-        rows = click_rows(raw).persist(StorageLevel.MEMORY_AND_DISK)
-        stats = batch_stats(rows, parsed=True).persist(StorageLevel.MEMORY_AND_DISK)
-        # This first action fills both caches, so the outputs below, whose
-        # stages run side by side, do not each parse the records again.
-        last = stats.agg(F.max("batch_id")).first()[0]
-        clicks = rows.where("is_click")
-        cells = heatmap_cells(clicks)
-        per_code = code_counts(clicks, by=("batch_id",))
-        delta = (per_code.join(self.current, "country_code")
-                 .groupBy("batch_id", "loc").agg(F.sum("hits").alias("hits")))
-
-        # Every non-empty batch republishes all known locations, so the
-        # snapshot has one row per (batch, location).  The location side is
-        # the size-checked lookup dimension.  Grid rows (0 hits) and count
-        # rows are summed by one window over each location in batch order; a
-        # RANGE frame gives rows of the same batch the same running total,
-        # so one shuffle serves both the zero-fill and the running sum.
-        grid = (stats.select("batch_id").crossJoin(self.locations.select("loc"))
-                .select("batch_id", "loc", F.lit(0).cast("long").alias("hits"), F.lit(True).alias("slot")))
-        counts = delta.select("batch_id", "loc", F.col("hits").cast("long"), F.lit(False).alias("slot"))
-        running = F.sum("hits").over(Window.partitionBy("loc").orderBy("batch_id")
-                                     .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-        snap = (grid.unionByName(counts).withColumn("hits", running)
-                .where("slot").select("batch_id", "loc", "hits"))
-        base = self.committed_base(spark, epoch_id)
-        if base is not None:
-            base = base.join(self.locations, ["lat", "lon"]).select("loc", F.col("hits").alias("base"))
-            snap = (snap.join(F.broadcast(base), "loc", "left")
-                    .withColumn("hits", F.col("hits") + F.coalesce("base", F.lit(0))).drop("base"))
-        snap = snap.join(self.locations, "loc").select(
-            "batch_id", "lat", "lon", F.col("hits").cast("long").alias("hits"))
-        snap = snap.persist(StorageLevel.MEMORY_AND_DISK)
-
-        logged_at = F.current_timestamp()
-        log = stats.select("batch_id", logged_at.alias("logged_at"), "records", "online_users",
-                           log_text(logged_at, F.col("records"), F.col("online_users")).alias("text"))
-
-        no_text, no_long = F.lit(None).cast("string"), F.lit(None).cast("long")
-        geo_lines = snap.select("batch_id", F.lit("geoData").alias("kind"), F.lit(1).alias("ord"),
-                                F.concat_ws(",", "lat", "lon", F.col("hits").cast("string")).alias("value"),
-                                "lat", "lon", "hits")
-        heat_head = stats.select("batch_id", F.lit("website_stat").alias("kind"), F.lit(0).alias("ord"),
-                                 F.lit(HEAT_HEADER).alias("value"), no_text.alias("lat"),
-                                 no_text.alias("lon"), no_long.alias("hits"))
-        heat_lines = cells.select("batch_id", F.lit("website_stat").alias("kind"), F.lit(1).alias("ord"),
-                                  F.concat_ws(",", "day", "hour", F.col("value").cast("string")).alias("value"),
-                                  no_text.alias("lat"), no_text.alias("lon"), no_long.alias("hits"))
-        users = stats.select("batch_id", F.lit("usercount").alias("kind"), F.lit(1).alias("ord"),
-                             F.col("online_users").cast("string").alias("value"),
-                             no_text.alias("lat"), no_text.alias("lon"), no_long.alias("hits"))
-        published = geo_lines.unionByName(heat_head).unionByName(heat_lines).unionByName(users)
-        # One version folder per micro-batch, replaced when it is replayed.
-        # Each landed batch's three outputs are the rows with its batch_id;
-        # location rows also carry their typed lat, lon and hits.
-        published.write.mode("overwrite").parquet(f"{self.out}/versions/epoch={epoch_id}")
-        log.write.mode("overwrite").parquet(f"{self.out}/log/epoch={epoch_id}")
-
-        (snap.where(F.col("batch_id") == last).select("lat", "lon", "hits")
-         .write.mode("overwrite").parquet(f"{self.out}/_state/epoch={epoch_id}"))
-        (stats.select(F.lit(epoch_id).cast("long").alias("epoch"), "batch_id")
-         .write.mode("overwrite").parquet(f"{self.out}/_commits/epoch={epoch_id}"))
-        self.last_committed = epoch_id
-        snap.unpersist()
-        stats.unpersist()
+        part = f"{epoch_id}-{uuid.uuid4().hex[:12]}"
+        rows = click_rows(batch).drop("ts").persist(StorageLevel.MEMORY_AND_DISK)  # parsed once for all additions
+        self.additions(rows).write.parquet(f"{self.out}/parts/part={part}")
         rows.unpersist()
+        commit = batch.sparkSession.range(1).select(F.lit(part).alias("part"), F.current_timestamp().alias("logged_at"))
+        commit.coalesce(1).write.mode("overwrite").parquet(marker)
 
+    def additions(self, rows: DataFrame) -> DataFrame:
+        """Counts by landed batch; ``a`` and ``b`` hold lat and lon, day and hour, or the user."""
+        def add(kind: str, df: DataFrame, n: str | int, a: str | None = None, b: str | None = None) -> DataFrame:
+            text = lambda c: (F.col(c) if c else F.lit(None)).cast("string")
+            batch_id = F.col("batch_id") if "batch_id" in df.columns else F.lit(None)
+            return df.select(F.lit(kind).alias("kind"), batch_id.cast("long").alias("batch_id"), text(a).alias("a"),
+                             text(b).alias("b"), (F.col(n) if isinstance(n, str) else F.lit(n)).cast("long").alias("n"))
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on its file system (local, HDFS, object store)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+        clicks = rows.where("is_click")
+        return (add("records", batch_record_count(rows), "records")
+                .union(add("place", known_locations(self.lookup), 0, "lat", "lon"))
+                .union(add("hits", geo_running_totals(clicks, self.lookup, by=("batch_id",)), "hits", "lat", "lon"))
+                .union(add("cell", heatmap_cells(clicks), "value", "day", "hour"))
+                .union(add("user", clicks.select("batch_id", "user_id").distinct(), 1, "user_id")))
 
 
-def committed_epochs(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    """(epoch, batch_id) of every published micro-batch, or None before the first."""
-    path = f"{out_dir.rstrip('/')}/_commits"
-    if not path_exists(spark, path):
-        return None
-    return spark.read.option("basePath", path).parquet(f"{path}/epoch=*").select("epoch", "batch_id")
+def committed(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
+    """Additions of one kind from committed micro-batches, with the time of the commit."""
+    out = out_dir.rstrip("/")
+    parts = read_written(spark, f"{out}/parts", ADDITION).where(F.col("kind") == kind)
+    return parts.join(read_written(spark, f"{out}/_commits", COMMIT).drop("epoch"), "part")
 
 
-def _published(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    """Rows of an output written per micro-batch, from committed micro-batches only."""
-    path = f"{out_dir.rstrip('/')}/{name}"
-    commits = committed_epochs(spark, out_dir)
-    rows = spark.read.option("basePath", path).parquet(f"{path}/epoch=*")
-    if commits is None:
-        return rows.limit(0)
-    return rows.join(commits.select("epoch").distinct(), "epoch", "left_semi")
+def places(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every location known to any committed micro-batch."""
+    return committed(spark, out_dir, "place").select(F.col("a").alias("lat"), F.col("b").alias("lon")).distinct()
 
 
 def location_snapshots(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Published location snapshots: batch_id, lat, lon, hits."""
-    return (_published(spark, out_dir, "versions").where(F.col("kind") == "geoData")
-            .select("batch_id", "lat", "lon", "hits"))
+    """Published location snapshots: batch_id, lat, lon, hits.
+
+    Each non-empty batch has a row for every known location.  The empty grid
+    and the counts are summed by one window over each location in batch
+    order; rows of the same batch get the same running total.
+    """
+    grid = committed(spark, out_dir, "records").select("batch_id").distinct().crossJoin(places(spark, out_dir))
+    counts = committed(spark, out_dir, "hits").select("batch_id", F.col("a").alias("lat"), F.col("b").alias("lon"), "n")
+    rows = grid.withColumn("n", F.lit(0).cast("long")).withColumn("slot", F.lit(True)).unionByName(
+        counts.withColumn("slot", F.lit(False)))
+    so_far = Window.partitionBy("lat", "lon").orderBy("batch_id").rangeBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return rows.withColumn("hits", F.sum("n").over(so_far)).where("slot").select("batch_id", "lat", "lon", "hits")
 
 
 def final_locations(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The latest published location snapshot: lat, lon, hits."""
-    commits = committed_epochs(spark, out_dir)
-    if commits is None:
-        return spark.createDataFrame([], "lat STRING, lon STRING, hits BIGINT")
-    last = commits.agg(F.max("epoch")).first()[0]
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/_state/epoch={last}").select("lat", "lon", "hits")
+    """The latest location snapshot: lat, lon, hits."""
+    rows = committed(spark, out_dir, "hits").unionByName(committed(spark, out_dir, "place"))
+    return rows.groupBy(F.col("a").alias("lat"), F.col("b").alias("lon")).agg(F.sum("n").alias("hits"))
 
 
 def batch_log(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Published log entries: batch_id, logged_at, records, online_users, text."""
-    return _published(spark, out_dir, "log").select(
-        "batch_id", "logged_at", "records", "online_users", "text")
+    """Log entries: batch_id, logged_at, records, online_users, text."""
+    users = committed(spark, out_dir, "user").groupBy("batch_id").agg(F.count_distinct("a").alias("online_users"))
+    records = committed(spark, out_dir, "records").groupBy("batch_id").agg(
+        F.max("logged_at").alias("logged_at"), F.sum("n").alias("records"))
+    log = records.join(users, "batch_id", "left").withColumn("online_users", F.coalesce("online_users", F.lit(0)))
+    return log.select("batch_id", "logged_at", "records", "online_users",
+                      log_text(F.col("logged_at"), F.col("records"), F.col("online_users")).alias("text"))
 
 
 def published_lines(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
@@ -209,27 +135,56 @@ def published_lines(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
     Returns batch_id, ord and value; within a batch, lines come in ``ord``
     order (the heat map's header has ord 0).
     """
-    return (_published(spark, out_dir, "versions").where(F.col("kind") == kind)
-            .select("batch_id", "ord", "value"))
-
+    if kind == "geoData":
+        value = F.concat_ws(",", "lat", "lon", F.col("hits").cast("string"))
+        return location_snapshots(spark, out_dir).select("batch_id", F.lit(1).alias("ord"), value.alias("value"))
+    if kind == "usercount":
+        return batch_log(spark, out_dir).select("batch_id", F.lit(1).alias("ord"),
+                                                F.col("online_users").cast("string").alias("value"))
+    cells = committed(spark, out_dir, "cell").groupBy("batch_id", "a", "b").agg(F.sum("n").alias("n"))
+    heads = committed(spark, out_dir, "records").select("batch_id").distinct()
+    return heads.select("batch_id", F.lit(0).alias("ord"), F.lit(HEAT_HEADER).alias("value")).union(
+        cells.select("batch_id", F.lit(1), F.concat_ws(",", "a", "b", F.col("n").cast("string"))))
+
+
+def heat_cells(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Valid clicks by day and hour over all batches: day, hour, value."""
+    return committed(spark, out_dir, "cell").groupBy(F.col("a").alias("day"), F.col("b").alias("hour")).agg(
+        F.sum("n").alias("value"))
+
+
+def export_published_files(spark: SparkSession, out_dir: str, dest: str) -> DataFrame:
+    """Write the three text files of every published batch; returns their lines as read back.
+
+    ``dest/batch_id=N`` holds a folder for each of geoData.txt,
+    website_stat.txt and usercount.txt.  All files come from one write, which
+    Spark commits as a whole; ``dest`` must not exist yet.
+    """
+    lines = reduce(DataFrame.union, (published_lines(spark, out_dir, kind).withColumn("file_name", F.lit(f"{kind}.txt"))
+                                     for kind in KINDS))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))  # small batches, but many files: use every task
+    (lines.repartition(tasks, "batch_id").sortWithinPartitions("batch_id", "file_name", "ord", "value")
+     .select("batch_id", "file_name", "value").write.partitionBy("batch_id", "file_name").text(dest))
+    written = read_written(spark, dest, "value string, batch_id long, file_name string", "text")
+    return written.select("batch_id", "file_name", F.col("value").alias("line"))
 
-def export_batch_files(spark: SparkSession, out_dir: str, batch_id: int, dest: str) -> None:
-    """Write one published batch as the three text files of the dashboard.
 
-    ``dest/geoData.txt``, ``dest/website_stat.txt`` and ``dest/usercount.txt``
-    are folders holding one text part each.
-    """
-    for kind in ("geoData", "website_stat", "usercount"):
-        lines = published_lines(spark, out_dir, kind).where(F.col("batch_id") == batch_id)
-        (lines.coalesce(1).sortWithinPartitions("ord").select("value")
-         .write.mode("overwrite").text(f"{dest.rstrip('/')}/{kind}.txt"))
+def export_log(spark: SparkSession, out_dir: str, dest: str) -> DataFrame:
+    """Write the log as text, two lines per batch in batch order; returns line_no, batch_id and line."""
+    place = F.row_number().over(Window.orderBy("batch_id"))  # one row per batch
+    entries = batch_log(spark, out_dir).select("batch_id", place.alias("entry"), F.split("text", "\n").alias("lines"))
+    lines = entries.select("batch_id", "entry", F.posexplode("lines").alias("at", "line")).select(
+        (F.col("entry") * 2 - 1 + F.col("at")).cast("long").alias("line_no"), "batch_id", "line")
+    lines.orderBy("line_no").select("line").write.text(dest)
+    return lines
 
 
 def click_dashboard(records: DataFrame, lookup: DataFrame, out_dir: str, checkpoint: str | None = None,
                     interval: str | None = None):
     """Start the dashboard over a stream of topic records.
 
-    ``checkpoint`` defaults to a folder inside ``out_dir``, which ties the
+    The records may be landed ones, with a ``batch_id``, or those of a live
+    topic, whose micro-batches then count as batches.  ``checkpoint`` defaults to a folder inside ``out_dir``, which ties the
     outputs to one checkpoint: batch ids restart with a new checkpoint.
     """
     handler = ClickDashboard(lookup, out_dir)

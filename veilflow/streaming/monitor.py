@@ -18,9 +18,11 @@ from veilflow.operators.messages import (
     union_streams,
     with_text,
 )
+from veilflow.sources.tables import read_written
 from veilflow.streaming.batches import process_batches
 
 DYNAMIC = {"partitionOverwriteMode": "dynamic"}
+SHOWN = "msg_id long, queue_name string, batch_id long, text string, token_count int, epoch long"
 
 
 def _write_epoch(df: DataFrame, folder: str, epoch_id: int) -> None:
@@ -31,8 +33,9 @@ def _write_epoch(df: DataFrame, folder: str, epoch_id: int) -> None:
 class QueueMonitor:
     """Shows each message with its ``token`` count and records what was shown.
 
-    ``show_rows`` prints that many rows of each batch untruncated on the
-    Spark driver's console (None prints nothing).
+    The table of shown messages is the display.  ``show_rows`` also prints
+    that many rows of each micro-batch, untruncated, on the Spark driver's
+    console (None prints nothing).
     """
 
     def __init__(self, out_dir: str, token: str = "Type", show_rows: int | None = None):
@@ -52,7 +55,8 @@ class QueuePreview:
 
     Each micro-batch keeps its own top ``n`` per batch; ``preview`` ranks
     those candidates again, which gives the exact top ``n`` even when a batch
-    arrives over several micro-batches.
+    arrives over several micro-batches.  ``show`` also prints every landed
+    batch's rows, untruncated.
     """
 
     def __init__(self, out_dir: str, n: int = 10, show: bool = False):
@@ -63,11 +67,12 @@ class QueuePreview:
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         candidates = ranked_text_messages(batch, self.n)
         if self.show:
-            candidates.orderBy("batch_id", "rank").show(self.n, truncate=False)
+            candidates.orderBy("batch_id", "rank").show(candidates.count(), truncate=False)
         _write_epoch(candidates, f"{self.out}/preview", epoch_id)
 
     def preview(self, spark: SparkSession) -> DataFrame:
-        candidates = spark.read.parquet(f"{self.out}/preview")
+        candidates = read_written(spark, f"{self.out}/preview", "batch_id long, arrival_ts timestamp, msg_id long, "
+                                                                "body string, rank int, epoch long")
         order = Window.partitionBy("batch_id").orderBy("arrival_ts", "msg_id", "epoch", "rank")
         ranked = candidates.withColumn("r", F.row_number().over(order)).where(F.col("r") <= self.n)
         return ranked.select("batch_id", F.col("r").cast("int").alias("rank"), "msg_id", "body")
@@ -95,7 +100,8 @@ class SlidingCounts:
         _write_epoch(counts, f"{self.out}/windows", epoch_id)
 
     def totals(self, spark: SparkSession) -> DataFrame:
-        parts = spark.read.parquet(f"{self.out}/windows")
+        parts = read_written(spark, f"{self.out}/windows",
+                             "window_start timestamp, window_end timestamp, n long, epoch long")
         return (parts.groupBy("window_start", "window_end")
                 .agg(F.sum("n").cast("long").alias("n")))
 
@@ -103,9 +109,9 @@ class SlidingCounts:
 class BatchArchive:
     """Saves each landed batch's raw message text under a folder of its own.
 
-    Folders are ``batch_id=N``; a replayed micro-batch replaces the folders
-    of its batches.  A landed batch is expected to arrive in one micro-batch,
-    as it does from a landed-file source.  A batch is written by one task
+    Folders are ``batch_id=N``, with a part ``epoch=M`` for each micro-batch
+    that brought rows of the batch; a replayed micro-batch replaces only its
+    own parts.  A part is written by one task
     while it has at most ``rows_per_file`` rows; a larger one is split into
     slices of about that size, written by separate tasks into the same
     folder, so a hot batch never lands on one task.
@@ -117,22 +123,23 @@ class BatchArchive:
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         rows = with_text(batch).select("batch_id", "msg_id", F.coalesce("text", F.lit("")).alias("value"))
-        # Slices per batch from its row count; one row per batch, so the
-        # table is as small as the number of batches in the micro-batch.
+        # Slices per batch from its row count: one row per batch, which Spark
+        # broadcasts if it is small enough.
         slices = (rows.groupBy("batch_id").count()
                   .select("batch_id", F.ceil(F.col("count") / self.rows_per_file).cast("int").alias("slices")))
-        sliced = rows.join(F.broadcast(slices), "batch_id").withColumn(
+        sliced = rows.join(slices, "batch_id").withColumn(
             "slice", F.pmod(F.xxhash64("msg_id", "value"), F.col("slices")))
         # The task count is fixed rather than left to adaptive coalescing:
         # the cost here is one file per batch, so folders are spread over all
         # tasks even when the rows themselves are few.
         tasks = int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        (sliced.repartition(tasks, "batch_id", "slice").select("batch_id", "value")
-         .write.mode("overwrite").options(**DYNAMIC).partitionBy("batch_id").text(self.out))
+        (sliced.repartition(tasks, "batch_id", "slice").select(
+            "batch_id", F.lit(epoch_id).cast("long").alias("epoch"), "value")
+         .write.mode("overwrite").options(**DYNAMIC).partitionBy("batch_id", "epoch").text(self.out))
 
     def read_back(self, spark: SparkSession) -> DataFrame:
-        return spark.read.text(self.out).select(F.col("batch_id").cast("long"),
-                                                F.col("value").alias("text"))
+        return read_written(spark, self.out, "value string, batch_id long, epoch long", "text").select(
+            "batch_id", F.col("value").alias("text"))
 
 
 def queue_monitor(streams: list[DataFrame], out_dir: str, checkpoint: str | None = None,
@@ -145,7 +152,7 @@ def queue_monitor(streams: list[DataFrame], out_dir: str, checkpoint: str | None
 
 def shown_messages(spark: SparkSession, out_dir: str) -> DataFrame:
     """Everything the monitor has shown: msg_id, queue_name, batch_id, text, token_count."""
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/shown").select(
+    return read_written(spark, f"{out_dir.rstrip('/')}/shown", SHOWN).select(
         "msg_id", "queue_name", "batch_id", "text", "token_count")
 
 
