@@ -51,10 +51,11 @@ def leaf_budgets(sizes: DataFrame, levels: list[str], weights: dict[str, Column]
         order = Window.partitionBy(*above).orderBy(F.col("_room") / F.col("_weight"), *here)
         before = F.coalesce(F.sum("_room").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
         later = F.sum("_weight").over(order.rowsBetween(0, Window.unboundedFollowing))
-        parts = parts.withColumn("_level", (F.col("_budget") - before) / later)
+        parts = parts.withColumn("_place", F.row_number().over(order)).withColumn(
+            "_level", (F.col("_budget") - before) / later)
         full = F.col("_level") * F.col("_weight") >= F.col("_room")
         parts = parts.withColumn("_level", F.min(F.when(~full, F.struct(
-            (F.col("_room") / F.col("_weight")).alias("at"), F.col("_level").alias("level")))).over(
+            F.col("_place").alias("place"), F.col("_level").alias("level")))).over(
                 Window.partitionBy(*above))["level"])
         budgets = parts.select(*here, F.least("_room", F.coalesce(F.col("_level") * F.col("_weight"), "_room"))
                                .alias("_budget"))
