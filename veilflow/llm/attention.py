@@ -8,7 +8,9 @@ CLASSES, WIDTH, HIDDEN, WINDOW, STRIDE = 128, 16, 32, 64, 48
 SHAPES = {"tokens": (CLASSES, WIDTH), "places": (WINDOW, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH),
           "value": (WIDTH, WIDTH), "inner": (2 * WIDTH, HIDDEN), "inner_bias": (HIDDEN,),
           "outer": (HIDDEN, CLASSES), "outer_bias": (CLASSES,)}
-LATER = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
+EARLIER = np.tri(WINDOW, dtype=np.float32)
+# Logits are held within this distance of zero, so that their exponentials stay finite without finding each maximum.
+LIMIT = 40.0
 
 
 class AttentionModel:
@@ -34,47 +36,51 @@ class AttentionModel:
         return self
 
     def forward(self, classes: np.ndarray) -> tuple:
-        """The log chances of each next class, and what the backward pass needs, for rows of WINDOW classes."""
+        """The logits of each next class, and what the backward pass needs, for rows of WINDOW classes."""
         w = self.weights
-        x = w["tokens"][classes] + w["places"]
+        x = w["tokens"].take(classes, 0)
+        x += w["places"]
         q, k, v = x @ w["query"], x @ w["key"], x @ w["value"]
-        look = q @ k.transpose(0, 2, 1)
-        look *= WIDTH ** -0.5
-        look += LATER
-        look -= look.max(2, keepdims=True)
-        np.exp(look, out=look)
-        look /= look.sum(2, keepdims=True)
-        both = np.concatenate([x, look @ v], 2)
-        hidden = np.maximum(both @ w["inner"] + w["inner_bias"], 0)
-        logits = hidden @ w["outer"] + w["outer_bias"]
-        logits -= logits.max(2, keepdims=True)
-        return logits, np.exp(logits).sum(2), (x, q, k, v, look, both, hidden)
+        look = (q * np.float32(WIDTH ** -0.5)) @ k.transpose(0, 2, 1)
+        exponentials(look)
+        look *= EARLIER
+        weight = row_sums(look)
+        both = np.concatenate([x, look @ v / weight], 2)
+        hidden = both @ w["inner"]
+        hidden += w["inner_bias"]
+        np.maximum(hidden, 0, out=hidden)
+        logits = hidden @ w["outer"]
+        logits += w["outer_bias"]
+        return logits, (x, q, k, v, look, weight, both, hidden)
 
     def log_chances(self, classes: np.ndarray, following: np.ndarray) -> np.ndarray:
         """The natural log chance of each ``following`` class."""
-        logits, total, _ = self.forward(classes)
-        return np.take_along_axis(logits, following[..., None], 2)[..., 0] - np.log(total)
+        logits, _ = self.forward(classes)
+        wanted = np.take_along_axis(logits, following[..., None], 2).clip(-LIMIT, LIMIT)
+        return (wanted - np.log(row_sums(exponentials(logits))))[..., 0]
 
     def gradient(self, classes: np.ndarray, following: np.ndarray, counted: np.ndarray) -> dict[str, np.ndarray]:
         """The gradient of the mean loss over the ``counted`` places."""
         w = self.weights
-        logits, total, (x, q, k, v, look, both, hidden) = self.forward(classes)
-        d_logits = np.exp(logits) / total[..., None]
+        d_logits, (x, q, k, v, look, weight, both, hidden) = self.forward(classes)
+        look /= weight
+        d_logits /= row_sums(exponentials(d_logits))
         np.put_along_axis(d_logits, following[..., None],
                           np.take_along_axis(d_logits, following[..., None], 2) - 1, 2)
-        d_logits *= (counted / max(1, counted.sum()))[..., None]
+        d_logits *= (counted / np.float32(max(1, counted.sum()))).astype(np.float32)[..., None]
         flat = lambda a: a.reshape(-1, a.shape[-1])
         d_hidden = (d_logits @ w["outer"].T) * (hidden > 0)
         d_both = d_hidden @ w["inner"].T
         d_x, d_seen = d_both[..., :WIDTH].copy(), d_both[..., WIDTH:]
         d_look = d_seen @ v.transpose(0, 2, 1)
-        d_score = look * (d_look - (d_look * look).sum(2, keepdims=True)) * WIDTH ** -0.5
+        d_look -= row_sums(d_look * look)
+        d_look *= look
+        d_score = d_look * np.float32(WIDTH ** -0.5)
         parts = {"query": d_score @ k, "key": d_score.transpose(0, 2, 1) @ q, "value": look.transpose(0, 2, 1) @ d_seen}
         found = {name: flat(x).T @ flat(d) for name, d in parts.items()}
         for name, d in parts.items():
             d_x += d @ w[name].T
-        tokens = np.zeros_like(w["tokens"])
-        np.add.at(tokens, classes.ravel(), flat(d_x))
+        tokens = np.stack([np.bincount(classes.ravel(), column, CLASSES) for column in flat(d_x).T], 1).astype(np.float32)
         return found | {"tokens": tokens, "places": d_x.sum(0), "inner": flat(both).T @ flat(d_hidden),
                         "inner_bias": flat(d_hidden).sum(0), "outer": flat(hidden).T @ flat(d_logits),
                         "outer_bias": flat(d_logits).sum(0)}
@@ -92,6 +98,17 @@ class AttentionModel:
         return step
 
 
+def exponentials(logits: np.ndarray) -> np.ndarray:
+    """Replace logits by their exponentials."""
+    np.clip(logits, -LIMIT, LIMIT, out=logits)
+    return np.exp(logits, out=logits)
+
+
+def row_sums(values: np.ndarray) -> np.ndarray:
+    """Sums over the last axis, which stays with length 1; a matrix product is faster than ``sum`` on short rows."""
+    return values @ np.ones((values.shape[-1], 1), values.dtype)
+
+
 def windows(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Overlapping windows over texts of some lengths that lie one after another.
 

@@ -244,8 +244,8 @@ def attention_scores(tokens: DataFrame, classes: np.ndarray, shares: np.ndarray,
             before = previous(following, lengths, int(classes[-1]))
             _, at, scored = windows(lengths)
             logs = shares[ids]
-            for k in range(0, len(at), 128):
-                some, mask = at[k:k + 128], scored[k:k + 128]
+            for k in range(0, len(at), 16):  # few windows at a time, so that the work stays in the CPU's cache
+                some, mask = at[k:k + 16], scored[k:k + 16]
                 logs[some[mask]] += model.log_chances(before[some], following[some])[mask]
             first = previous(ids, lengths, size - 1).astype(np.int64)
             chance = PRIOR * np.exp(logs)
