@@ -21,6 +21,7 @@ STATED = [
     ("click_quarantine", click_sql.CLICK_QUARANTINE_SQL),
     ("load_country_lookup", click_sql.LOAD_COUNTRY_LOOKUP_SQL),
     ("country_lookup_conflicts", click_sql.COUNTRY_LOOKUP_CONFLICTS_SQL),
+    ("topic_delivery_audit", click_sql.TOPIC_DELIVERY_AUDIT_SQL),
 ]
 
 
@@ -113,3 +114,9 @@ def test_approx_counts_empty_user(spark):
     assert got == 3.0
     assert ck.online_users_approx(records(spark, [b"junk"])).first().online_users_est == 0.0
     assert ck.distinct_users_total_approx(records(spark, values)).first().users_est == 3.0
+
+
+def test_topic_delivery_audit(spark):
+    rows = [("t", 0, o) for o in (3, 5, 5, 5, 9)] + [("t", 1, 7), ("T", 0, 0), ("T", 0, 1)]
+    got = ck.topic_delivery_audit(spark.createDataFrame(rows, "topic string, partition int, offset long"))
+    assert {tuple(r) for r in got.collect()} == {("t", 0, 3, 9, 3, 2, 4), ("t", 1, 7, 7, 1, 0, 0), ("T", 0, 0, 1, 2, 0, 0)}

@@ -193,3 +193,31 @@ def test_line_with_very_many_doubled_quotes(spark):
     found = cu.customer_line_quarantine(lines)
     assert [(r.line_id, r.reason) for r in found.collect()] == [(2, "field_count")]
     assert plan_text(found).count("from_csv") == 1
+
+
+def test_masking_risk(spark, tmp_path):
+    # Made-up customer lines for the test.
+    values = ['"11112222","5551234","t"', '"99992222","5551234"', "11112222,5551234,again", '"7777","",x,"y"', "7777",
+              "", '1"2,5551234', '"a" ,5551234', f'"{chr(34) * 100_000}","1"']
+    spark.createDataFrame([*enumerate(values)], "line_id long, value string").write.parquet(
+        str(tmp_path / "customer_lines.parquet"))
+    got = {tuple(r) for r in customers.masking_risk(spark, str(tmp_path)).collect()}
+    assert got == {(2, 1, 3), (1, 2, 3)}
+
+
+@pytest.mark.parametrize("tables", ["small", "odd"])
+def test_masking_risk_brute_force(spark, request, tables):
+    tables_dir = request.getfixturevalue(tables)
+    people, lines = {}, {}
+    for r in customers.scan_text_lines(spark, tables_dir).collect():
+        if r.value and well_formed(r.value):
+            person = python_csv_parse(r.value)[:2]
+            masked = tuple(v if v is None else brute_force_mask(v) for v in person)
+            people.setdefault(masked, set()).add(person)
+            lines[masked] = lines.get(masked, 0) + 1
+    expected = {}
+    for masked, found in people.items():
+        pairs, n = expected.get(len(found), (0, 0))
+        expected[len(found)] = (pairs + 1, n + lines[masked])
+    got = {r.hidden_among: (r.masked_pairs, r.lines) for r in customers.masking_risk(spark, tables_dir).collect()}
+    assert got == expected

@@ -9,7 +9,7 @@ from tests.conftest import duck_rows, rows_of
 from veilflow.functions.tokens import token_count
 from veilflow.operators import messages as ms
 from veilflow.plans import queue_sql, queues
-from veilflow.streaming.monitor import BatchArchive, QueuePreview, SlidingCounts, shown_messages
+from veilflow.streaming.monitor import BatchArchive, MessagesOnce, QueuePreview, SlidingCounts, shown_messages
 
 STATED = [
     ("decode_binary_messages", queue_sql.DECODE_BINARY_MESSAGES_SQL),
@@ -22,6 +22,7 @@ STATED = [
     ("queue_preview", queue_sql.QUEUE_PREVIEW_SQL),
     ("sliding_message_count", queue_sql.SLIDING_MESSAGE_COUNT_SQL),
     ("sliding_keyword_count", queue_sql.SLIDING_KEYWORD_COUNT_SQL),
+    ("queue_messages_once", queue_sql.QUEUE_MESSAGES_ONCE_SQL),
 ]
 
 
@@ -108,3 +109,16 @@ def test_outputs_without_any_message_have_no_rows(spark):
     assert SlidingCounts(folder).totals(spark).count() == 0
     assert QueuePreview(folder).preview(spark).count() == 0
     assert shown_messages(spark, folder).count() == 0
+
+
+def test_messages_once_takes_the_earliest_arrival_in_any_order(spark):
+    schema = "msg_id long, queue_name string, batch_id long, arrival_ts timestamp, body string, payload binary"
+    at = lambda second: dt.datetime(2026, 3, 2, 0, 0, second)
+    once = MessagesOnce(tempfile.mkdtemp())
+    assert once.delivered(spark).count() == 0
+    batches = [[(1, "a", 0, at(9), "late", None), (1, "b", 0, at(5), None, b"\xe9")],
+               [(1, "a", 1, at(2), "first", None), (1, "a", 1, at(2), "first", None), (2, "a", 1, None, None, None)]]
+    for epoch in (0, 1, 1):  # the second micro-batch is replayed
+        once(spark.createDataFrame(batches[epoch], schema), epoch)
+    assert sorted((r.queue_name, r.msg_id, r.text) for r in once.delivered(spark).collect()) == [
+        ("a", 1, "first"), ("a", 2, None), ("b", 1, "é")]

@@ -31,6 +31,16 @@ def split_fields(text: Column) -> Column:
     return F.split(strip_trailing_commas(text), ",", -1)
 
 
+# Lines whose every field is free of double quotes or wholly quoted.  Possessive repeats keep the regex engine from
+# recursing on long fields.
+PLAIN_CSV = r'^(?:"(?:[^"]++|"")*+"|[^",]*+)(?:,(?:"(?:[^"]++|"")*+"|[^",]*+))*+\z'
+
+
+def is_plain_csv(line: Column) -> Column:
+    """Whether a CSV line's quoting is unambiguous: inner quotes are doubled and only in wholly quoted fields."""
+    return line.rlike(PLAIN_CSV)
+
+
 def csv_field_count(line: Column) -> Column:
     """Number of fields of a CSV line with double-quoted fields.
 

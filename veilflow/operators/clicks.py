@@ -58,6 +58,22 @@ def click_quarantine(records: DataFrame) -> DataFrame:
                          F.size("fields").cast("int").alias("field_count"))
 
 
+def topic_delivery_audit(records: DataFrame) -> DataFrame:
+    """Per topic partition: the offset range, distinct records, repeated deliveries and missing offsets.
+
+    Rows are first counted per offset, so a hot partition is spread over all
+    tasks and only its partial results meet.  Rows without an offset count as
+    repeats.
+    """
+    offsets = records.groupBy("topic", "partition", "offset").agg(F.count(F.lit(1)).alias("rows"))
+    found = offsets.groupBy("topic", "partition").agg(
+        F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
+        F.count("offset").alias("records"), F.sum("rows").alias("rows"))
+    return found.select("topic", "partition", "first_offset", "last_offset", "records",
+                        (F.col("rows") - F.col("records")).alias("repeats"),
+                        (F.col("last_offset") - F.col("first_offset") + 1 - F.col("records")).alias("missing"))
+
+
 def valid_user(records: DataFrame) -> DataFrame:
     """``batch_id`` and the user of each valid click (null for other records)."""
     parsed = with_click_fields(records)

@@ -70,6 +70,21 @@ def anonymize(customers: DataFrame, run_id: str | None = None, key: Column | Non
     return out.select(*rest, "checksum", "card", "cell", "ts")
 
 
+def masking_risk(customers: DataFrame) -> DataFrame:
+    """How many customers share each masked card and cell pair, as a distribution.
+
+    A customer is a distinct (card, cell), nulls being equal.  Returns, for
+    each number ``hidden_among`` of customers behind one masked pair, how many
+    such pairs there are and how many lines carry them; at 1 a customer is
+    alone behind the mask.  Each step counts before it shuffles, so a number
+    that stands on very many lines weighs on no single task.
+    """
+    people = customers.groupBy("card", "cell").agg(F.count(F.lit(1)).alias("lines"))
+    pairs = mask_phone(mask_card(people)).groupBy("card", "cell").agg(
+        F.count(F.lit(1)).alias("hidden_among"), F.sum("lines").alias("lines"))
+    return pairs.groupBy("hidden_among").agg(F.count(F.lit(1)).alias("masked_pairs"), F.sum("lines").alias("lines"))
+
+
 def customer_line_quarantine(lines: DataFrame) -> DataFrame:
     """Lines that cannot be masked as the export expects, with the first reason.
 

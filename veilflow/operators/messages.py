@@ -49,6 +49,17 @@ def monitor_rows(messages: DataFrame, token: str = "Type") -> DataFrame:
                     F.coalesce(token_count_expr(F.col("text"), token), F.lit(0)).alias("token_count")))
 
 
+def first_deliveries(messages: DataFrame) -> DataFrame:
+    """Each message (queue_name, msg_id) once, with the ``text`` and time of its earliest arrival.
+
+    A row without a time counts as the latest.  Results over parts of the
+    messages can be merged by calling this function on them again.
+    """
+    arrival = F.struct(F.col("arrival_ts").isNull().alias("undated"), "arrival_ts", "text")
+    first = messages.groupBy("queue_name", "msg_id").agg(F.min(arrival).alias("first"))
+    return first.select("queue_name", "msg_id", "first.arrival_ts", "first.text")
+
+
 def union_streams(*frames: DataFrame) -> DataFrame:
     """Merge frames (batch or streaming) by column name, keeping duplicates."""
     if not frames:

@@ -99,3 +99,10 @@ FROM grid"""
 
 READ_TOPIC_STREAM_SQL = """
 SELECT topic, "partition", "offset", arrived_at, key, value FROM click_records"""
+
+TOPIC_DELIVERY_AUDIT_SQL = """
+SELECT topic, "partition", min("offset") AS first_offset, max("offset") AS last_offset,
+       count(DISTINCT "offset") AS records, count(*) - count(DISTINCT "offset") AS repeats,
+       max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS missing
+FROM click_records GROUP BY topic, "partition"
+"""

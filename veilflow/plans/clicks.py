@@ -96,6 +96,11 @@ def click_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return spark.read.parquet(out)
 
 
+def topic_delivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lost and repeated records of each topic partition; both falsify the dashboard's counts."""
+    return ck.topic_delivery_audit(records(spark, tables_dir))
+
+
 def load_country_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every parsed lookup line, with each code's current line marked."""
     return lookup(spark, tables_dir)

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from veilflow.functions.text import is_plain_csv
 from veilflow.operators import customers as cu
 from veilflow.session import new_run_dir
 from veilflow.sinks.files import (
@@ -134,6 +135,12 @@ def write_quoted_csv(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return rows.select("line_id", quoted_csv_line(F.col("card"), F.col("cell"), F.col("ts")).alias("line"))
 
 
+def masking_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well masking hides customers; lines with ambiguous quoting are left out."""
+    plain = lines(spark, tables_dir).where(is_plain_csv(F.col("value")))
+    return cu.masking_risk(parse_customer_lines(plain))
+
+
 def customer_line_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the lines the export cannot mask, with a reason; return them."""
     out = out_dir or new_run_dir(spark, "customer-quarantine")

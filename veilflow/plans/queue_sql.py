@@ -63,3 +63,7 @@ SELECT make_timestamp(ws)::TIMESTAMPTZ AS window_start,
 FROM win WHERE contains(text, 'Transfer') GROUP BY ws"""
 
 ARCHIVE_BATCHES_SQL = "WITH" + MESSAGE_TEXT + "\nSELECT batch_id, coalesce(text, '') AS text FROM msg"
+
+QUEUE_MESSAGES_ONCE_SQL = "WITH" + MESSAGE_TEXT + """
+SELECT queue_name, msg_id, arrival_ts, text FROM msg
+QUALIFY row_number() OVER (PARTITION BY queue_name, msg_id ORDER BY arrival_ts NULLS LAST, text NULLS FIRST) = 1"""

@@ -17,6 +17,7 @@ from veilflow.sources.tables import read_table
 from veilflow.streaming.batches import run_available
 from veilflow.streaming.monitor import (
     BatchArchive,
+    MessagesOnce,
     QueuePreview,
     QueueMonitor,
     SlidingCounts,
@@ -119,6 +120,14 @@ def sliding_keyword_count(spark: SparkSession, tables_dir: str, out_dir: str | N
     return _sliding(spark, tables_dir, keyword, out_dir)
 
 
+def queue_messages_once(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each queue message once, from its earliest arrival; a rerun on the same ``out_dir`` reads only what is new."""
+    out = out_dir or new_run_dir(spark, "messages-once")
+    once = MessagesOnce(out)
+    run_available(backlog_stream(spark, table_path(tables_dir, "queue_messages")), once, f"{out}/_checkpoint")
+    return once.delivered(spark)
+
+
 def archive_batches(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save each landed batch's message text to a folder of its own; read it back."""
     out = out_dir or new_run_dir(spark, "archive")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from veilflow.operators.messages import (
+    first_deliveries,
     monitor_rows,
     ranked_text_messages,
     sliding_keyword_count,
@@ -106,6 +107,25 @@ class SlidingCounts:
                 .agg(F.sum("n").cast("long").alias("n")))
 
 
+class MessagesOnce:
+    """Delivers each queue message once, although a restarted browse stores messages again.
+
+    Each micro-batch keeps its earliest row per message, and ``delivered``
+    merges them, so repeats may come in any order and however late, and no
+    state grows in the stream.
+    """
+
+    def __init__(self, out_dir: str):
+        self.out = out_dir.rstrip("/")
+
+    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
+        _write_epoch(first_deliveries(with_text(batch)), f"{self.out}/first", epoch_id)
+
+    def delivered(self, spark: SparkSession) -> DataFrame:
+        return first_deliveries(read_written(spark, f"{self.out}/first", "queue_name string, msg_id long, "
+                                                                         "arrival_ts timestamp, text string, epoch long"))
+
+
 class BatchArchive:
     """Saves each landed batch's raw message text under a folder of its own.
 
