@@ -3,7 +3,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from tests.conftest import duck_rows, rows_of
+from tests.conftest import duck_rows, plan_text, rows_of
 from veilflow.plans import store
 from veilflow.sinks.store import write_store_table
 from veilflow.sources.store import read_store_table
@@ -56,13 +56,25 @@ def test_stream_batches_written_once(spark):
     target = {"path": f"{base}/store"}
     stream = read_queue_backlog(spark, f"{base}/landed").select("msg_id", "body")
     write_store_stream(stream, "parquet", target, f"{base}/ck").awaitTermination()
-    assert read_store_table(spark, "parquet", target).count() == 5
-    # A replayed micro-batch (same id) is skipped.
+    written = read_store_table(spark, "parquet", target)
+    assert written.count() == 5 and written.columns == ["msg_id", "body", "stream_batch"]
+    # A replayed micro-batch (same id), as after a failure behind its write, leaves no second copy.
     writer = StoreBatchWriter("parquet", target, f"{base}/ck/_store_batches")
     writer(spark.read.parquet(f"{base}/landed").select("msg_id", "body"), 0)
     assert read_store_table(spark, "parquet", target).count() == 5
 
 
+def test_ranges_hold_each_row_once(spark):
+    path = os.path.join(tempfile.mkdtemp(), "store")
+    ids = [None, -5, 0, 1, 2, 3, 4, 5, 6, 7, 8, 9, 9, 50]
+    spark.createDataFrame([(i,) for i in ids], "k long").write.parquet(path)
+    for parts in (1, 3, 20):
+        got = read_store_table(spark, "parquet", {"path": path}, partition_column="k", lower_bound=0, upper_bound=9,
+                               num_partitions=parts)
+        assert sorted((r.k for r in got.collect()), key=str) == sorted(ids, key=str)
+        assert plan_text(got).count("FileScan") == min(parts, 10)
+
+
 def test_skip_empty_batches(spark):
     from veilflow.streaming.batches import skip_empty_batches
     seen = []

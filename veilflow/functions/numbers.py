@@ -55,7 +55,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 @F.pandas_udf(T.StringType())
 def _float_text(values: pd.Series) -> pd.Series:
-    return values.map(shortest_float_text, na_action="ignore")
+    # Coordinates repeat a lot, so each distinct one is rendered once; its bits tell -0.0 from 0.0.
+    bits, rows = np.unique(values.to_numpy(np.float32).view(np.int32), return_inverse=True)
+    texts = np.array([shortest_float_text(f) for f in bits.view(np.float32)], object)
+    return pd.Series(texts[rows], values.index, object).where(values.notna(), None)
 
 
 def float_text(value: Column) -> Column:

@@ -21,15 +21,19 @@ READ_STORE_TABLE_SQL = "SELECT line_id, value FROM customer_lines WHERE line_id
 WRITE_STORE_TABLE_SQL = "SELECT line_id, value FROM customer_lines"
 
 
-def read_store_table(spark: SparkSession, tables_dir: str, lo: int = 0, hi: int = LINE_ID_MAX) -> DataFrame:
-    """The customer lines with ``lo <= line_id <= hi``, read as a store table.
+def read_store_table(spark: SparkSession, tables_dir: str, lo: int = 0, hi: int = LINE_ID_MAX,
+                     ranges: int = 4) -> DataFrame:
+    """The customer lines with ``lo <= line_id <= hi``, read as a store table in parallel ranges of line_id.
 
-    The range filter and the column list reach the parquet scan; Spark
-    splits the files into parallel tasks and skips row groups outside the
-    range.
+    The range filters and the column list reach the parquet scans, so row
+    groups outside a range are skipped.  The table's own lowest and highest
+    id, which parquet footers hold, set the stride.
     """
-    return read_rows(spark, "parquet", {"path": table_path(tables_dir, "customer_lines")},
-                     columns=["line_id", "value"], where=F.col("line_id").between(lo, hi))
+    source = {"path": table_path(tables_dir, "customer_lines")}
+    first, last = read_rows(spark, "parquet", source).agg(F.min("line_id"), F.max("line_id")).first()
+    return read_rows(spark, "parquet", source, columns=["line_id", "value"], where=F.col("line_id").between(lo, hi),
+                     partition_column="line_id", lower_bound=max(lo, first or 0), upper_bound=min(hi, last or 0),
+                     num_partitions=ranges)
 
 
 def write_store_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None,

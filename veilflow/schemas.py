@@ -2,12 +2,6 @@
 
 from pyspark.sql import types as T
 
-# One text line of a file, with its position.
-LINES = T.StructType([
-    T.StructField("line_id", T.LongType(), False),
-    T.StructField("value", T.StringType(), True),
-])
-
 # A customer row of the export file: headerless CSV "card","cell","ts".
 CUSTOMER = T.StructType([
     T.StructField("card", T.StringType(), True),
@@ -39,17 +33,3 @@ QUEUE_MESSAGE = T.StructType([
     T.StructField("body", T.StringType(), True),
     T.StructField("payload", T.BinaryType(), True),
 ])
-
-# Listing of snapshot folders and the lines of those files.
-SNAPSHOT_FILE = T.StructType([
-    T.StructField("file_id", T.LongType(), True),
-    T.StructField("dir_path", T.StringType(), True),
-    T.StructField("file_name", T.StringType(), True),
-    T.StructField("modified_at", T.TimestampType(), True),
-    T.StructField("size_bytes", T.LongType(), True),
-])
-SNAPSHOT_LINE = T.StructType([
-    T.StructField("file_id", T.LongType(), True),
-    T.StructField("line_no", T.IntegerType(), True),
-    T.StructField("value", T.StringType(), True),
-])

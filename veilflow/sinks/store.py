@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from veilflow.sources.tables import path_exists
 from veilflow.streaming.batches import process_batches
 
 
@@ -17,11 +21,13 @@ def write_store_table(df: DataFrame, fmt: str, options: dict[str, str], mode: st
 class StoreBatchWriter:
     """``foreachBatch`` handler that writes each micro-batch to a store table once.
 
-    A marker per written micro-batch is kept under ``ledger``; a replayed
-    micro-batch whose marker exists is skipped.  The marker follows the
-    write, so a failure between the two can repeat that one batch: delivery
-    is once per batch except for that window, which a store with keys can
-    close by upserting.
+    A table of files (``options`` hold its ``path``) gets a partition column
+    ``stream_batch`` that names the stream and micro-batch, and a replayed
+    micro-batch replaces its own partition; such a table is written by streams
+    alone.  Other stores get a marker per written micro-batch under
+    ``ledger``, and a replayed micro-batch whose marker exists is skipped.
+    There the marker follows the write, so a failure between the two repeats
+    that one batch, unless the store has keys and upserts.
     """
 
     def __init__(self, fmt: str, options: dict[str, str], ledger: str):
@@ -30,18 +36,22 @@ class StoreBatchWriter:
         self.ledger = ledger.rstrip("/")
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
+        if "path" in self.options:
+            stream = hashlib.md5(self.ledger.encode()).hexdigest()[:12]
+            (batch.withColumn("stream_batch", F.lit(f"{stream}-{epoch_id}")).write.format(self.fmt)
+             .options(**self.options, partitionOverwriteMode="dynamic").partitionBy("stream_batch")
+             .mode("overwrite").save())
+            return
         marker = f"{self.ledger}/epoch={epoch_id}"
-        jvm = spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(f"{marker}/_SUCCESS")
-        if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        if path_exists(batch.sparkSession, f"{marker}/_SUCCESS"):
             return
         write_store_table(batch, self.fmt, self.options, "append")
-        spark.createDataFrame([(epoch_id,)], "epoch long").write.mode("overwrite").parquet(marker)
+        batch.sparkSession.createDataFrame([(epoch_id,)], "epoch long").write.mode("overwrite").parquet(marker)
 
 
 def write_store_stream(stream: DataFrame, fmt: str, options: dict[str, str], checkpoint: str,
                        interval: str | None = None):
     """Append a stream's micro-batches to a store table, each batch once."""
     writer = StoreBatchWriter(fmt, options, f"{checkpoint.rstrip('/')}/_store_batches")
-    return process_batches(stream, writer, checkpoint, interval)
+    columns = stream.columns  # a batch number that the runner adds isn't for the store
+    return process_batches(stream, lambda batch, epoch_id: writer(batch.select(*columns), epoch_id), checkpoint, interval)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_store_table(spark: SparkSession, fmt: str, options: dict[str, str],
@@ -11,22 +14,35 @@ def read_store_table(spark: SparkSession, fmt: str, options: dict[str, str],
                      upper_bound: int | None = None, num_partitions: int | None = None) -> DataFrame:
     """Read a store table in parallel, with a column list and a row filter.
 
-    For ``jdbc`` the read is split into ``num_partitions`` ranges of
-    ``partition_column`` between the bounds (the bounds only set the stride;
-    rows outside them are still read, each exactly once).  File-based formats
-    are split by Spark itself, and the filter and columns are pushed into the
-    scan, so row groups outside the range are skipped.
+    With ``partition_column`` the read is split into ``num_partitions`` ranges
+    of that column between the bounds.  The bounds only set the stride: rows
+    outside them, or without a value, are still read, each exactly once.  A
+    database answers one query per range.  File-based tables are scanned once
+    per range with the range pushed into the scan, which skips row groups
+    outside it; this pays where the files are sorted by the column.
     """
     reader = spark.read.format(fmt).options(**options)
+    if partition_column and (lower_bound is None or upper_bound is None or not num_partitions):
+        raise ValueError("a partitioned read needs bounds and num_partitions")
     if fmt == "jdbc" and partition_column:
-        if lower_bound is None or upper_bound is None or not num_partitions:
-            raise ValueError("a partitioned jdbc read needs bounds and num_partitions")
         reader = (reader.option("partitionColumn", partition_column)
                   .option("lowerBound", str(lower_bound)).option("upperBound", str(upper_bound))
                   .option("numPartitions", str(num_partitions)))
     df = reader.load()
     if where is not None:
         df = df.where(where)
+    if fmt != "jdbc" and partition_column:
+        ranges = column_ranges(F.col(partition_column), lower_bound, upper_bound, num_partitions)
+        df = reduce(DataFrame.union, (df.where(part) for part in ranges))
     if columns:
         df = df.select(*columns)
     return df
+
+
+def column_ranges(column: Column, lower: int, upper: int, parts: int) -> list[Column]:
+    """Conditions that split all rows into at most ``parts`` ranges of ``column``; the first takes nulls."""
+    cuts = sorted({lower + (upper - lower + 1) * i // parts for i in range(1, parts)} - {lower})
+    if not cuts:
+        return [F.lit(True)]
+    return [column.isNull() | (column < cuts[0]),
+            *((column >= low) & (column < high) for low, high in zip(cuts, cuts[1:])), column >= cuts[-1]]
