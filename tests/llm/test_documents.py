@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -196,6 +197,18 @@ def test_attention_gradient_and_causality():
     assert np.allclose(first, model.log_chances(before, following)[:, :30], atol=1e-5)
 
 
+def test_every_window_trains_the_model_once(spark):
+    lengths, random = [1, 5, 64, 65, 400, 3000], np.random.default_rng(3)
+    ids = [random.integers(0, 50, n).astype("<u2").tobytes() for n in lengths]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(ids))), pa.array(ids)], ["doc_id", "ids"])
+    rounds = [[*attention_scores.examples(iter([batch]), np.arange(50), k)]
+              for k in range(attention_scores.TRAINING_ROUNDS)]
+    assert sum(counted.sum() for found in rounds for _, _, counted in found) == sum(lengths)
+    single = spark.createDataFrame([(1, True, bytearray(ids[1]))], "doc_id long, trains boolean, ids binary")
+    learnt = attention_scores.train_model(single, np.arange(50))
+    assert not np.array_equal(learnt.vector(), attention.AttentionModel().vector())
+
+
 def test_document_scores(docs):
     rows = attention_scores.score_documents(docs, F.col("doc_id") % 2 == 0, VOCABULARY).collect()
     words = {i * 3: attention_scores.words_of(t) for i, t in enumerate(texts())}

@@ -32,8 +32,6 @@ FREQUENT_PAIRS = 1_000_000
 # How many sightings of an id the attention model's opinion of its successor is worth.
 PRIOR = 30.0
 TRAINING_ROUNDS = 3
-# One window in so many trains the model in each round.
-SPARSITY = 12
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -198,28 +196,34 @@ def previous(classes: np.ndarray, lengths: np.ndarray, end: int) -> np.ndarray:
     return before
 
 
+def examples(batches: Iterator[pa.RecordBatch], classes: np.ndarray,
+             number: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """What the model learns from in one round: classes, those that follow, and which places count.
+
+    The sum of its ids deals each window to one of the rounds, so that all
+    rounds together go through every window once, however the texts are split
+    among tasks.
+    """
+    for _, lengths, ids in streams(batches):
+        following = classes[ids]
+        before = previous(following, lengths, int(classes[-1]))
+        _, at, scored = windows(lengths)
+        chosen = np.flatnonzero(ids[at].sum(1) % TRAINING_ROUNDS == number)
+        for k in range(0, len(chosen), 64):
+            some = chosen[k:k + 64]
+            yield before[at[some]], following[at[some]], scored[some]
+
+
 def train_model(tokens: DataFrame, classes: np.ndarray) -> AttentionModel:
-    """Train on windows from every training text; each round averages what the tasks have learnt."""
+    """Train on every window of every training text; each round averages what the tasks have learnt."""
     model = AttentionModel()
-    end = int(classes[-1])
     for number in range(TRAINING_ROUNDS):
         shared = tokens.sparkSession.sparkContext.broadcast((classes, model.vector()))
 
         def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             classes, start = shared.value
-            random, local = np.random.default_rng(number), AttentionModel().load(start)
-
-            def examples():
-                for _, lengths, ids in streams(batches):
-                    following = classes[ids]
-                    before = previous(following, lengths, end)
-                    _, at, scored = windows(lengths)
-                    chosen = np.flatnonzero(random.random(len(at)) < 1 / SPARSITY)
-                    for k in range(0, len(chosen), 64):
-                        some = chosen[k:k + 64]
-                        yield before[at[some]], following[at[some]], scored[some]
-
-            steps = local.train(examples(), rate=0.01 / (1 + number))
+            local = AttentionModel().load(start)
+            steps = local.train(examples(batches, classes, number), rate=0.01 / (1 + number))
             vector = local.vector().astype(float) * steps
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(vector))), pa.array(vector),
                                               pa.array(np.full(len(vector), steps))], ["at", "sum", "steps"])
