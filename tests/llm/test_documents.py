@@ -209,6 +209,21 @@ def test_every_window_trains_the_model_once(spark):
     assert not np.array_equal(learnt.vector(), attention.AttentionModel().vector())
 
 
+def test_scores_use_the_counts_of_all_pairs(docs, monkeypatch):
+    tokens = attention_scores.subwords(docs.withColumn("trains", F.lit(True)), VOCABULARY).persist()
+    size = Tokenizer.from_file(VOCABULARY).get_vocab_size()
+    counts = attention_scores.pair_counts(tokens, size)
+    assert {r.pair: r.n for r in counts.collect()} == Counter(
+        int(a) * size + int(b) for r in tokens.collect() for ids in [np.frombuffer(r.ids, "<u2")]
+        for a, b in zip([size - 1, *ids], ids))
+    found = []
+    for most in (1_000_000, 40, 0):  # however few of them are broadcast
+        monkeypatch.setattr(attention_scores, "FREQUENT_PAIRS", most)
+        scored = attention_scores.score_documents(docs, F.col("doc_id") % 2 == 0, VOCABULARY)
+        found.append({r.doc_id: r.score for r in scored.collect()})
+    assert found[1] == pytest.approx(found[0], rel=1e-3) and found[2] == pytest.approx(found[0], rel=1e-3)
+
+
 def test_document_scores(docs):
     rows = attention_scores.score_documents(docs, F.col("doc_id") % 2 == 0, VOCABULARY).collect()
     words = {i * 3: attention_scores.words_of(t) for i, t in enumerate(texts())}

@@ -27,7 +27,7 @@ END = b""  # the token after a text's last word; no word is empty
 SKETCH = 8
 # Words frequent enough to broadcast, at most; all others are looked up by a join.
 FREQUENT_WORDS = 200_000
-# Pairs of neighbouring ids whose counts are broadcast, at most.
+# Pairs of neighbouring ids whose counts are broadcast, at most; all others are looked up by a join.
 FREQUENT_PAIRS = 1_000_000
 # How many sightings of an id the attention model's opinion of its successor is worth.
 PRIOR = 30.0
@@ -166,9 +166,8 @@ def id_classes(tokens: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     return classes, np.log(smooth / np.bincount(classes, smooth, CLASSES)[classes])
 
 
-def pair_counts(tokens: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The most frequent pairs of neighbouring ids (first * size + second, ascending), their counts, and the sum of
-    the counts by first id."""
+def pair_counts(tokens: DataFrame, size: int) -> DataFrame:
+    """``pair``, two neighbouring ids as first * size + second, and ``n``, its occurrences in all training texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, waiting = [], 0
         for _, lengths, ids in streams(batches):
@@ -183,10 +182,7 @@ def pair_counts(tokens: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray, n
         pairs, n = np.unique(np.concatenate([np.zeros(0, np.int64), *held]), return_counts=True)
         return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
 
-    counts = tokens.filter("trains").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    found = frequent(stored(counts.filter("n > 1"), "pair-counts"), FREQUENT_PAIRS).toPandas().sort_values("pair")
-    pairs, n = found.pair.to_numpy(), found.n.to_numpy(float)
-    return pairs, n, np.bincount(pairs // size, n, size)
+    return tokens.filter("trains").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
 
 
 def previous(classes: np.ndarray, lengths: np.ndarray, end: int) -> np.ndarray:
@@ -236,13 +232,19 @@ def train_model(tokens: DataFrame, classes: np.ndarray) -> AttentionModel:
 
 
 def attention_scores(tokens: DataFrame, classes: np.ndarray, shares: np.ndarray, model: AttentionModel,
-                     pairs: tuple[np.ndarray, np.ndarray, np.ndarray]) -> DataFrame:
-    """doc_id and ``score``, the log10 chance of each whole text."""
-    shared = tokens.sparkSession.sparkContext.broadcast((classes, shares, model.vector(), pairs))
+                     counts: DataFrame) -> DataFrame:
+    """doc_id and ``score``, the log10 chance of each whole text; ``counts`` are those of all pairs."""
+    size = len(classes)
+    common = frequent(counts, FREQUENT_PAIRS).orderBy("pair").toArrow()
+    firsts = counts.groupBy(F.expr(f"pair div {size}").alias("id")).agg(F.sum("n").alias("n")).toArrow()  # a row per id
+    seen = np.zeros(size)
+    seen[firsts["id"].to_numpy()] = firsts["n"].to_numpy()
+    shared = tokens.sparkSession.sparkContext.broadcast(
+        (classes, shares, model.vector(), common["pair"].to_numpy(), common["n"].to_numpy(), seen))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes, shares, vector, (pairs, counts, seen) = shared.value
-        model, size = AttentionModel().load(vector), len(classes)
+        classes, shares, vector, pairs, times, seen = shared.value
+        model = AttentionModel().load(vector)
         for doc_ids, lengths, ids in streams(batches):
             following = classes[ids]
             before = previous(following, lengths, int(classes[-1]))
@@ -252,17 +254,27 @@ def attention_scores(tokens: DataFrame, classes: np.ndarray, shares: np.ndarray,
                 some, mask = at[k:k + 16], scored[k:k + 16]
                 logs[some[mask]] += model.log_chances(before[some], following[some])[mask]
             first = previous(ids, lengths, size - 1).astype(np.int64)
-            chance = PRIOR * np.exp(logs)
+            chance, wanted = PRIOR * np.exp(logs), first * size + ids
+            rare = np.ones(len(ids), bool)
             if len(pairs):
-                wanted = first * size + ids
                 near = np.minimum(np.searchsorted(pairs, wanted), len(pairs) - 1)
-                chance += counts[near] * (pairs[near] == wanted)
-            logs = np.log10(chance / (PRIOR + seen[first]))
-            yield pa.RecordBatch.from_arrays([pa.array(doc_ids, pa.int64()), pa.array(
-                np.add.reduceat(logs, np.cumsum(lengths) - lengths))], ["doc_id", "score"])
-
-    return tokens.select("doc_id", "ids").mapInArrow(score, "doc_id long, score double").groupBy("doc_id").agg(
-        F.sum("score").alias("score"))
+                rare = pairs[near] != wanted
+                chance += times[near] * ~rare
+            logs = np.log10(np.where(rare, 1, chance)) - np.log10(PRIOR + seen[first])
+            begins = np.cumsum(lengths) - lengths
+            ends = np.concatenate([[0], np.cumsum(np.add.reduceat(rare, begins, dtype=np.int32))]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(doc_ids, pa.int64()), pa.array(np.add.reduceat(logs, begins)),
+                pa.ListArray.from_arrays(ends, wanted[rare]), pa.ListArray.from_arrays(ends, chance[rare])],
+                ["doc_id", "score", "rare", "chances"])
+
+    looked_up = stored(tokens.select("doc_id", "ids").mapInArrow(
+        score, "doc_id long, score double, rare array<long>, chances array<double>"), "frequent-pairs")
+    rare = looked_up.select("doc_id", F.explode(F.arrays_zip("rare", "chances")).alias("x")).select(
+        "doc_id", F.col("x.rare").alias("pair"), F.col("x.chances").alias("chance"))
+    rare = rare.join(counts, "pair", "left").select(
+        "doc_id", F.log10(F.col("chance") + F.coalesce("n", F.lit(0))).alias("score"))
+    return looked_up.select("doc_id", "score").union(rare).groupBy("doc_id").agg(F.sum("score").alias("score"))
 
 
 def score_documents(documents: DataFrame, trains: Column, tokenizer_file: str) -> DataFrame:
@@ -276,7 +288,8 @@ def score_documents(documents: DataFrame, trains: Column, tokenizer_file: str) -
     tokens = stored(subwords(documents, tokenizer_file), "subwords")
     size = word_encoder(tokenizer_file).tokenizer.get_vocab_size()
     classes, shares = id_classes(tokens, size)
-    scores = attention_scores(tokens, classes, shares, train_model(tokens, classes), pair_counts(tokens, size))
+    counts = stored(pair_counts(tokens, size), "pair-counts")
+    scores = attention_scores(tokens, classes, shares, train_model(tokens, classes), counts)
     base = frequency_scores(documents.select("doc_id", "text"), documents.filter("trains"))
     same = base.doc_id.eqNullSafe(scores.doc_id)
     return base.join(scores, same).select(base["*"], "score")
