@@ -62,6 +62,13 @@ def test_near_duplicates_equal_all_pairs(docs):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({g * 3 for g in group})
 
 
+def test_groups_without_an_id_keep_one_row_each(spark):
+    rows = [(None, PROSE, 1), (None, PROSE, 1), (None, "other words stand here", 2), (None, None, 3), (None, "", 3),
+            (None, "a text that has a copy", 4), (7, "a text that has a copy", 5), (8, "a text that has a copy", 6)]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, number long"))
+    assert sorted(r.number for r in kept.collect()) == [1, 2, 3, 5]
+
+
 @pytest.mark.parametrize("shard_size", [7, 20_000])
 def test_links_join_everything_within_the_radius(spark, shard_size):
     random = np.random.default_rng(3)

@@ -18,6 +18,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from veilflow.llm.components import connected_components
 from veilflow.llm.files import stored
@@ -44,16 +45,16 @@ def fingerprint(text: str | None, shingle_words: int = 3) -> int:
     return int(np.packbits(ones * 2 > len(hashes), bitorder="little").view(np.uint64)[0])
 
 
-def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """doc_id and ``fingerprint`` (64 bits as a signed number) of every document."""
+def fingerprints(documents: DataFrame, shingle_words: int = 3, keep: str = "doc_id") -> DataFrame:
+    """The column ``keep`` and ``fingerprint`` (64 bits as a signed number) of every document."""
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             marks = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column("text")], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(marks.view(np.int64))],
-                                             ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column(keep), pa.array(marks.view(np.int64))],
+                                             [keep, "fingerprint"])
 
-    rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return rows.mapInArrow(add, "doc_id long, fingerprint long")
+    rows = documents.select(keep, F.col("text").cast("string"))
+    return rows.mapInArrow(add, StructType([rows.schema[keep], StructField("fingerprint", LongType())]))
 
 
 class BKTree:
@@ -160,34 +161,50 @@ def fingerprint_links(marks: DataFrame, radius: int = 3, shard_size: int = 20_00
     return dealt.select("key.mask", "key.bits", "tree", "asked", "fingerprint", "own").mapInArrow(link, "a long, b long")
 
 
-def near_duplicates(documents: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
-    """doc_id, fingerprint and ``component_id`` of every document.
+def fingerprint_groups(marked: DataFrame, radius: int) -> DataFrame:
+    """fingerprint, ``component`` (the same for all linked fingerprints) and ``component_id``, its smallest doc_id.
 
-    Documents are linked if their fingerprints differ in ``radius`` bits or
-    fewer; ``component_id`` is the smallest doc_id reachable over links.  Null
-    and empty texts have fingerprint 0 and are linked like any other.
+    ``component_id`` is null if no document of the component has an id.
     """
-    marked = stored(fingerprints(documents, shingle_words), "fingerprints")
     firsts = stored(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     joined = connected_components(fingerprint_links(firsts, radius))
     classes = firsts.join(joined, firsts.fingerprint == joined.node, "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
     smallest = classes.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = classes.join(smallest, "component").select("fingerprint", "component_id")
-    return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return classes.join(smallest, "component").select("fingerprint", "component", "component_id")
+
+
+def near_duplicates(documents: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
+    """doc_id, fingerprint and ``component_id`` of every document.
+
+    Documents are linked if their fingerprints differ in ``radius`` bits or
+    fewer; ``component_id`` is the smallest doc_id reachable over links.  Null
+    and empty texts have fingerprint 0 and are linked like any other.
+    """
+    marked = stored(fingerprints(with_long_id(documents), shingle_words), "fingerprints")
+    return marked.join(fingerprint_groups(marked, radius), "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def with_long_id(documents: DataFrame) -> DataFrame:
+    return documents.select(F.col("doc_id").cast("long"), "text")
 
 
-def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
+def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
     """``documents`` with one row of each group of near duplicates, the one with the smallest doc_id.
 
     Of rows that repeat that id, one stays; a group whose rows all lack an id
     keeps one of them.
     """
-    kept = near_duplicates(documents, **options).groupBy("component_id").agg(F.min("doc_id").alias("doc_id"))
-    kept = kept.select("doc_id")
-    ranked = documents.join(kept, documents.doc_id.eqNullSafe(kept.doc_id), "left_semi")
+    marked = stored(fingerprints(with_long_id(documents), shingle_words), "fingerprints")
+    groups = stored(fingerprint_groups(marked, radius), "fingerprint-groups")
+    kept = groups.select(F.col("component_id").alias("doc_id")).distinct()
+    ranked = documents.join(kept, "doc_id", "left_semi").select(documents.columns)
     first = Window.partitionBy("doc_id").orderBy(F.col("text").asc_nulls_last())
-    return ranked.withColumn("_copy", F.row_number().over(first)).filter("_copy = 1").drop("_copy")
+    ranked = ranked.withColumn("_copy", F.row_number().over(first)).filter("_copy = 1").drop("_copy")
+    without_id = documents.filter("doc_id is null").select(F.struct(*documents.columns).alias("row"), "text")
+    without_id = fingerprints(without_id, shingle_words, "row").join(groups.filter("component_id is null"), "fingerprint")
+    firsts = without_id.groupBy("component").agg(F.min_by("row", F.struct("row.text")).alias("row"))
+    return ranked.unionByName(firsts.select("row.*"))
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
