@@ -50,6 +50,14 @@ def test_false_and_broken_members_are_skipped():
     assert found == [0, 2]
 
 
+@pytest.mark.parametrize("tag, rest", [
+    ("<svg/>", "a b"), ("<svg class='x>y' />", "a b"), ("<math />", "a b"), ("<svg><path/>no</svg>", "a b"),
+    ("<button-group>", "a b"), ("<video-player src=x></video-player>", "a b"), ("<button>no</button>", "a b"),
+    ("<script/>", "a"), ("<SVG\n>", "a")])
+def test_only_silent_elements_are_skipped(tag, rest):
+    assert " ".join(n.text for n in html_text.parse(f"<p>a</p>{tag}<p>b</p>") if n.text) == rest
+
+
 def test_main_text(spark, pages):
     model = html_text.fit_extractor(pages)
     for row in html_text.extract_text(pages, model).collect():

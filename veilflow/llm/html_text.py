@@ -46,7 +46,8 @@ SIDE_WORDS = frozenset(
     "recommended related replies reply search share sharing sidebar signup social sponsor sponsored subscribe tags "
     "toolbar widget".split())
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({SILENT})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
+    r"""<!--.*?(?:-->|\Z)|<(?:svg|math)(?=[\s/])(?:"[^"]*"|'[^']*'|[^'">])*+(?<=/)>"""
+    rf"|<({SILENT})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*+)>""", re.S | re.I)
 ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
