@@ -58,6 +58,13 @@ def test_only_silent_elements_are_skipped(tag, rest):
     assert " ".join(n.text for n in html_text.parse(f"<p>a</p>{tag}<p>b</p>") if n.text) == rest
 
 
+def test_long_pages_tell_the_place_of_each_paragraph():
+    long = html_text.features(html_text.parse("<p>some words</p>" * 500))
+    short = html_text.features(html_text.parse("<p>some words</p>" * 150))
+    column = next(k for k in range(len(short[0])) if [row[k] for row in short[1::2]] == [*range(150)])
+    assert [row[column] for row in long[1::2]] == [*range(500)]
+
+
 def test_main_text(spark, pages):
     model = html_text.fit_extractor(pages)
     for row in html_text.extract_text(pages, model).collect():

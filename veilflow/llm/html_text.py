@@ -66,6 +66,7 @@ class Node:
     linked: int = 0
     blocks: int = 0
     children: list[int] = field(default_factory=list)
+    place: int = 0  # among the children of its parent
 
 
 def parse(html: str | None) -> list[Node]:
@@ -79,7 +80,8 @@ def parse(html: str | None) -> list[Node]:
         if text:
             parent = open_nodes[-1]
             above = nodes[parent]
-            nodes.append(Node("", parent, above.depth + 1, above.good, above.bad, text, len(text), linked, 1))
+            nodes.append(Node("", parent, above.depth + 1, above.good, above.bad, text, len(text), linked, 1,
+                              place=len(above.children)))
             above.children.append(len(nodes) - 1)
         run, linked = [], 0
 
@@ -113,7 +115,7 @@ def parse(html: str | None) -> list[Node]:
         above = nodes[parent]
         words = {w for value in ATTRIBUTE.findall(attributes) for w in re.findall("[a-z]+", value.lower())}
         nodes.append(Node(tag, parent, above.depth + 1, above.good + len(words & ARTICLE_WORDS),
-                          above.bad + len(words & SIDE_WORDS)))
+                          above.bad + len(words & SIDE_WORDS), place=len(above.children)))
         above.children.append(len(nodes) - 1)
         open_nodes.append(len(nodes) - 1)
     run.append(html[at:])
@@ -133,10 +135,9 @@ def features(nodes: list[Node]) -> list[list[float]]:
         if i:
             article, side = telling[node.parent]
             telling.append((article + (node.tag in ARTICLE_TAGS), side + (node.tag in SIDE_TAGS)))
-        place = above.children.index(i) if i and len(above.children) < 200 else 0
         rows.append([
             *telling[i], node.good, node.bad, np.log1p(node.chars), node.chars / total, node.chars / max(1, above.chars), node.linked / max(1, node.chars),
-            node.chars / max(1, node.blocks), node.blocks, node.depth, len(node.children), len(above.children), place,
+            node.chars / max(1, node.blocks), node.blocks, node.depth, len(node.children), len(above.children), node.place,
             above.linked / max(1, above.chars), node.tag in ("li", "td"), above.tag in ("li", "td"), above.tag == "p"])
     return rows
 
