@@ -65,6 +65,16 @@ def test_long_pages_tell_the_place_of_each_paragraph():
     assert [row[column] for row in long[1::2]] == [*range(500)]
 
 
+def test_copies_of_a_page_are_not_chosen_all_together(spark, monkeypatch):
+    nodes = []
+    monkeypatch.setattr(html_text.BoostedTrees, "fit", lambda self, rows, labels: nodes.append(len(rows)))
+    for k in range(4):
+        copies = spark.createDataFrame([(i, "", page(k), "") for i in range(1000)], SCHEMA)
+        html_text.fit_extractor(copies, max_pages=100)
+    one = len(html_text.parse(page(0)))
+    assert all(50 * one < n < 200 * one for n in nodes)
+
+
 def test_main_text(spark, pages):
     model = html_text.fit_extractor(pages)
     for row in html_text.extract_text(pages, model).collect():

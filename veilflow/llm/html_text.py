@@ -188,8 +188,8 @@ def chosen_text(nodes: list[Node], odds: np.ndarray) -> str:
 def fit_extractor(pages: DataFrame, max_pages: int = TRAINING_PAGES, seed: int = 11) -> BoostedTrees:
     """Trees trained on the nodes of at most about ``max_pages`` pages that mark their article.
 
-    The pages are chosen by a hash of their html; all others have no part in
-    the training.
+    The pages are chosen by a hash of their page_id, so that copies of a page
+    aren't chosen all together; all others have no part in the training.
     """
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -207,9 +207,9 @@ def fit_extractor(pages: DataFrame, max_pages: int = TRAINING_PAGES, seed: int =
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64())), pa.array(labels, pa.bool_())],
                                              ["features", "label"])
 
-    pages = pages.select(F.col("html").cast("string")).filter("html is not null")
+    pages = pages.select("page_id", F.col("html").cast("string")).filter("html is not null")
     share = min(1.0, max_pages / max(1, pages.count()))
-    mixed = F.pmod(F.xxhash64("html", F.lit(seed)), F.lit(1_000_000))
+    mixed = F.pmod(F.xxhash64("page_id", F.lit(seed)), F.lit(1_000_000))
     found = pages.filter(mixed < int(share * 1_000_000)).mapInArrow(learn, "features array<double>, label boolean")
     found = found.toArrow()
     width = len(features([Node("", -1, 0)])[0])
