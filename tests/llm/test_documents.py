@@ -136,7 +136,7 @@ def test_next_row_wraps_around(spark):
 
 
 def test_shards_are_even_and_gapless(docs):
-    dimensions = {"lang": curve_shards.text_position(F.col("lang")), "n_chars": F.col("n_chars").cast("double")}
+    dimensions = {"lang": F.col("lang"), "n_chars": F.col("n_chars").cast("double")}
     rows = curve_shards.curve_shards(docs, dimensions, "doc_id", 7).collect()
     sizes = Counter(r.shard for r in rows)
     assert len(rows) == len(texts()) and max(sizes.values()) - min(sizes.values()) <= 1
@@ -144,6 +144,15 @@ def test_shards_are_even_and_gapless(docs):
         assert sorted(r.slot for r in rows if r.shard == shard) == list(range(size))
 
 
+def test_texts_that_begin_alike_get_codes_of_their_own(spark):
+    names = [None, *(f"common-crawl-{k:02}" for k in range(16))]
+    rows = spark.createDataFrame([(n,) for n in names for _ in range(5)], "source string")
+    code = curve_shards.quantised(rows, {"source": F.col("source")}, 4)["source"]
+    found = {r.source: r.code for r in rows.select("source", code.alias("code")).collect()}
+    assert found == {None: 0} | {n: k for k, n in enumerate(names[1:])}
+    assert curve_shards.text_bounds(rows.limit(0).toDF("value"), 16) == []
+
+
 def test_curve_moves_one_step_at_a_time(spark):
     for dimensions, bits in ((2, 3), (3, 2), (4, 2)):
         cells = [r.cell for r in curve_shards.hilbert_cells(spark, dimensions, bits).orderBy("curve").collect()]

@@ -13,21 +13,43 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from veilflow.llm.files import stored
 from veilflow.sources.tables import read_table
 
 # Rows of one grid cell are dealt to this many groups, so that no group grows with the hottest cell alone.
 GROUPS = 4096
 
 
-def text_position(column: Column) -> Column:
-    """Text as a number that sorts like its first six bytes."""
-    return F.conv(F.rpad(F.hex(F.substring(column.cast("binary"), 1, 6)), 12, "0"), 16, 10).cast("double")
+def text_bounds(texts: DataFrame, parts: int) -> list[str]:
+    """The values of the column ``value`` that end each of ``parts`` equal shares of its rows in order.
+
+    The distinct values are counted and ranked in ranges, so no task holds them all.
+    """
+    counts = texts.filter("value is not null").groupBy("value").agg(F.count("*").alias("n"))
+    counts = stored(counts.repartitionByRange("value").withColumn("range", F.spark_partition_id()), "text-counts")
+    sizes = counts.groupBy("range").agg(F.sum("n").alias("size")).orderBy("range").collect()  # a row per range
+    total, starts = 0, []
+    for row in sizes:
+        starts.append((row["range"], total))
+        total += row["size"]
+    if not total:
+        return []
+    starts = texts.sparkSession.createDataFrame(starts, "range int, start long")
+    upto = F.col("start") + F.sum("n").over(Window.partitionBy("range").orderBy("value"))
+    ranked = counts.join(F.broadcast(starts), "range").select("value", "n", upto.alias("upto"))
+    share = lambda rows: F.floor(rows * parts / total)
+    return [r.value for r in ranked.filter(share(F.col("upto")) > share(F.col("upto") - F.col("n"))).collect()]
 
 
 def quantised(df: DataFrame, dimensions: dict[str, Column], bits: int) -> dict[str, Column]:
     """Each dimension as a number below 2**bits: how many of its quantile bounds a value exceeds (null: none)."""
     steps = [i / (1 << bits) for i in range(1, 1 << bits)]
-    bounds = df.agg(*(F.percentile_approx(c, steps, 10_000).alias(k) for k, c in dimensions.items())).first()
+    kinds = dict(df.select(*(c.alias(k) for k, c in dimensions.items())).dtypes)
+    numbers = [F.percentile_approx(c, steps, 10_000).alias(k) for k, c in dimensions.items() if kinds[k] != "string"]
+    bounds = df.agg(*numbers).first().asDict() if numbers else {}
+    for k, c in dimensions.items():
+        if kinds[k] == "string":
+            bounds[k] = text_bounds(df.select(c.alias("value")), 1 << bits)
     return {k: reduce(lambda a, b: a + b, (F.when(c > bound, 1).otherwise(0) for bound in sorted(set(bounds[k] or ()))),
                       F.lit(0)) for k, c in dimensions.items()}
 
@@ -109,8 +131,7 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = read_table(spark, tables_dir, "documents").select(
         "doc_id", "lang", "source", "n_chars", (F.length(text) + 8).cast("long").alias("size"),
         F.crc32(text).alias("text_crc32"))
-    dimensions = {"lang": text_position(F.col("lang")), "source": text_position(F.col("source")),
-                  "n_chars": F.col("n_chars").cast("double")}
+    dimensions = {"lang": F.col("lang"), "source": F.col("source"), "n_chars": F.col("n_chars").cast("double")}
     return curve_shards(documents, dimensions, "doc_id", 24).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "lang", "source", "n_chars")
