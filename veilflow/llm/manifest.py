@@ -97,6 +97,12 @@ def numbered(rows: DataFrame, order: list[str], name: str) -> DataFrame:
         "_at", F.col("_base") + F.col("_row").bitwiseAND((1 << 33) - 1)).drop("_row", "_part", "_base")
 
 
+def few_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Slices of at most 16 blocks, so that a task turns few leaves at a time into Python objects."""
+    for batch in batches:
+        yield from (batch.slice(at, 16) for at in range(0, batch.num_rows, 16))
+
+
 def climb(blocks: DataFrame, level: int, keep: int) -> DataFrame:
     """Nodes above ``blocks`` (tree, size, block, digests) of ``level``, at most ``LEVELS`` levels up.
 
@@ -104,7 +110,7 @@ def climb(blocks: DataFrame, level: int, keep: int) -> DataFrame:
     number of nodes on a node's level of its tree.
     """
     def nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_blocks(batches):
             rows = []
             for tree, size, block, digests in zip(*(column.to_pylist() for column in batch.columns)):
                 first, here = block * BLOCK, level
@@ -142,7 +148,7 @@ def tree_nodes(blocks: DataFrame, largest: int, keep: int) -> DataFrame:
 def needed_nodes(blocks: DataFrame, sources: int) -> DataFrame:
     """The outside nodes each block needs: tree and block of the asker, and ``need`` (tree, level, at)."""
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_blocks(batches):
             needs = []
             for tree, block, size, rows in zip(*(column.to_pylist() for column in batch.columns)):
                 leaves = range(block * BLOCK, block * BLOCK + rows)
@@ -160,7 +166,7 @@ def needed_nodes(blocks: DataFrame, sources: int) -> DataFrame:
 def prove(blocks: DataFrame, sources: int, root: str) -> DataFrame:
     """Each leaf of ``blocks`` with its proof's digest and the root that its present content leads to."""
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_blocks(batches):
             for row in batch.to_pylist():
                 leaves, size, first = row["leaves"], row["size"], row["block"] * BLOCK
                 given = {(n["tree"], n["level"], n["at"]): n["digest"] for n in row["given"] or ()}
