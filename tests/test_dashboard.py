@@ -6,8 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import duck_rows, rows_of
-from veilflow.operators.clicks import click_rows
-from veilflow.operators.geo import load_country_lookup
+from veilflow.operators.geo import load_country_lookup, totals_by_batch
 from veilflow.operators.points import format_heat_points, parse_geo_points, snapshot_points
 from veilflow.plans import click_sql, dashboard
 from veilflow.sources.topic import read_landed_topic
@@ -16,12 +15,14 @@ from veilflow.streaming.dashboard import (
     ClickDashboard,
     batch_log,
     click_dashboard,
-    export_log,
-    export_published_files,
+    dashboard_manifest,
     final_locations,
+    heat_cells,
     location_snapshots,
-    published_lines,
+    log_lines,
+    published_files,
 )
+from veilflow.streaming import state
 from veilflow.schemas import TOPIC_RECORD
 
 COUNTRIES = ["US,38,-97", "IN,20,77", "GB,54,-2", "UK,54,-2", "FR,0,0", "FR,46,2"]
@@ -81,8 +82,9 @@ def snapshot(spark, out, batch):
 
 
 def lines(spark, out, kind, batch):
-    rows = published_lines(spark, out, kind).where(F.col("batch_id") == batch).orderBy("ord", "value")
-    return [r.value for r in rows.collect()]
+    rows = published_files(spark, out).where((F.col("batch_id") == batch) & (F.col("file_name") == f"{kind}.txt"))
+    found = [r.line for r in rows.orderBy("at").collect()]
+    return found[:1] + sorted(found[1:]) if kind == "website_stat" else found
 
 
 def test_golden_dashboard(spark, landed):
@@ -119,8 +121,7 @@ def test_restart_equals_uninterrupted_run(spark, landed):
     resumed = tempfile.mkdtemp(prefix="dash-")
     run(spark, landed, resumed, fail_at=1)
     assert rows_of(location_snapshots(spark, resumed)) == rows_of(location_snapshots(spark, straight))
-    assert rows_of(published_lines(spark, resumed, "website_stat")) == rows_of(
-        published_lines(spark, straight, "website_stat"))
+    assert rows_of(published_files(spark, resumed).drop("at")) == rows_of(published_files(spark, straight).drop("at"))
     a = batch_log(spark, resumed).select("batch_id", "records", "online_users")
     b = batch_log(spark, straight).select("batch_id", "records", "online_users")
     assert rows_of(a) == rows_of(b)
@@ -162,7 +163,7 @@ def test_heat_layer_history_equals_parsing_every_line(spark, odd):
     out = tempfile.mkdtemp(prefix="dash-")
     history = dashboard.heat_layer_history(spark, odd, out_dir=out)
     # Brute force: parse and render every published geoData line on its own.
-    lines = published_lines(spark, out, "geoData").drop("ord")
+    lines = published_files(spark, out).where("file_name = 'geoData.txt'").select("batch_id", F.col("line").alias("value"))
     direct = format_heat_points(parse_geo_points(lines)).select("batch_id", "lat", "lon", "weight", "point")
     assert history.columns == ["batch_id", "lat", "lon", "weight", "point"]
     # Multiset equality, checked on the executors.
@@ -178,8 +179,10 @@ def records(spark, rows):
 
 
 def everything(spark, out):
-    return [rows_of(location_snapshots(spark, out)), rows_of(published_lines(spark, out, "website_stat")),
-            rows_of(batch_log(spark, out).select("batch_id", "records", "online_users"))]
+    return [rows_of(location_snapshots(spark, out)), rows_of(published_files(spark, out).drop("at")),
+            rows_of(final_locations(spark, out)), rows_of(heat_cells(spark, out)),
+            rows_of(batch_log(spark, out).select("batch_id", "records", "online_users")),
+            [r.line[19:] if r.line_no % 2 else r.line for r in log_lines(spark, out).orderBy("line_no").collect()]]
 
 
 def test_split_and_late_batches_equal_one_run(spark):
@@ -193,17 +196,65 @@ def test_split_and_late_batches_equal_one_run(spark):
     assert everything(spark, split) == everything(spark, whole)
 
 
-def test_unfinished_additions_stay_invisible(spark):
+def test_readers_see_the_old_version_until_the_new_one_is_whole(spark, monkeypatch):
     out = tempfile.mkdtemp(prefix="dash-")
     assert final_locations(spark, out).count() == batch_log(spark, out).count() == 0
     handler = ClickDashboard(lookup(spark), out)
     handler(records(spark, [(0, "1,10,u1,US,t")]), 0)
-    before = everything(spark, out)
-    # Additions of a micro-batch that stopped before its commit marker.
-    handler.additions(click_rows(records(spark, [(1, "1,10,u2,US,t")]))).write.parquet(f"{out}/parts/part=1-stopped")
-    assert everything(spark, out) == before
-    handler(records(spark, [(1, "1,10,u2,US,t")]), 1)
-    assert snapshot(spark, out, 1)[("38", "-97")] == 2
+    before, newest = everything(spark, out), dashboard_manifest(spark, out).newest
+    assert sorted(name for name in os.listdir(newest.removeprefix("file:")) if name[0] != ".") == sorted(
+        ["geoData.txt", "website_stat.txt", "usercount.txt"])
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    # Stop once after some files are written, and once before the manifest is swapped.
+    more = records(spark, [(0, "1,10,u2,US,t"), (1, "1,10,u2,US,t")])
+    for step in ("write_log_segment", "swap_manifest"):
+        with monkeypatch.context() as patch:
+            patch.setattr(f"veilflow.streaming.dashboard.{step}", stop)
+            with pytest.raises(RuntimeError):
+                handler(more, 1)
+        assert everything(spark, out) == before
+    handler(more, 1)
+    handler(more, 1)
+    assert snapshot(spark, out, 0)[("38", "-97")] == 2 and snapshot(spark, out, 1)[("38", "-97")] == 3
+    assert [(r.batch_id, r.line) for r in log_lines(spark, out).orderBy("line_no").collect() if not r.line_no % 2] == [
+        (0, "Online Users: 2"), (1, "Online Users: 1")]
+
+
+def test_many_micro_batches_leave_few_parts(spark, monkeypatch):
+    monkeypatch.setattr(state, "FAN", 2)
+    rows = [(b, v) for b, values in BATCHES.items() for v in values]
+    whole, merged = tempfile.mkdtemp(prefix="dash-"), tempfile.mkdtemp(prefix="dash-")
+    ClickDashboard(lookup(spark), whole)(records(spark, rows), 0)
+    handler = ClickDashboard(lookup(spark), merged)
+    for micro_batch, at in enumerate(range(0, 12, 3)):
+        handler(records(spark, rows[at:at + 3]), micro_batch)
+    assert everything(spark, merged) == everything(spark, whole)
+    assert [part.size for part in dashboard_manifest(spark, merged).parts] == [4]
+
+
+def test_parts_grow_with_the_logarithm():
+    parts, written = [], []
+    for i in range(5000):
+        parts = state.merge_parts([*parts, state.Part(str(i), 1, i, i)], lambda same, into: written.append(len(same)))
+        assert len(parts) <= 7 * 5 and sum(part.size for part in parts) == i + 1
+    assert set(written) == {state.FAN}
+    assert (min(p.low for p in parts), max(p.high for p in parts)) == (0, 4999)
+
+
+def test_running_totals_over_blocks_of_batches(spark, monkeypatch):
+    monkeypatch.setattr("veilflow.operators.geo.BATCHES_PER_BLOCK", 3)
+    batches = [-1, 2, 3, 5, 8, 13, 21, 34]
+    hits = [(2, "a", "b", 4), (2, "a", "b", 1), (5, "a", "b", 2), (34, "a", "b", 3), (13, "c", "d", 7)]
+    before = [("a", "b", 100), ("c", "d", 0), ("e", "f", 9)]
+    found = totals_by_batch(spark.createDataFrame(hits, "batch_id long, lat string, lon string, n long"),
+                            spark.createDataFrame([(b,) for b in batches], "batch_id long"),
+                            spark.createDataFrame(before, "lat string, lon string, n long"), 4)
+    assert sorted(map(tuple, found.collect())) == sorted(
+        (b, lat, lon, n + sum(h for at, *place, h in hits if at <= b and place == [lat, lon]))
+        for b in batches for lat, lon, n in before)
 
 
 def test_live_topic_rows_without_batch_number(spark, landed):
@@ -214,16 +265,15 @@ def test_live_topic_rows_without_batch_number(spark, landed):
     assert {r.hits for r in final_locations(spark, out).where("lat = '38'").collect()} == {3}
 
 
-def test_text_files_and_log(spark, landed):
+def test_a_later_run_adds_to_files_and_log(spark, small):
     out = tempfile.mkdtemp(prefix="dash-")
-    run(spark, landed, out)
-    files = export_published_files(spark, out, f"{out}/published").where("batch_id = 0").collect()
-    assert sorted(r.line for r in files if r.file_name == "geoData.txt") == sorted(lines(spark, out, "geoData", 0))
-    assert [r.line for r in files if r.file_name == "usercount.txt"] == ["4"]
-    log = export_log(spark, out, f"{out}/log.txt").orderBy("line_no").collect()
-    assert [(r.line_no, r.batch_id) for r in log] == [(1, 0), (2, 0), (3, 1), (4, 1), (5, 3), (6, 3)]
-    assert log[1].line == "Online Users: 4"
-    assert [r.value for r in spark.read.text(f"{out}/log.txt").collect()] == [r.line for r in log]
+    first = dashboard.batch_log_text(spark, small, out).orderBy("line_no").collect()
+    assert dashboard.batch_log_text(spark, small, out).orderBy("line_no").collect() == first
+    assert [r.line_no for r in first] == list(range(1, len(first) + 1))
+    assert all(r.untimed.startswith(" :  Records Processed : ") for r in first[::2])
+    files = dashboard.published_batch_files(spark, small, out)
+    assert files.columns == ["batch_id", "file_name", "line"]
+    assert files.select("batch_id", "file_name").distinct().count() == 3 * len(first) // 2
 
 
 def test_live_dashboard_over_stored_topic(spark, small):

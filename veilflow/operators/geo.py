@@ -17,6 +17,9 @@ from veilflow.operators.sizing import bounded_broadcast
 from veilflow.schemas import COUNTRY_DDL
 from veilflow.sources.customers import CSV_OPTIONS
 
+# Batches whose running totals one task works out for a location.
+BATCHES_PER_BLOCK = 1000
+
 
 def parse_country_lines(lines: DataFrame) -> DataFrame:
     """Lookup lines (line_no, value) as line_no, country_code, lat, lon.
@@ -88,6 +91,40 @@ def location_hits(clicks: DataFrame, lookup: DataFrame) -> DataFrame:
     return zero_fill_locations(geo_running_totals(clicks, lookup), lookup)
 
 
+def totals_by_batch(hits: DataFrame, batches: DataFrame, before: DataFrame, tasks: int) -> DataFrame:
+    """Every location's hits up to and including each batch: batch_id, lat, lon, hits.
+
+    ``hits`` (batch_id, lat, lon, n) has the counts of single batches,
+    ``batches`` their ids, and ``before`` (lat, lon, n) every location with
+    its hits before the first of them.  Batches are taken in blocks: sums of
+    whole blocks are carried over first, and then each location's running
+    total within a block is a piece of work of its own, so no task holds a
+    location's whole history.  Only batches in which a location has hits are
+    sorted; its total is then repeated for the batches up to the next one, by
+    ``tasks`` tasks, as the rows become many only there.
+    """
+    number = F.row_number().over(Window.orderBy("batch_id")) - 1  # one row per batch
+    numbered = bounded_broadcast(batches.select("batch_id", number.cast("long").alias("place")))
+    block, last = F.floor(F.col("place") / BATCHES_PER_BLOCK), F.max("place")
+    counts = hits.join(numbered, "batch_id").groupBy("lat", "lon", "place").agg(F.sum("n").alias("n"))
+
+    blocks = numbered.groupBy(block.alias("block")).agg((last + 1).alias("end")).crossJoin(before.select("lat", "lon"))
+    sums = counts.groupBy("lat", "lon", block.alias("block")).agg(F.sum("n").alias("n")).union(
+        before.select("lat", "lon", F.lit(-1).cast("long"), "n"))
+    earlier = Window.partitionBy("lat", "lon").orderBy("block").rangeBetween(Window.unboundedPreceding, -1)
+    carried = blocks.select("lat", "lon", "block", "end", F.lit(0).cast("long").alias("n")).unionByName(
+        sums.withColumn("end", F.lit(None).cast("long"))).withColumn("n", F.sum("n").over(earlier)).filter("end is not null")
+
+    rows = carried.select("lat", "lon", (F.col("block") * BATCHES_PER_BLOCK).alias("place"), "n", "end").union(
+        counts.select("lat", "lon", "place", "n", F.lit(None).cast("long")))
+    same_block = Window.partitionBy("lat", "lon", block)
+    runs = rows.groupBy("lat", "lon", "place").agg(F.sum("n").alias("n"), F.max("end").alias("end")).select(
+        "lat", "lon", "place", F.sum("n").over(same_block.orderBy("place")).alias("hits"),
+        F.coalesce(F.lead("place").over(same_block.orderBy("place")), F.max("end").over(same_block)).alias("next"))
+    return runs.repartition(tasks).select("lat", "lon", "hits", F.explode(F.sequence("place", F.col("next") - 1)).alias("place")).join(
+        numbered, "place").select("batch_id", "lat", "lon", "hits")
+
+
 def heat_points_from_clicks(clicks: DataFrame, lookup: DataFrame) -> DataFrame:
     """The weighted map layer: each known, numeric location with its hits."""
     hits = location_hits(clicks, lookup)

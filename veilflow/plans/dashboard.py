@@ -20,25 +20,30 @@ from veilflow.streaming.batches import run_available
 from veilflow.streaming.dashboard import (
     ClickDashboard,
     batch_log,
-    export_log,
-    export_published_files,
     final_locations,
     heat_cells,
     location_snapshots,
+    log_lines,
+    published_files,
 )
 
+# Landed data that one micro-batch takes at most, but for a single larger file.
+MICRO_BATCH_BYTES = 16 << 30
+
 
 def run_dashboard(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                  max_files_per_trigger: int | None = None, live: bool = False) -> str:
+                  micro_batch: int = MICRO_BATCH_BYTES, live: bool = False) -> str:
     """Run the dashboard over everything landed; return its output folder.
 
-    With ``live`` the records are read as a live topic gives them, without
-    batch numbers, and each micro-batch is a batch.
+    A backlog is read in micro-batches of about ``micro_batch`` bytes.  A run
+    on the ``out_dir`` of an earlier one adds what has landed since.  With
+    ``live`` the records are read as a live topic gives them, without batch
+    numbers, and each micro-batch is a batch.
     """
     out = out_dir or new_run_dir(spark, "click-dashboard")
     lookup = load_country_lookup(read_table(spark, tables_dir, "country_lines"))
     lookup = lookup.persist(StorageLevel.MEMORY_AND_DISK)
-    stream = read_landed_topic(spark, table_path(tables_dir, "click_records"), max_files_per_trigger)
+    stream = read_landed_topic(spark, table_path(tables_dir, "click_records"), max_bytes_per_trigger=micro_batch)
     if live:
         stream = stream.drop("batch_id")
     try:
@@ -75,16 +80,14 @@ def write_batch_log(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 
 def batch_log_text(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the dashboard and write its text log; return the log's lines, also without the time of writing."""
-    out = run_dashboard(spark, tables_dir, out_dir)
-    lines = export_log(spark, out, f"{out}/log.txt")
+    """Run the dashboard; return the lines of its text log, also without the time of writing."""
+    lines = log_lines(spark, run_dashboard(spark, tables_dir, out_dir))
     return lines.withColumn("untimed", F.regexp_replace("line", r"^\d\d-\d\d-\d{4} \d\d:\d\d:\d\d", ""))
 
 
 def published_batch_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the dashboard and write the website's three text files for each batch; return their lines."""
-    out = run_dashboard(spark, tables_dir, out_dir)
-    return export_published_files(spark, out, f"{out}/published")
+    """Run the dashboard; return the lines of the website's three text files for each batch."""
+    return published_files(spark, run_dashboard(spark, tables_dir, out_dir)).select("batch_id", "file_name", "line")
 
 
 def live_click_dashboard(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -28,16 +28,20 @@ def stream_path(path: str) -> str:
 
 
 def read_table_stream(spark: SparkSession, path: str, schema: StructType,
-                      max_files_per_trigger: int | None = None, max_file_age: str = "36500d") -> DataFrame:
+                      max_files_per_trigger: int | None = None, max_file_age: str = "36500d",
+                      max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Parquet files under ``path`` as a stream, oldest files first.
 
     Files dated more than ``max_file_age`` before the newest one seen are
-    skipped; the default covers every file, however late it lands.
+    skipped; the default covers every file, however late it lands.  A
+    micro-batch can be limited by files or by bytes, not by both.
     """
     reader = (spark.readStream.schema(schema).option("latestFirst", "false")
               .option("maxFileAge", max_file_age))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.parquet(stream_path(path))
 
 

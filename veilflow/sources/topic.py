@@ -32,12 +32,13 @@ def read_topic_stream(spark: SparkSession, servers: str, topic: str,
     return spark.readStream.format("kafka").options(**opts).load()
 
 
-def read_landed_topic(spark: SparkSession, path: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
+def read_landed_topic(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                      max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Topic records landed as parquet files, as a stream.
 
     The rows have the topic's own columns (topic, partition, offset,
     arrived_at, key, value) plus ``batch_id``, the micro-batch each record
     landed in.
     """
-    return read_table_stream(spark, path, TOPIC_RECORD, max_files_per_trigger)
+    return read_table_stream(spark, path, TOPIC_RECORD, max_files_per_trigger,
+                             max_bytes_per_trigger=max_bytes_per_trigger)

@@ -1,43 +1,46 @@
 """The live click dashboard.
 
-For every non-empty landed batch (``batch_id``) the dashboard publishes one
-version made of three outputs and a log entry:
+After every micro-batch the dashboard publishes, for each non-empty landed
+batch (``batch_id``), one version made of three text files and a log entry:
 
-* ``geoData``: every known location with its hits so far, ``lat,lon,hits``;
-* ``website_stat``: that batch's day-hour heat map, with a header line;
-* ``usercount``: that batch's number of distinct users;
+* ``geoData.txt``: every known location with its hits so far, ``lat,lon,hits``;
+* ``website_stat.txt``: that batch's day-hour heat map, with a header line;
+* ``usercount.txt``: that batch's number of distinct users;
 * a log entry with the time, the raw record count and the users.
 
 A micro-batch may hold many landed batches, or only a part of one, and a
-landed batch may come late.  So each micro-batch stores only what it adds:
-record counts, hits per location, heat-map cells and users, all by landed
-batch.  The published outputs are sums over these additions, and a late or
-split batch corrects its own version and those after it.
-
-An addition is written into a folder of its own and counts once a commit
-marker names that folder, so readers see all of a micro-batch or nothing.  A
-replayed micro-batch whose marker stands is skipped.
+landed batch may come late.  So each micro-batch also stores what it adds
+(record counts, hits per location, heat-map cells and users, by landed batch).
+If it adds to batches that are out already, they and those after them are
+published again; in the usual order nothing earlier is touched.
+
+The new files, the log segment and the additions lie in folders of their own
+and count once the manifest names them (see ``veilflow.streaming.state``).  A
+summary of the latest totals goes with each micro-batch, so reading them
+costs the same however long the dashboard has run.
 """
 
 from __future__ import annotations
 
 import uuid
-from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from veilflow.functions.timefmt import log_time_text
-from veilflow.operators.clicks import batch_record_count, click_rows, heatmap_cells
-from veilflow.operators.geo import geo_running_totals, known_locations
-from veilflow.sources.tables import path_exists, read_written
+from veilflow.operators.clicks import click_rows
+from veilflow.operators.geo import current_locations, known_locations, totals_by_batch
+from veilflow.operators.sizing import bounded_broadcast
+from veilflow.sinks.versioned_text import read_lines, write_batch_files, write_log_segment
 from veilflow.streaming.batches import process_batches
+from veilflow.streaming.state import Manifest, Part, merge_parts, read_manifest, read_parts, swap_manifest
 
 HEAT_HEADER = "day,hour,value"
-KINDS = ("geoData", "website_stat", "usercount")
-ADDITION = "kind string, batch_id long, a string, b string, n long, part string"
-COMMIT = "part string, logged_at timestamp, epoch long"
+FILES = ("geoData.txt", "website_stat.txt", "usercount.txt")
+ADDITION = "kind string, batch_id long, a string, b string, n long"
+SUMMARY = "kind string, a string, b string, n long"
+OUTPUT = ("kind string, batch_id long, epoch long, path string, start long, size long, logged_at timestamp, "
+          "records long, online_users long")
 
 
 def log_text(logged_at: Column, records: Column, users: Column) -> Column:
@@ -46,137 +49,196 @@ def log_text(logged_at: Column, records: Column, users: Column) -> Column:
                     records.cast("string"), F.lit("\nOnline Users: "), users.cast("string"))
 
 
-class ClickDashboard:
-    """``foreachBatch`` handler that stores what each micro-batch adds to the dashboard.
+def additions(records: DataFrame, lookup: DataFrame) -> DataFrame:
+    """What ``records`` add to the dashboard, by landed batch, counted in one pass.
 
-    ``lookup`` is the parsed country lookup (see ``load_country_lookup``);
-    ``out_dir`` receives ``parts/`` (the additions) and ``_commits/`` (a
-    marker per micro-batch).
+    ``a`` and ``b`` hold lat and lon (hits), day and hour (cell) or the user.
+    Records without a batch number count as batch -1.
     """
+    def entry(kind: str, a: str | None = None, b: str | None = None) -> Column:
+        text = lambda name: (F.col(name) if name else F.lit(None).cast("string"))
+        return F.struct(F.lit(kind).alias("kind"), text(a).alias("a"), text(b).alias("b"))
 
-    def __init__(self, lookup: DataFrame, out_dir: str):
-        self.lookup = lookup
-        self.out = out_dir.rstrip("/")
-
-    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        marker = f"{self.out}/_commits/epoch={epoch_id}"
-        if batch.isEmpty() or path_exists(batch.sparkSession, f"{marker}/_SUCCESS"):
-            return
-        part = f"{epoch_id}-{uuid.uuid4().hex[:12]}"
-        rows = click_rows(batch).drop("ts").persist(StorageLevel.MEMORY_AND_DISK)  # parsed once for all additions
-        self.additions(rows).write.parquet(f"{self.out}/parts/part={part}")
-        rows.unpersist()
-        commit = batch.sparkSession.range(1).select(F.lit(part).alias("part"), F.current_timestamp().alias("logged_at"))
-        commit.coalesce(1).write.mode("overwrite").parquet(marker)
+    entries = F.when(F.col("is_click"), F.array(entry("records"), entry("code", "country_code"),
+                                                entry("cell", "day", "hour"), entry("user", "user_id"))
+                     ).otherwise(F.array(entry("records")))
+    batch_id = F.coalesce(F.col("batch_id").cast("long"), F.lit(-1)).alias("batch_id")
+    counts = click_rows(records).select(batch_id, F.explode(entries).alias("e")).groupBy("batch_id", "e").agg(
+        F.count(F.lit(1)).alias("n"))
+    codes = current_locations(lookup).select(F.lit("code").alias("kind"), F.col("country_code").alias("a"), "lat", "lon")
+    found = counts.select("e.*", "batch_id", "n").join(bounded_broadcast(codes), ["kind", "a"], "left")
+    known = F.col("lat").isNotNull()
+    return found.filter(known | (F.col("kind") != "code")).select(
+        F.when(known, "hits").otherwise(F.col("kind")).alias("kind"), "batch_id",
+        F.when(known, F.col("lat")).otherwise(F.col("a")).alias("a"),
+        F.when(known, F.col("lon")).otherwise(F.col("b")).alias("b"), "n")
 
-    def additions(self, rows: DataFrame) -> DataFrame:
-        """Counts by landed batch; ``a`` and ``b`` hold lat and lon, day and hour, or the user."""
-        def add(kind: str, df: DataFrame, n: str | int, a: str | None = None, b: str | None = None) -> DataFrame:
-            text = lambda c: (F.col(c) if c else F.lit(None)).cast("string")
-            batch_id = F.col("batch_id") if "batch_id" in df.columns else F.lit(None)
-            return df.select(F.lit(kind).alias("kind"), batch_id.cast("long").alias("batch_id"), text(a).alias("a"),
-                             text(b).alias("b"), (F.col(n) if isinstance(n, str) else F.lit(n)).cast("long").alias("n"))
 
-        clicks = rows.where("is_click")
-        return (add("records", batch_record_count(rows), "records")
-                .union(add("place", known_locations(self.lookup), 0, "lat", "lon"))
-                .union(add("hits", geo_running_totals(clicks, self.lookup, by=("batch_id",)), "hits", "lat", "lon"))
-                .union(add("cell", heatmap_cells(clicks), "value", "day", "hour"))
-                .union(add("user", clicks.select("batch_id", "user_id").distinct(), 1, "user_id")))
+def batch_stats(rows: DataFrame) -> DataFrame:
+    """Records and distinct users of each batch in stored additions."""
+    return rows.filter("kind in ('records', 'user')").groupBy("batch_id").agg(
+        F.sum(F.when(F.col("kind") == "records", F.col("n"))).alias("records"),
+        F.count_distinct(F.when(F.col("kind") == "user", F.col("a"))).alias("online_users"))
 
 
-def committed(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
-    """Additions of one kind from committed micro-batches, with the time of the commit."""
-    out = out_dir.rstrip("/")
-    parts = read_written(spark, f"{out}/parts", ADDITION).where(F.col("kind") == kind)
-    return parts.join(read_written(spark, f"{out}/_commits", COMMIT).drop("epoch"), "part")
+def hits(rows: DataFrame, *keep: str) -> DataFrame:
+    """The location counts among stored rows: lat, lon and n."""
+    return rows.filter("kind = 'hits'").select(*keep, F.col("a").alias("lat"), F.col("b").alias("lon"), "n")
 
 
-def places(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Every location known to any committed micro-batch."""
-    return committed(spark, out_dir, "place").select(F.col("a").alias("lat"), F.col("b").alias("lon")).distinct()
+def website_lines(rows: DataFrame, stats: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The lines of the three files of each batch: batch_id, file_name, ord and line."""
+    def lines(df: DataFrame, name: str, place: int, line: Column) -> DataFrame:
+        return df.select("batch_id", F.lit(name).alias("file_name"), F.lit(place).alias("ord"), line.alias("line"))
 
+    cells = rows.filter("kind = 'cell'").groupBy("batch_id", "a", "b").agg(F.sum("n").alias("n"))
+    return (lines(snapshots, FILES[0], 0, F.concat_ws(",", "lat", "lon", "hits"))
+            .union(lines(stats, FILES[1], 1, F.lit(HEAT_HEADER)))
+            .union(lines(cells, FILES[1], 2, F.concat_ws(",", "a", "b", "n")))
+            .union(lines(stats, FILES[2], 3, F.col("online_users").cast("string"))))
 
-def location_snapshots(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Published location snapshots: batch_id, lat, lon, hits.
 
-    Each non-empty batch has a row for every known location.  The empty grid
-    and the counts are summed by one window over each location in batch
-    order; rows of the same batch get the same running total.
+class ClickDashboard:
+    """``foreachBatch`` handler that publishes the dashboard after each micro-batch.
+
+    ``lookup`` is the parsed country lookup (see ``load_country_lookup``).
+    ``out_dir`` receives the manifest and, beside it, ``published/`` (the text
+    files), ``log/`` (a segment for each micro-batch), ``additions/``,
+    ``outputs/`` (where each batch's files and log entry are) and
+    ``summaries/``.  Folders that newer ones replace stay for readers that
+    still use them.
     """
-    grid = committed(spark, out_dir, "records").select("batch_id").distinct().crossJoin(places(spark, out_dir))
-    counts = committed(spark, out_dir, "hits").select("batch_id", F.col("a").alias("lat"), F.col("b").alias("lon"), "n")
-    rows = grid.withColumn("n", F.lit(0).cast("long")).withColumn("slot", F.lit(True)).unionByName(
-        counts.withColumn("slot", F.lit(False)))
-    so_far = Window.partitionBy("lat", "lon").orderBy("batch_id").rangeBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    return rows.withColumn("hits", F.sum("n").over(so_far)).where("slot").select("batch_id", "lat", "lon", "hits")
+
+    def __init__(self, lookup: DataFrame, out_dir: str):
+        self.lookup = lookup
+        self.out = out_dir.rstrip("/")
+
+    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
+        spark, manifest = batch.sparkSession, dashboard_manifest(batch.sparkSession, self.out)
+        if epoch_id <= manifest.epoch or batch.isEmpty():
+            return
+        name = f"{epoch_id:010d}-{uuid.uuid4().hex[:12]}"
+        additions(batch, self.lookup).write.parquet(f"{self.out}/additions/{name}")
+        new = read_parts(spark, f"{self.out}/additions", [name], ADDITION)
+        low, high = new.agg(F.min("batch_id"), F.max("batch_id")).first()
+
+        # Batches from the first one touched on are published; the totals before them come from the summary.
+        reopened = [part.name for part in manifest.parts if part.high >= low]
+        later = read_parts(spark, f"{self.out}/additions", reopened, ADDITION).filter(F.col("batch_id") >= low)
+        summary = self.summary(spark, manifest)
+        self.publish(new, later, summary, name, epoch_id)
+        self.summarize(summary, new).write.parquet(f"{self.out}/summaries/{name}")
+
+        parts = merge_parts([*manifest.parts, Part(name, 1, low, high)], lambda same, into: self.merge(spark, same, into))
+        newest = read_parts(spark, f"{self.out}/outputs", [name], OUTPUT).filter("kind = 'files'").agg(
+            F.max_by("path", "batch_id")).first()[0]
+        swap_manifest(spark, f"{self.out}/manifest.json", Manifest(epoch_id, parts, name, newest))
+
+    def summary(self, spark: SparkSession, manifest: Manifest) -> DataFrame:
+        """The totals so far, with every known location."""
+        stored = read_parts(spark, f"{self.out}/summaries", [manifest.summary] if manifest.summary else [], SUMMARY)
+        places = known_locations(self.lookup).select(F.lit("hits"), "lat", "lon", F.lit(0).cast("long"))
+        return stored.union(places)
+
+    def summarize(self, summary: DataFrame, new: DataFrame) -> DataFrame:
+        """The totals after ``new``: hits by location and clicks by day and hour, which many batches don't make longer."""
+        added = new.filter("kind in ('hits', 'cell')").select("kind", "a", "b", "n")
+        return summary.union(added).groupBy("kind", "a", "b").agg(F.sum("n").alias("n"))
+
+    def publish(self, new: DataFrame, later: DataFrame, summary: DataFrame, name: str, epoch_id: int) -> None:
+        """Write the files of all batches in ``new`` and ``later``, log those in ``new``, and list both."""
+        rows = new.union(later)
+        stats = batch_stats(rows).persist()  # a row per batch, read by several steps
+        before = hits(summary).union(hits(later).withColumn("n", -F.col("n"))).groupBy("lat", "lon").agg(
+            F.sum("n").alias("n")).persist()  # a row per location
+        tasks = min(stats.count(), int(new.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        snapshots = totals_by_batch(hits(rows, "batch_id"), stats.select("batch_id"), before, tasks)
+        files = write_batch_files(website_lines(rows, stats, snapshots), f"{self.out}/published/{name}", tasks)
+
+        logged = new.filter("kind = 'records'").select("batch_id").distinct()
+        entries = stats.join(logged, "batch_id", "left_semi").withColumn("logged_at", F.current_timestamp())
+        entries = write_log_segment(entries.withColumn("text", log_text(
+            F.col("logged_at"), F.col("records"), F.col("online_users"))), f"{self.out}/log/{name}")
+        outputs = files.withColumn("kind", F.lit("files")).unionByName(
+            entries.withColumn("kind", F.lit("log")), allowMissingColumns=True)
+        outputs.withColumn("epoch", F.lit(epoch_id).cast("long")).write.parquet(f"{self.out}/outputs/{name}")
+        stats.unpersist()
+        before.unpersist()
+
+    def merge(self, spark: SparkSession, parts: list[Part], into: str) -> None:
+        """Write some parts as one: additions summed, and of outputs the latest for each batch."""
+        names = [part.name for part in parts]
+        read_parts(spark, f"{self.out}/additions", names, ADDITION).groupBy("kind", "batch_id", "a", "b").agg(
+            F.sum("n").alias("n")).write.parquet(f"{self.out}/additions/{into}")
+        latest(read_parts(spark, f"{self.out}/outputs", names, OUTPUT)).write.parquet(f"{self.out}/outputs/{into}")
+
+
+def latest(outputs: DataFrame) -> DataFrame:
+    """Of each batch's files and log entries the latest, as a later one corrects the earlier."""
+    return outputs.groupBy("kind", "batch_id").agg(F.max_by(F.struct(*outputs.columns), "epoch").alias("o")).select("o.*")
+
+
+def dashboard_manifest(spark: SparkSession, out_dir: str) -> Manifest:
+    """What the dashboard in ``out_dir`` has published; ``newest`` is the folder with the newest batch's three files."""
+    return read_manifest(spark, f"{out_dir.rstrip('/')}/manifest.json")
+
+
+def committed(spark: SparkSession, out_dir: str, folder: str, schema: str) -> DataFrame:
+    """All rows of the parts that count, in ``additions`` or ``outputs``."""
+    names = [part.name for part in dashboard_manifest(spark, out_dir).parts]
+    return read_parts(spark, f"{out_dir.rstrip('/')}/{folder}", names, schema)
+
+
+def totals(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
+    """The latest totals of one kind (hits or cell): a, b, n."""
+    name = dashboard_manifest(spark, out_dir).summary
+    return read_parts(spark, f"{out_dir.rstrip('/')}/summaries", [name] if name else [], SUMMARY).filter(
+        F.col("kind") == kind).drop("kind")
 
 
 def final_locations(spark: SparkSession, out_dir: str) -> DataFrame:
     """The latest location snapshot: lat, lon, hits."""
-    rows = committed(spark, out_dir, "hits").unionByName(committed(spark, out_dir, "place"))
-    return rows.groupBy(F.col("a").alias("lat"), F.col("b").alias("lon")).agg(F.sum("n").alias("hits"))
+    return totals(spark, out_dir, "hits").select(F.col("a").alias("lat"), F.col("b").alias("lon"), F.col("n").alias("hits"))
 
 
-def batch_log(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Log entries: batch_id, logged_at, records, online_users, text."""
-    users = committed(spark, out_dir, "user").groupBy("batch_id").agg(F.count_distinct("a").alias("online_users"))
-    records = committed(spark, out_dir, "records").groupBy("batch_id").agg(
-        F.max("logged_at").alias("logged_at"), F.sum("n").alias("records"))
-    log = records.join(users, "batch_id", "left").withColumn("online_users", F.coalesce("online_users", F.lit(0)))
-    return log.select("batch_id", "logged_at", "records", "online_users",
-                      log_text(F.col("logged_at"), F.col("records"), F.col("online_users")).alias("text"))
+def heat_cells(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Valid clicks by day and hour over all batches: day, hour, value."""
+    return totals(spark, out_dir, "cell").select(F.col("a").alias("day"), F.col("b").alias("hour"), F.col("n").alias("value"))
 
 
-def published_lines(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
-    """Lines of one published output (geoData, website_stat or usercount).
+def location_snapshots(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All published location snapshots as a table: batch_id, lat, lon, hits."""
+    rows = committed(spark, out_dir, "additions", ADDITION)
+    places = final_locations(spark, out_dir).select("lat", "lon", F.lit(0).cast("long").alias("n"))
+    return totals_by_batch(hits(rows, "batch_id"), rows.filter("kind = 'records'").select("batch_id").distinct(), places,
+                           int(spark.conf.get("spark.sql.shuffle.partitions")))
 
-    Returns batch_id, ord and value; within a batch, lines come in ``ord``
-    order (the heat map's header has ord 0).
-    """
-    if kind == "geoData":
-        value = F.concat_ws(",", "lat", "lon", F.col("hits").cast("string"))
-        return location_snapshots(spark, out_dir).select("batch_id", F.lit(1).alias("ord"), value.alias("value"))
-    if kind == "usercount":
-        return batch_log(spark, out_dir).select("batch_id", F.lit(1).alias("ord"),
-                                                F.col("online_users").cast("string").alias("value"))
-    cells = committed(spark, out_dir, "cell").groupBy("batch_id", "a", "b").agg(F.sum("n").alias("n"))
-    heads = committed(spark, out_dir, "records").select("batch_id").distinct()
-    return heads.select("batch_id", F.lit(0).alias("ord"), F.lit(HEAT_HEADER).alias("value")).union(
-        cells.select("batch_id", F.lit(1), F.concat_ws(",", "a", "b", F.col("n").cast("string"))))
 
+def published_files(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The lines of every batch's current text files, as read from them: batch_id, file_name, at (from 0), line."""
+    folders = latest(committed(spark, out_dir, "outputs", OUTPUT).filter("kind = 'files'"))
+    names = F.explode(F.array(*map(F.lit, FILES)))
+    places = folders.select("batch_id", "path", names.alias("file_name"))
+    return read_lines(places.select("batch_id", "file_name", F.concat_ws("/", "path", "file_name").alias("path")))
 
-def heat_cells(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Valid clicks by day and hour over all batches: day, hour, value."""
-    return committed(spark, out_dir, "cell").groupBy(F.col("a").alias("day"), F.col("b").alias("hour")).agg(
-        F.sum("n").alias("value"))
 
+def log_entries(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Where each batch's current log entry is, and what it says."""
+    return latest(committed(spark, out_dir, "outputs", OUTPUT).filter("kind = 'log'"))
 
-def export_published_files(spark: SparkSession, out_dir: str, dest: str) -> DataFrame:
-    """Write the three text files of every published batch; returns their lines as read back.
 
-    ``dest/batch_id=N`` holds a folder for each of geoData.txt,
-    website_stat.txt and usercount.txt.  All files come from one write, which
-    Spark commits as a whole; ``dest`` must not exist yet.
-    """
-    lines = reduce(DataFrame.union, (published_lines(spark, out_dir, kind).withColumn("file_name", F.lit(f"{kind}.txt"))
-                                     for kind in KINDS))
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))  # small batches, but many files: use every task
-    (lines.repartition(tasks, "batch_id").sortWithinPartitions("batch_id", "file_name", "ord", "value")
-     .select("batch_id", "file_name", "value").write.partitionBy("batch_id", "file_name").text(dest))
-    written = read_written(spark, dest, "value string, batch_id long, file_name string", "text")
-    return written.select("batch_id", "file_name", F.col("value").alias("line"))
+def batch_log(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Log entries: batch_id, logged_at, records, online_users, text."""
+    return log_entries(spark, out_dir).select("batch_id", "logged_at", "records", "online_users", log_text(
+        F.col("logged_at"), F.col("records"), F.col("online_users")).alias("text"))
 
 
-def export_log(spark: SparkSession, out_dir: str, dest: str) -> DataFrame:
-    """Write the log as text, two lines per batch in batch order; returns line_no, batch_id and line."""
+def log_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The text log as read from its segments, in batch order: line_no, batch_id, line."""
     place = F.row_number().over(Window.orderBy("batch_id"))  # one row per batch
-    entries = batch_log(spark, out_dir).select("batch_id", place.alias("entry"), F.split("text", "\n").alias("lines"))
-    lines = entries.select("batch_id", "entry", F.posexplode("lines").alias("at", "line")).select(
-        (F.col("entry") * 2 - 1 + F.col("at")).cast("long").alias("line_no"), "batch_id", "line")
-    lines.orderBy("line_no").select("line").write.text(dest)
-    return lines
+    entries = log_entries(spark, out_dir).select("batch_id", place.alias("entry"), "path", "start", "size")
+    return read_lines(entries).select((F.col("entry") * 2 - 1 + F.col("at")).cast("long").alias("line_no"),
+                                      "batch_id", "line")
 
 
 def click_dashboard(records: DataFrame, lookup: DataFrame, out_dir: str, checkpoint: str | None = None,
@@ -184,8 +246,9 @@ def click_dashboard(records: DataFrame, lookup: DataFrame, out_dir: str, checkpo
     """Start the dashboard over a stream of topic records.
 
     The records may be landed ones, with a ``batch_id``, or those of a live
-    topic, whose micro-batches then count as batches.  ``checkpoint`` defaults to a folder inside ``out_dir``, which ties the
-    outputs to one checkpoint: batch ids restart with a new checkpoint.
+    topic, whose micro-batches then count as batches.  ``checkpoint`` defaults
+    to a folder inside ``out_dir``, which ties the outputs to one checkpoint:
+    batch ids restart with a new checkpoint.
     """
     handler = ClickDashboard(lookup, out_dir)
     return process_batches(records, handler, checkpoint or f"{out_dir.rstrip('/')}/_checkpoint", interval)
