@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.conftest import duck_rows, plan_text, rows_of
 from veilflow.functions.text import split_fields, utf8_text
 from veilflow.operators import clicks as ck
+from veilflow.operators.geo import load_country_lookup
 from veilflow.plans import click_sql, clicks
 
 STATED = [
@@ -120,3 +121,8 @@ def test_topic_delivery_audit(spark):
     rows = [("t", 0, o) for o in (3, 5, 5, 5, 9)] + [("t", 1, 7), ("T", 0, 0), ("T", 0, 1)]
     got = ck.topic_delivery_audit(spark.createDataFrame(rows, "topic string, partition int, offset long"))
     assert {tuple(r) for r in got.collect()} == {("t", 0, 3, 9, 3, 2, 4), ("t", 1, 7, 7, 1, 0, 0), ("T", 0, 0, 1, 2, 0, 0)}
+
+
+def test_lookup_lines_of_very_many_fields(spark):
+    lines = spark.createDataFrame([(1, 'US,"38",-97' + ",x" * 30_000), (2, "FR,46")], "line_no long, value string")
+    assert [tuple(r) for r in load_country_lookup(lines).collect()] == [(1, "US", "38", "-97", True)]

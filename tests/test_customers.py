@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from tests.conftest import duck_rows, plan_text, rows_of
 from veilflow.functions.masks import mask_digits
+from veilflow.functions.text import first_csv_fields, is_plain_csv
 from veilflow.operators import customers as cu
 from veilflow.plans import customers
-from veilflow.sources.customers import parse_customer_lines
+from veilflow.schemas import CUSTOMER_DDL
+from veilflow.sources.customers import CSV_OPTIONS, parse_customer_lines, scan_customer_csv
 from veilflow.sources.generator import generate_customers
 
 MASKS = [
@@ -221,3 +223,24 @@ def test_masking_risk_brute_force(spark, request, tables):
         expected[len(found)] = (pairs + 1, n + lines[masked])
     got = {r.hidden_among: (r.masked_pairs, r.lines) for r in customers.masking_risk(spark, tables_dir).collect()}
     assert got == expected
+
+
+def test_lines_of_very_many_fields(spark):
+    wide = ["4111111111111234", '"5,5"', "t", *["x"] * 30_000]  # made up for the test
+    rows = spark.createDataFrame([(1, ",".join(wide)), (2, ",,," + "," * 30_000), (3, '"open,b,c' + ",d" * 30_000)],
+                                 "line_id long, value string")
+    found = {r.line_id: (r.card, r.cell, r.ts) for r in parse_customer_lines(rows).collect()}
+    assert found[1] == ("4111111111111234", "5,5", "t") and found[2] == (None, None, None) and len(found) == 3
+    assert [r.reason for r in cu.customer_line_quarantine(rows).collect()] == ["field_count"] * 3
+    folder = tempfile.mkdtemp()
+    rows.select("value").write.mode("append").text(folder)
+    assert ("4111111111111234", "5,5", "t") in [tuple(r) for r in scan_customer_csv(spark, folder).collect()]
+
+
+def test_cut_lines_parse_as_whole_ones(spark, small, odd):
+    """Fields behind the third never change the first three, on plain lines."""
+    for tables_dir in (small, odd):
+        rows = spark.read.parquet(f"{tables_dir}/customer_lines.parquet").where(is_plain_csv(F.col("value")))
+        whole = F.from_csv("value", CUSTOMER_DDL, CSV_OPTIONS)
+        cut = F.from_csv(first_csv_fields(F.col("value"), 3), CUSTOMER_DDL, CSV_OPTIONS)
+        assert rows.where(~whole.eqNullSafe(cut)).count() == 0 < rows.count()

@@ -95,6 +95,17 @@ def test_archive_splits_a_large_batch(spark):
     assert len(files(1)) == 1
 
 
+def test_archived_messages_keep_their_line_breaks(spark):
+    texts = ["first\nsecond", "a\rb", "a\r\nb\n", "\n", "\x1bn", "\x1b\n\x1be", "C:\\new", "", " Type  "]
+    rows = [(i, "Q", 0, dt.datetime(2026, 3, 2), text, None) for i, text in enumerate(texts)]
+    df = spark.createDataFrame(rows, "msg_id long, queue_name string, batch_id long, arrival_ts timestamp, "
+                                     "body string, payload binary")
+    archive = BatchArchive(tempfile.mkdtemp())
+    archive(df, 0)
+    assert sorted(r.text for r in archive.read_back(spark).collect()) == sorted(texts)
+    assert "C:\\new" in [r.value for r in spark.read.text(archive.out).collect()]
+
+
 def test_archive_keeps_a_batch_that_spans_micro_batches(spark):
     schema = "msg_id long, queue_name string, batch_id long, arrival_ts timestamp, body string, payload binary"
     part = lambda i: spark.createDataFrame([(i, None, 7, dt.datetime(2026, 3, 2), f"m{i}", None)], schema)

@@ -41,6 +41,18 @@ def is_plain_csv(line: Column) -> Column:
     return line.rlike(PLAIN_CSV)
 
 
+def first_csv_fields(line: Column, n: int) -> Column:
+    """A CSV line up to the end of its ``n``-th field.
+
+    CSV parsers give up on lines of very many fields, so whoever needs the
+    first few cuts the others off before parsing.  Text between a closing
+    quote and the next comma belongs to its field, and a quote that is never
+    closed is plain text.
+    """
+    field = r'(?:"(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
+    return F.regexp_extract(line, f"^{field}(?:,{field}){{0,{n - 1}}}", 0)
+
+
 def csv_field_count(line: Column) -> Column:
     """Number of fields of a CSV line with double-quoted fields.
 
@@ -50,3 +62,22 @@ def csv_field_count(line: Column) -> Column:
     """
     unquoted = F.regexp_replace(F.replace(line, F.lit('""'), F.lit("")), '"[^"]*"', "")
     return F.size(F.split(unquoted, ",", -1))
+
+
+# How a text with line breaks is kept on one line: an escape character and a letter for each.  Texts without line
+# breaks or escape characters stay as they are.
+LINE_ESCAPES = (("\x1b", "\x1be"), ("\n", "\x1bn"), ("\r", "\x1br"))
+
+
+def one_line(text: Column) -> Column:
+    """The text as a single line, from which ``from_one_line`` restores it."""
+    for character, escaped in LINE_ESCAPES:
+        text = F.replace(text, F.lit(character), F.lit(escaped))
+    return text
+
+
+def from_one_line(line: Column) -> Column:
+    """The text that ``one_line`` was given."""
+    for character, escaped in reversed(LINE_ESCAPES):
+        line = F.replace(line, F.lit(escaped), F.lit(character))
+    return line

@@ -12,8 +12,7 @@ from veilflow.functions.masks import mask_digits
 from veilflow.functions.text import csv_field_count
 from veilflow.functions.timefmt import jdbc_timestamp_text
 from veilflow.functions.tokens import row_token
-from veilflow.schemas import CUSTOMER_DDL
-from veilflow.sources.customers import CSV_OPTIONS
+from veilflow.sources.customers import parsed_customer
 
 
 def mask_column(df: DataFrame, column: str, out: str | None = None, on_short: str = "mask",
@@ -93,7 +92,7 @@ def customer_line_quarantine(lines: DataFrame) -> DataFrame:
     One narrow pass: the line is parsed once, in a generator that the filter
     on the reason cannot be pushed through.
     """
-    parsed = F.from_csv(F.col("value"), CUSTOMER_DDL, CSV_OPTIONS)
+    parsed = parsed_customer(F.col("value"))
     lines = lines.select("line_id", "value", F.inline(F.array(F.struct(parsed.alias("parsed")))))
 
     def short(field: str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from veilflow.functions.numbers import decimal_float, heat_point
-from veilflow.functions.text import csv_field_count
+from veilflow.functions.text import csv_field_count, first_csv_fields
 from veilflow.operators.sizing import bounded_broadcast
 from veilflow.schemas import COUNTRY_DDL
 from veilflow.sources.customers import CSV_OPTIONS
@@ -28,7 +28,7 @@ def parse_country_lines(lines: DataFrame) -> DataFrame:
     fields are skipped, fields after the third are ignored, and a header line
     is data.  Empty fields are empty text.
     """
-    parsed = F.from_csv(F.col("value"), COUNTRY_DDL, CSV_OPTIONS)
+    parsed = F.from_csv(first_csv_fields(F.col("value"), 3), COUNTRY_DDL, CSV_OPTIONS)
     return (lines.where(csv_field_count(F.col("value")) >= 3)
             .select("line_no", parsed.alias("r"))
             .select(F.col("line_no").cast("long").alias("line_no"),

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from veilflow.functions.text import from_one_line, one_line
 from veilflow.operators.messages import (
     first_deliveries,
     monitor_rows,
@@ -127,8 +128,10 @@ class MessagesOnce:
 
 
 class BatchArchive:
-    """Saves each landed batch's raw message text under a folder of its own.
+    """Saves each landed batch's raw message text under a folder of its own, a line for each message.
 
+    Line breaks within a message are escaped (see ``one_line``) and come back
+    when the archive is read.
     Folders are ``batch_id=N``, with a part ``epoch=M`` for each micro-batch
     that brought rows of the batch; a replayed micro-batch replaces only its
     own parts.  A part is written by one task
@@ -142,7 +145,7 @@ class BatchArchive:
         self.rows_per_file = rows_per_file
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        rows = with_text(batch).select("batch_id", "msg_id", F.coalesce("text", F.lit("")).alias("value"))
+        rows = with_text(batch).select("batch_id", "msg_id", one_line(F.coalesce("text", F.lit(""))).alias("value"))
         # Slices per batch from its row count: one row per batch, which Spark
         # broadcasts if it is small enough.
         slices = (rows.groupBy("batch_id").count()
@@ -159,7 +162,7 @@ class BatchArchive:
 
     def read_back(self, spark: SparkSession) -> DataFrame:
         return read_written(spark, self.out, "value string, batch_id long, epoch long", "text").select(
-            "batch_id", F.col("value").alias("text"))
+            "batch_id", from_one_line(F.col("value")).alias("text"))
 
 
 def queue_monitor(streams: list[DataFrame], out_dir: str, checkpoint: str | None = None,
