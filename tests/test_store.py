@@ -1,6 +1,7 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import duck_rows, plan_text, rows_of
@@ -21,6 +22,17 @@ def test_read_pushes_filter_and_columns(spark, small):
     assert "PushedFilters" in plan and "line_id" in plan
 
 
+@pytest.mark.parametrize("ordered", [True, False])
+def test_ranges_follow_the_order_of_the_files(spark, ordered):
+    folder = f"{tempfile.mkdtemp()}/store"
+    rows = spark.range(1000).selectExpr("nullif(id, 7) as line_id", "cast(id as string) as value")
+    (rows.repartitionByRange(4, "line_id") if ordered else rows.repartition(4)).write.parquet(folder)
+    df = read_store_table(spark, "parquet", {"path": folder}, where="value != '5'", partition_column="line_id",
+                          lower_bound=0, upper_bound=999, num_partitions=4)
+    assert plan_text(df).count("FileScan") == (4 if ordered else 1)
+    assert sorted(int(r.value) for r in df.collect()) == [n for n in range(1000) if n != 5]
+
+
 def test_write_modes(spark, small):
     target = {"path": os.path.join(tempfile.mkdtemp(), "store")}
     assert rows_of(store.write_store_table(spark, small, target["path"])) == duck_rows(store.WRITE_STORE_TABLE_SQL, small)
