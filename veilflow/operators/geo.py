@@ -105,23 +105,24 @@ def totals_by_batch(hits: DataFrame, batches: DataFrame, before: DataFrame, task
     """
     number = F.row_number().over(Window.orderBy("batch_id")) - 1  # one row per batch
     numbered = bounded_broadcast(batches.select("batch_id", number.cast("long").alias("place")))
-    block, last = F.floor(F.col("place") / BATCHES_PER_BLOCK), F.max("place")
-    counts = hits.join(numbered, "batch_id").groupBy("lat", "lon", "place").agg(F.sum("n").alias("n"))
+    block = F.floor(F.col("place") / BATCHES_PER_BLOCK).alias("block")
+    counts = hits.join(numbered, "batch_id").select("lat", "lon", block, "place", "n")
 
-    blocks = numbered.groupBy(block.alias("block")).agg((last + 1).alias("end")).crossJoin(before.select("lat", "lon"))
-    sums = counts.groupBy("lat", "lon", block.alias("block")).agg(F.sum("n").alias("n")).union(
+    blocks = numbered.groupBy(block).agg((F.max("place") + 1).alias("end")).crossJoin(before.select("lat", "lon"))
+    sums = counts.groupBy("lat", "lon", "block").agg(F.sum("n").alias("n")).union(
         before.select("lat", "lon", F.lit(-1).cast("long"), "n"))
     earlier = Window.partitionBy("lat", "lon").orderBy("block").rangeBetween(Window.unboundedPreceding, -1)
     carried = blocks.select("lat", "lon", "block", "end", F.lit(0).cast("long").alias("n")).unionByName(
         sums.withColumn("end", F.lit(None).cast("long"))).withColumn("n", F.sum("n").over(earlier)).filter("end is not null")
 
-    rows = carried.select("lat", "lon", (F.col("block") * BATCHES_PER_BLOCK).alias("place"), "n", "end").union(
-        counts.select("lat", "lon", "place", "n", F.lit(None).cast("long")))
-    same_block = Window.partitionBy("lat", "lon", block)
-    runs = rows.groupBy("lat", "lon", "place").agg(F.sum("n").alias("n"), F.max("end").alias("end")).select(
-        "lat", "lon", "place", F.sum("n").over(same_block.orderBy("place")).alias("hits"),
-        F.coalesce(F.lead("place").over(same_block.orderBy("place")), F.max("end").over(same_block)).alias("next"))
-    return runs.repartition(tasks).select("lat", "lon", "hits", F.explode(F.sequence("place", F.col("next") - 1)).alias("place")).join(
+    # A block of a location stays in one task from here on.
+    rows = carried.select("lat", "lon", "block", (F.col("block") * BATCHES_PER_BLOCK).alias("place"), "n", "end").union(
+        counts.select("*", F.lit(None).cast("long"))).repartition(tasks, "lat", "lon", "block")
+    in_block = Window.partitionBy("lat", "lon", "block")
+    runs = rows.groupBy("lat", "lon", "block", "place").agg(F.sum("n").alias("n"), F.max("end").alias("end")).select(
+        "lat", "lon", "place", F.sum("n").over(in_block.orderBy("place")).alias("hits"),
+        F.coalesce(F.lead("place").over(in_block.orderBy("place")), F.max("end").over(in_block)).alias("next"))
+    return runs.select("lat", "lon", "hits", F.explode(F.sequence("place", F.col("next") - 1)).alias("place")).join(
         numbered, "place").select("batch_id", "lat", "lon", "hits")
 
 
