@@ -23,6 +23,9 @@ STATED = [
     ("load_country_lookup", click_sql.LOAD_COUNTRY_LOOKUP_SQL),
     ("country_lookup_conflicts", click_sql.COUNTRY_LOOKUP_CONFLICTS_SQL),
     ("topic_delivery_audit", click_sql.TOPIC_DELIVERY_AUDIT_SQL),
+    ("click_sessions", click_sql.CLICK_SESSIONS_SQL),
+    ("location_flows", click_sql.LOCATION_FLOWS_SQL),
+    ("peak_online_users", click_sql.PEAK_ONLINE_USERS_SQL),
 ]
 
 

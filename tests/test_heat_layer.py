@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 import tempfile
 import time
@@ -10,7 +11,7 @@ from tests.float_text import java_float_text
 from veilflow.functions.numbers import float_text
 from veilflow.operators.points import format_heat_points, parse_geo_points
 from veilflow.plans import heat_layer
-from veilflow.sources.snapshots import scan_latest_snapshot
+from veilflow.sources.snapshots import recover_location_totals, scan_latest_snapshot
 
 LINES = [
     ("20,77,0", "{location:new google.maps.LatLng(20.0,77.0),weight:0}"),
@@ -74,3 +75,22 @@ def test_latest_file_of_a_real_folder(spark):
             fh.write(text)
         os.utime(path, (now + age, now + age))
     assert sorted(r.value for r in scan_latest_snapshot(spark, folder).collect()) == ["4,5,6", "7,8,9"]
+
+
+@pytest.mark.parametrize("tables", ["small", "odd"])
+def test_recovered_totals_match_stated_sql(spark, request, tables):
+    tables_dir = request.getfixturevalue(tables)
+    assert rows_of(heat_layer.recover_location_totals(spark, tables_dir)) == duck_rows(
+        heat_layer.RECOVER_LOCATION_TOTALS_SQL, tables_dir)
+
+
+def test_totals_survive_restarts(spark):
+    snapshots = [["a,b,5", "c,d,1"], ["a,b,7", "c,d,1", "lat,lon,hits"], ["a,b,2", "a,b,3"], ["e,f,0"], ["a,b,1,", "c,d,4"]]
+    files = spark.createDataFrame([(i, "dir", f"geoData-{i}.txt", dt.datetime(2026, 3, 2, i), 9) for i in range(5)]
+                                  + [(9, "dir", ".hidden", dt.datetime(2026, 3, 2, 1), 9)],
+                                  "file_id long, dir_path string, file_name string, modified_at timestamp, size_bytes long")
+    lines = spark.createDataFrame([(i, n, v) for i, file in enumerate(snapshots) for n, v in enumerate(file)]
+                                  + [(9, 0, "a,b,999")], "file_id long, line_no int, value string")
+    # Only the third file has fewer hits than the one directly before it.
+    assert {tuple(r)[1:] for r in recover_location_totals(files, lines).collect()} == {
+        ("a", "b", 10, 1), ("c", "d", 5, 1), ("e", "f", 0, 1)}

@@ -23,6 +23,7 @@ STATED = [
     ("sliding_message_count", queue_sql.SLIDING_MESSAGE_COUNT_SQL),
     ("sliding_keyword_count", queue_sql.SLIDING_KEYWORD_COUNT_SQL),
     ("queue_messages_once", queue_sql.QUEUE_MESSAGES_ONCE_SQL),
+    ("message_patterns", queue_sql.MESSAGE_PATTERNS_SQL),
 ]
 
 

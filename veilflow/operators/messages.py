@@ -60,6 +60,18 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
     return first.select("queue_name", "msg_id", "first.arrival_ts", "first.text")
 
 
+def message_patterns(messages: DataFrame) -> DataFrame:
+    """The kinds of messages in each queue: texts that differ only in their numbers.
+
+    Each run of ASCII digits becomes one ``#``.  Every message counts once,
+    as it first arrived; ``example`` is the text of the earliest.
+    """
+    once = first_deliveries(with_text(messages)).where("text is not null")
+    return once.groupBy("queue_name", F.regexp_replace("text", "[0-9]+", "#").alias("pattern")).agg(
+        F.count(F.lit(1)).alias("messages"), F.min("arrival_ts").alias("first_seen"),
+        F.max("arrival_ts").alias("last_seen"), F.min_by("text", F.struct("arrival_ts", "msg_id")).alias("example"))
+
+
 def union_streams(*frames: DataFrame) -> DataFrame:
     """Merge frames (batch or streaming) by column name, keeping duplicates."""
     if not frames:

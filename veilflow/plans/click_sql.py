@@ -6,13 +6,15 @@ as UTF-8; a value that is not valid UTF-8 is rendered byte by byte and its
 escaped bytes are replaced by U+FFFD.
 """
 
+# The payload as text.
+TEXT = """CASE WHEN value IS NULL THEN NULL
+              WHEN try(decode(value)) IS NOT NULL THEN decode(value)
+              ELSE regexp_replace(CAST(value AS VARCHAR), '\\\\x[0-9A-F]{2}', '�', 'g') END"""
+
 # Click records with the payload as text.
 RECORD_TEXT = """
 rec AS (
-  SELECT batch_id, "partition", "offset", value,
-         CASE WHEN value IS NULL THEN NULL
-              WHEN try(decode(value)) IS NOT NULL THEN decode(value)
-              ELSE regexp_replace(CAST(value AS VARCHAR), '\\\\x[0-9A-F]{2}', '�', 'g') END AS body
+  SELECT batch_id, "partition", "offset", value, """ + TEXT + """ AS body
   FROM click_records)"""
 
 # Records with their fields after dropping trailing commas.
@@ -106,3 +108,40 @@ SELECT topic, "partition", min("offset") AS first_offset, max("offset") AS last_
        max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS missing
 FROM click_records GROUP BY topic, "partition"
 """
+
+# Valid clicks of distinct records, each as it first landed.
+SINGLE_CLICKS = """
+once AS (
+  SELECT * FROM click_records
+  QUALIFY row_number() OVER (PARTITION BY topic, "partition", "offset" ORDER BY batch_id) = 1),
+parts AS (
+  SELECT topic, "partition", "offset", arrived_at, string_split(rtrim(""" + TEXT + """, ','), ',') AS f FROM once),
+single AS (
+  SELECT topic, "partition", "offset", arrived_at, f[3] AS user_id, f[4] AS country_code FROM parts WHERE len(f) = 5)"""
+
+CLICK_SESSIONS_SQL = "WITH" + SINGLE_CLICKS + """,
+marked AS (
+  SELECT *, coalesce(arrived_at - lag(arrived_at) OVER w > INTERVAL 30 MINUTE, true) AS opens
+  FROM single WINDOW w AS (PARTITION BY user_id ORDER BY arrived_at)),
+numbered AS (
+  SELECT *, sum(opens::INT) OVER (PARTITION BY user_id ORDER BY arrived_at) AS visit FROM marked)
+SELECT user_id, min(arrived_at) AS started_at, max(arrived_at) AS ended_at, count(*) AS clicks
+FROM numbered GROUP BY user_id, visit"""
+
+LOCATION_FLOWS_SQL = "WITH" + SINGLE_CLICKS + "," + LOOKUP + """,
+steps AS (
+  SELECT user_id, lag(lat) OVER w AS from_lat, lag(lon) OVER w AS from_lon, lat, lon
+  FROM single JOIN cur USING (country_code)
+  WINDOW w AS (PARTITION BY user_id ORDER BY arrived_at, topic, "partition", "offset"))
+SELECT from_lat, from_lon, lat AS to_lat, lon AS to_lon, count(*) AS moves, count(DISTINCT user_id) AS users
+FROM steps WHERE from_lat IS NOT NULL AND (from_lat, from_lon) != (lat, lon) GROUP BY ALL"""
+
+# The number of users online can only rise at a click or, seen from within an hour, at its start.
+PEAK_ONLINE_USERS_SQL = "WITH" + SINGLE_CLICKS + """,
+moments AS (
+  SELECT arrived_at AS moment FROM single UNION SELECT date_trunc('hour', arrived_at) + INTERVAL 1 HOUR FROM single),
+counts AS (
+  SELECT moment, count(DISTINCT user_id) AS users
+  FROM moments JOIN single ON arrived_at <= moment AND arrived_at > moment - INTERVAL 5 MINUTE GROUP BY moment)
+SELECT date_trunc('hour', moment) AS hour_start, max(users) AS peak_users, arg_min(moment, (-users, moment)) AS peak_at
+FROM counts GROUP BY hour_start"""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veilflow.operators import clicks as ck
-from veilflow.operators import geo
+from veilflow.operators import geo, visits
 from veilflow.session import new_run_dir
 from veilflow.sources.tables import read_table
 
@@ -109,3 +109,19 @@ def load_country_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def country_lookup_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Codes defined on more than one lookup line, with the winning location."""
     return geo.country_lookup_conflicts(lookup(spark, tables_dir))
+
+
+def click_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's visits, which a pause of more than 30 minutes separates."""
+    return visits.click_visits(visits.single_clicks(records(spark, tables_dir)))
+
+
+def location_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users' moves between locations from one click to the next."""
+    located = geo.geo_enrich(visits.single_clicks(records(spark, tables_dir)), lookup(spark, tables_dir))
+    return visits.location_flows(located)
+
+
+def peak_online_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each hour's highest number of users online at the same time; a click keeps a user online for five minutes."""
+    return visits.peak_online_users(visits.single_clicks(records(spark, tables_dir)))

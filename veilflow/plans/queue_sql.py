@@ -67,3 +67,9 @@ ARCHIVE_BATCHES_SQL = "WITH" + MESSAGE_TEXT + "\nSELECT batch_id, coalesce(text,
 QUEUE_MESSAGES_ONCE_SQL = "WITH" + MESSAGE_TEXT + """
 SELECT queue_name, msg_id, arrival_ts, text FROM msg
 QUALIFY row_number() OVER (PARTITION BY queue_name, msg_id ORDER BY arrival_ts NULLS LAST, text NULLS FIRST) = 1"""
+
+MESSAGE_PATTERNS_SQL = "WITH" + MESSAGE_TEXT + """,
+once AS (SELECT * FROM msg QUALIFY row_number() OVER (PARTITION BY queue_name, msg_id ORDER BY arrival_ts) = 1)
+SELECT queue_name, regexp_replace(text, '[0-9]+', '#', 'g') AS pattern, count(*) AS messages,
+       min(arrival_ts) AS first_seen, max(arrival_ts) AS last_seen, arg_min(text, (arrival_ts, msg_id)) AS example
+FROM once WHERE text IS NOT NULL GROUP BY queue_name, pattern"""

@@ -128,6 +128,11 @@ def queue_messages_once(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return once.delivered(spark)
 
 
+def message_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which kinds of messages each queue carries, how often and since when."""
+    return ms.message_patterns(read_table(spark, tables_dir, "queue_messages"))
+
+
 def archive_batches(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save each landed batch's message text to a folder of its own; read it back."""
     out = out_dir or new_run_dir(spark, "archive")

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from veilflow.functions.text import split_fields
 from veilflow.operators.sizing import bounded_broadcast
 
 
@@ -37,6 +38,46 @@ def latest_snapshot_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     return lines.join(chosen, "file_id").select("dir_path", "file_name", "line_no", "value")
 
 
+def snapshot_counts(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """The hits that each visible snapshot file gives for a location: dir_path, file, lat, lon, hits.
+
+    ``file`` has what puts the files of a folder in order.  Lines that are not
+    ``lat,lon,number`` are left out; of several for a location the last counts.
+    """
+    fields = split_fields(F.col("value"))
+    parsed = lines.select("file_id", "line_no", fields.alias("f")).where(
+        (F.size("f") == 3) & F.get(F.col("f"), 2).rlike(r"^[0-9]{1,15}\z"))
+    order = F.struct("modified_at", "file_name", "file_id").alias("file")
+    return parsed.join(bounded_broadcast(visible_files(files)), "file_id").groupBy(
+        "dir_path", order, F.get(F.col("f"), 0).alias("lat"), F.get(F.col("f"), 1).alias("lon")).agg(
+        F.max_by(F.get(F.col("f"), 2).cast("long"), "line_no").alias("hits"))
+
+
+def recover_location_totals(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each location's hits over all runs of the dashboard that wrote a folder's snapshots.
+
+    Hits only grow while a dashboard runs, so a file in which a location has
+    fewer than in the file before it begins a new run, which counts from zero.
+    Returns dir_path, lat, lon, hits (the sum of each run's highest) and
+    restarts.
+    """
+    counts = snapshot_counts(files, lines)
+    in_order = Window.partitionBy("dir_path").orderBy("file")  # a row per file
+    numbers = counts.select("dir_path", "file").distinct().withColumn("number", F.row_number().over(in_order))
+    counts = counts.join(bounded_broadcast(numbers), ["dir_path", "file"]).drop("file")
+    before = Window.partitionBy("dir_path", "lat", "lon").orderBy("number")
+    fell = (F.lag("number").over(before) == F.col("number") - 1) & (F.col("hits") < F.lag("hits").over(before))
+    runs = counts.select("dir_path", "number", F.coalesce(fell, F.lit(False)).cast("int").alias("fell")).groupBy(
+        "dir_path", "number").agg(F.max("fell").alias("begins"))
+    runs = runs.select("dir_path", "number", F.sum("begins").over(
+        Window.partitionBy("dir_path").orderBy("number")).alias("run"))
+    runs = runs.withColumn("restarts", F.max("run").over(Window.partitionBy("dir_path")))
+    highest = counts.join(bounded_broadcast(runs), ["dir_path", "number"]).groupBy(
+        "dir_path", "restarts", "lat", "lon", "run").agg(F.max("hits").alias("hits"))
+    return highest.groupBy("dir_path", "restarts", "lat", "lon").agg(F.sum("hits").alias("hits")).select(
+        "dir_path", "lat", "lon", "hits", "restarts")
+
+
 def list_snapshot_folder(spark: SparkSession, folder: str) -> DataFrame:
     """A listing of a real folder: path, name, modification time and size.
 
