@@ -69,6 +69,13 @@ def test_groups_without_an_id_keep_one_row_each(spark):
     assert sorted(r.number for r in kept.collect()) == [1, 2, 3, 5]
 
 
+def test_texts_that_share_an_id_are_judged_by_their_own_groups(spark):
+    rows = [(1, PROSE, 1), (1, "other words stand here", 2), (5, "other words stand here", 3), (1, PROSE, 1),
+            (7, "a third text of its own", 4), (7, "a third text of its own", 4)]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, number long"))
+    assert sorted((r.doc_id, r.number) for r in kept.collect()) == [(1, 1), (1, 2), (7, 4)]
+
+
 @pytest.mark.parametrize("shard_size", [7, 20_000])
 def test_links_join_everything_within_the_radius(spark, shard_size):
     random = np.random.default_rng(3)
@@ -113,6 +120,18 @@ def test_benchmark_passages(spark, docs):
     cut = {r.doc_id: r.text for r in decontamination.cut_passages(docs, items.filter("item_id = 1")).collect()}
     assert cut[9] == "one" and "gulls" not in cut[15] and cut[15].endswith("o'clock. ") and cut[0] is None
     assert decontamination.drop_contaminated(docs, items.limit(0)).count() == docs.count()
+    clean = decontamination.decontaminate(docs, items.filter("item_id = 1"))
+    assert clean.columns == docs.columns
+    left = decontamination.find_passages(clean, items.filter("item_id = 1")).filter("size(overlap.hit_words) > 0")
+    assert left.count() == 0 < clean.count()
+
+
+def test_passages_are_cut_from_documents_that_stay(spark):
+    passage, other = " ".join(f"quiz{i}" for i in range(13)), " ".join(f"own{i}" for i in range(400))
+    rows = [(1, f"{other}\n{passage}. {other}"), (1, f"{passage} and a few words"), (None, other), (2, None), (3, "")]
+    items = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    found = decontamination.decontaminate(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
+    assert [(r.doc_id, r.text) for r in found] == [(1, f"{other}\n{' ' * 12}. {other}"), (None, other), (2, None), (3, "")]
 
 
 def test_fingerprints_tell_and_locate_edits(spark, docs):

@@ -13,6 +13,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -136,19 +137,41 @@ def drop_contaminated(documents: DataFrame, items: DataFrame, **options) -> Data
     return find_passages(documents, items, into="_overlap", **options).filter(~contaminated("_overlap")).drop("_overlap")
 
 
+def without_words(text: str, positions: list[int]) -> str:
+    """``text`` without the words at some positions; other text stays as it is."""
+    data, hit = text.encode("utf-8", "replace"), set(positions)
+    spans = [m.span() for i, m in enumerate(WORD.finditer(data.translate(NORMALISE))) if i in hit]
+    kept = [data[a:b] for (_, a), (b, _) in zip([(0, 0), *spans], [*spans, (len(data), 0)])]
+    return b"".join(kept).decode()
+
+
+def cut_found(found: DataFrame, overlap: str) -> DataFrame:
+    """``found`` without the words that ``overlap`` lists as hit; most batches have none and pass as they are."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hits = [x or () for x in pc.struct_field(batch.column(overlap), "hit_words").to_pylist()]
+            if any(hits):
+                texts = [without_words(text.as_py(), hit) if hit else text.as_py()
+                         for text, hit in zip(batch.column("text"), hits)]
+                batch = batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
+            yield batch
+
+    return found.mapInArrow(cut, found.schema)
+
+
 def cut_passages(documents: DataFrame, items: DataFrame, **options) -> DataFrame:
-    """``documents`` with every word inside a benchmark window cut from its text; other text stays as it is."""
-    @F.udf("string")
-    def cut(text, hit_words):
-        if not hit_words:
-            return text
-        data, hit = text.encode("utf-8", "replace"), set(hit_words)
-        spans = [m.span() for i, m in enumerate(WORD.finditer(data.translate(NORMALISE))) if i in hit]
-        kept = [data[a:b] for (_, a), (b, _) in zip([(0, 0), *spans], [*spans, (len(data), 0)])]
-        return b"".join(kept).decode()
-
-    found = find_passages(documents, items, into="_overlap", **options)
-    return found.withColumn("text", cut("text", "_overlap.hit_words")).drop("_overlap")
+    """``documents`` with every word inside a benchmark window cut from its text."""
+    return cut_found(find_passages(documents, items, into="_overlap", **options), "_overlap").drop("_overlap")
+
+
+def decontaminate(documents: DataFrame, items: DataFrame, **options) -> DataFrame:
+    """``documents`` free of benchmark passages, after one search.
+
+    A document that consists of them to a twentieth or more goes; from the
+    others they are cut.
+    """
+    found = find_passages(documents, items, into="_overlap", **options).filter(~contaminated("_overlap"))
+    return cut_found(found, "_overlap").drop("_overlap")
 
 
 def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -192,19 +192,20 @@ def with_long_id(documents: DataFrame) -> DataFrame:
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
     """``documents`` with one row of each group of near duplicates, the one with the smallest doc_id.
 
-    Of rows that repeat that id, one stays; a group whose rows all lack an id
-    keeps one of them.
+    Rows without an id come last.  Different texts may share an id: each is
+    judged by its own group, and a checksum of the text tells them apart.
     """
-    marked = stored(fingerprints(with_long_id(documents), shingle_words), "fingerprints")
-    groups = stored(fingerprint_groups(marked, radius), "fingerprint-groups")
-    kept = groups.select(F.col("component_id").alias("doc_id")).distinct()
-    ranked = documents.join(kept, "doc_id", "left_semi").select(documents.columns)
-    first = Window.partitionBy("doc_id").orderBy(F.col("text").asc_nulls_last())
-    ranked = ranked.withColumn("_copy", F.row_number().over(first)).filter("_copy = 1").drop("_copy")
-    without_id = documents.filter("doc_id is null").select(F.struct(*documents.columns).alias("row"), "text")
-    without_id = fingerprints(without_id, shingle_words, "row").join(groups.filter("component_id is null"), "fingerprint")
-    firsts = without_id.groupBy("component").agg(F.min_by("row", F.struct("row.text")).alias("row"))
-    return ranked.unionByName(firsts.select("row.*"))
+    checksum = F.xxhash64(F.col("text").cast("string"))
+    rows = documents.select(F.struct(F.col("doc_id").cast("long").alias("doc_id"), checksum.alias("text")).alias("row"), "text")
+    marked = stored(fingerprints(rows, shingle_words, "row"), "fingerprints")
+    groups = fingerprint_groups(marked.select("row.doc_id", "fingerprint"), radius)
+    order = F.struct(F.col("row.doc_id").isNull(), "row")
+    kept = marked.join(groups, "fingerprint").groupBy("component").agg(F.min_by("row", order).alias("row")).select(
+        F.col("row.doc_id").alias("_id"), F.col("row.text").alias("_text"))
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (checksum == F.col("_text"))
+    copies = Window.partitionBy("doc_id", checksum).orderBy(F.lit(0))
+    chosen = documents.join(kept, same, "left_semi").withColumn("_copy", F.row_number().over(copies))
+    return chosen.filter("_copy = 1").drop("_copy")
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
