@@ -7,6 +7,7 @@ written as Parquet and read as the next one's ``docs``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from veilflow.llm import decontamination, mixing, quality, simhash, token_files
 from veilflow.llm.files import stored
@@ -24,8 +25,9 @@ def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop the documents that contain benchmark passages."""
-    return decontamination.drop_contaminated(docs, read_table(spark, tables_dir, "benchmark"))
+    """Drop the documents that consist of benchmark passages to a twentieth or more; cut these from the others."""
+    clean = decontamination.decontaminate(docs, read_table(spark, tables_dir, "benchmark"))
+    return clean.withColumn("n_chars", F.coalesce(F.char_length("text").cast("long"), "n_chars"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
