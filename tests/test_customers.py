@@ -244,3 +244,38 @@ def test_cut_lines_parse_as_whole_ones(spark, small, odd):
         whole = F.from_csv("value", CUSTOMER_DDL, CSV_OPTIONS)
         cut = F.from_csv(first_csv_fields(F.col("value"), 3), CUSTOMER_DDL, CSV_OPTIONS)
         assert rows.where(~whole.eqNullSafe(cut)).count() == 0 < rows.count()
+
+
+def plain_release(rows, least):
+    """The release by plain counting: masks are widened for all waiting customers together."""
+    def mask(v, keep):
+        if v is None:
+            return None
+        cut = len(v) if len(v) < 4 else len(v) - keep
+        return "".join("X" if c in "0123456789" else c for c in v[:cut]) + v[cut:]
+
+    waiting, masks = {(card, cell) for _, card, cell in rows}, {}
+    for keep in (4, 3, 2, 1, 0):
+        groups = {}
+        for card, cell in waiting:
+            groups.setdefault((mask(card, keep), mask(cell, keep)), []).append((card, cell))
+        found = {customer: (*pair, keep) for pair, people in groups.items() if len(people) >= least for customer in people}
+        masks |= found
+        waiting -= found.keys()
+    return sorted((i, *masks[card, cell]) for i, card, cell in rows if (card, cell) in masks)
+
+
+def test_safe_release_equals_plain_counting(spark, small):
+    # Made-up numbers: groups that need no, some or all digits hidden, short and missing values, repeated lines.
+    rows = [(f"41{i:02}-1234", "555-0199") for i in range(6)] + [(f"77{i:02}-9{i}34", None) for i in range(5)]
+    rows += [("12", "3"), ("13", "4"), ("14", "5"), ("15", "6"), ("16", "7"), (None, None), ("lonely", "x1")] + [("4100-1234", "555-0199")] * 9
+    rows = [(i, *row) for i, row in enumerate(rows)]
+    df = spark.createDataFrame(rows, "line_id long, card string, cell string")
+    found = cu.safe_release(df, f"{tempfile.mkdtemp()}/steps")
+    assert sorted(map(tuple, found.collect())) == plain_release(rows, 5)
+    assert {r.kept for r in found.collect()} == {4, 2}
+
+    whole = parse_customer_lines(customers.lines(spark, small).where(is_plain_csv(F.col("value"))))
+    found = customers.safe_customer_release(spark, small)
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(
+        plain_release([(r.line_id, r.card, r.cell) for r in whole.collect()], 5), key=str)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from veilflow.functions.masks import mask_digits
 from veilflow.functions.text import csv_field_count
 from veilflow.functions.timefmt import jdbc_timestamp_text
 from veilflow.functions.tokens import row_token
+from veilflow.operators.sizing import bounded_broadcast
 from veilflow.sources.customers import parsed_customer
 
 
@@ -84,6 +86,38 @@ def masking_risk(customers: DataFrame) -> DataFrame:
     return pairs.groupBy("hidden_among").agg(F.count(F.lit(1)).alias("masked_pairs"), F.sum("lines").alias("lines"))
 
 
+def masked_to(value: Column, keep: int) -> Column:
+    """``value`` with at most its last ``keep`` characters readable, and none of one shorter than four."""
+    return F.when(F.char_length(value) < 4, mask_digits(value, 4)).otherwise(mask_digits(value, keep))
+
+
+def safe_release(lines: DataFrame, work_dir: str, least: int = 5) -> DataFrame:
+    """Masked lines in which at least ``least`` customers share every card and cell pair.
+
+    A customer is a distinct (card, cell), nulls being equal.  Those whose
+    masked pair is shared by enough others go out with their last four
+    characters; the rest are tried again with one character less, down to
+    none, and withheld if that doesn't help.  Returns line_id, the masked card
+    and cell, and ``kept``, the characters left readable.  Each step is
+    written to ``work_dir``, which keeps the next one's plan short.
+    """
+    waiting, released = lines.select("card", "cell").distinct(), []
+    for keep in (4, 3, 2, 1, 0):
+        masks = F.struct(masked_to(F.col("card"), keep).alias("card"), masked_to(F.col("cell"), keep).alias("cell"))
+        masked = waiting.select("card", "cell", masks.alias("masks"))
+        shared = masked.groupBy("masks").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least)
+        found = masked.join(bounded_broadcast(shared), "masks", "left").select(
+            "card", "cell", "masks", F.col("n").isNotNull().alias("safe"))
+        found.write.parquet(f"{work_dir}/keep-{keep}")
+        found = lines.sparkSession.read.schema(found.schema).parquet(f"{work_dir}/keep-{keep}")
+        released.append(found.where("safe").select(F.struct("card", "cell").alias("customer"), "masks",
+                                                   F.lit(keep).alias("kept")))
+        waiting = found.where("not safe")
+    rows = lines.select("line_id", F.struct("card", "cell").alias("customer"))
+    return rows.join(bounded_broadcast(reduce(DataFrame.union, released)), "customer").select(
+        "line_id", "masks.card", "masks.cell", "kept")
+
+
 def customer_line_quarantine(lines: DataFrame) -> DataFrame:
     """Lines that cannot be masked as the export expects, with the first reason.
 

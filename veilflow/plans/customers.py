@@ -141,6 +141,18 @@ def masking_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cu.masking_risk(parse_customer_lines(plain))
 
 
+def safe_customer_release(spark: SparkSession, tables_dir: str, out_dir: str | None = None, least: int = 5) -> DataFrame:
+    """Write the masked customer lines in which at least ``least`` customers share every pair; return them.
+
+    Lines with ambiguous quoting are left out.
+    """
+    out = out_dir or new_run_dir(spark, "safe-release")
+    plain = parse_customer_lines(lines(spark, tables_dir).where(is_plain_csv(F.col("value"))))
+    released = cu.safe_release(plain, f"{out}/steps", least)
+    released.write.parquet(f"{out}/released")
+    return spark.read.schema(released.schema).parquet(f"{out}/released")
+
+
 def customer_line_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the lines the export cannot mask, with a reason; return them."""
     out = out_dir or new_run_dir(spark, "customer-quarantine")
