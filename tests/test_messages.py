@@ -96,6 +96,16 @@ def test_archive_splits_a_large_batch(spark):
     assert len(files(1)) == 1
 
 
+def test_preview_prints_whole_rows(spark, capsys):
+    rows = [(i, "Q", i % 2, dt.datetime(2026, 3, 2, 0, i), "long text " * 50 + str(i), None) for i in range(6)]
+    df = spark.createDataFrame(rows, "msg_id long, queue_name string, batch_id long, arrival_ts timestamp, "
+                                     "body string, payload binary")
+    QueuePreview(tempfile.mkdtemp(), n=2, show=True)(df, 0)
+    printed = [line.split("\t") for line in capsys.readouterr().out.splitlines() if "long text" in line]
+    assert [line[:3] for line in printed] == [["0", "1", "0"], ["0", "2", "2"], ["1", "1", "1"], ["1", "2", "3"]]
+    assert printed[3][3] == rows[3][4]
+
+
 def test_archived_messages_keep_their_line_breaks(spark):
     texts = ["first\nsecond", "a\rb", "a\r\nb\n", "\n", "\x1bn", "\x1b\n\x1be", "C:\\new", "", " Type  "]
     rows = [(i, "Q", 0, dt.datetime(2026, 3, 2), text, None) for i, text in enumerate(texts)]

@@ -91,19 +91,6 @@ def batch_record_count(records: DataFrame) -> DataFrame:
     return records.groupBy("batch_id").agg(F.count(F.lit(1)).alias("records"))
 
 
-def batch_stats(records: DataFrame, parsed: bool = False) -> DataFrame:
-    """Per batch: raw record count and distinct users among its valid clicks.
-
-    One aggregation over the raw records, so a batch without valid clicks
-    still has a row (with 0 users).  Users are raw text: case counts and the
-    empty string is a user.  With ``parsed`` the input is ``click_rows``.
-    """
-    users = records.select("batch_id", "user_id") if parsed else valid_user(records)
-    return users.groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_distinct("user_id").alias("online_users"))
-
-
 def online_users(records: DataFrame) -> DataFrame:
     """Distinct users among the valid clicks of each batch; 0 when none."""
     return (valid_user(records).groupBy("batch_id")

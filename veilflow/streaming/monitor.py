@@ -69,7 +69,8 @@ class QueuePreview:
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         candidates = ranked_text_messages(batch, self.n)
         if self.show:
-            candidates.orderBy("batch_id", "rank").show(candidates.count(), truncate=False)
+            for row in candidates.orderBy("batch_id", "rank").toLocalIterator():  # a partition at a time
+                print(row["batch_id"], row["rank"], row["msg_id"], row["body"], sep="\t")
         _write_epoch(candidates, f"{self.out}/preview", epoch_id)
 
     def preview(self, spark: SparkSession) -> DataFrame:
