@@ -215,32 +215,38 @@ def test_quality_on_held_out_texts(spark):
 def test_windows_score_each_place_once():
     lengths = np.array([1, 64, 65, 300, 2])
     _, at, scored = attention.windows(lengths)
+    at = at[:, attention.CONTEXT:]
     assert np.bincount(at[scored], minlength=lengths.sum()).tolist() == [1] * lengths.sum()
 
 
 def test_attention_gradient_and_causality():
     model, random = attention.AttentionModel(), np.random.default_rng(0)
-    before, following = random.integers(0, 128, (2, 2, 64))
-    gradient = model.gradient(before, following, np.ones((2, 64), bool))["outer"][3, 5]
-    loss = []
-    for step in (0.01, -0.02):
-        model.weights["outer"][3, 5] += step
-        loss.append(-model.log_chances(before, following).mean())
-    assert (loss[0] - loss[1]) / 0.02 == pytest.approx(gradient, abs=1e-3)
-    first = model.log_chances(before, following)[:, :30]
-    before[:, 30:] = 0
-    assert np.allclose(first, model.log_chances(before, following)[:, :30], atol=1e-5)
+    before = random.integers(0, 5000, (2, attention.WINDOW))
+    following = random.integers(0, attention.CLASSES, (2, attention.STRIDE))
+    gradients = model.gradient(before, following, np.ones(following.shape, bool))
+    rank = int(before[0, 20])
+    for name, row in (("outer", 3), ("query", 3), ("key", 3), ("value", 3), ("places", 20),
+                      ("low", rank % attention.ROWS), ("high", rank // attention.ROWS)):
+        loss = []
+        for step in (0.01, -0.02):
+            model.weights[name][row, 5] += step
+            loss.append(-model.log_chances(before, following).mean())
+        model.weights[name][row, 5] += 0.01
+        assert (loss[0] - loss[1]) / 0.02 == pytest.approx(gradients[name][row, 5], abs=1e-3)
+    first = model.log_chances(before, following)[:, :14]
+    before[:, attention.CONTEXT + 14:] = 0
+    assert np.allclose(first, model.log_chances(before, following)[:, :14], atol=1e-5)
 
 
 def test_every_window_trains_the_model_once(spark):
     lengths, random = [1, 5, 64, 65, 400, 3000], np.random.default_rng(3)
     ids = [random.integers(0, 50, n).astype("<u2").tobytes() for n in lengths]
     batch = pa.RecordBatch.from_arrays([pa.array(range(len(ids))), pa.array(ids)], ["doc_id", "ids"])
-    rounds = [[*attention_scores.examples(iter([batch]), np.arange(50), k)]
+    rounds = [[*attention_scores.examples(iter([batch]), np.arange(50), np.arange(50), k)]
               for k in range(attention_scores.TRAINING_ROUNDS)]
     assert sum(counted.sum() for found in rounds for _, _, counted in found) == sum(lengths)
     single = spark.createDataFrame([(1, True, bytearray(ids[1]))], "doc_id long, trains boolean, ids binary")
-    learnt = attention_scores.train_model(single, np.arange(50))
+    learnt = attention_scores.train_model(single, np.arange(50), np.arange(50))
     assert not np.array_equal(learnt.vector(), attention.AttentionModel().vector())
 
 

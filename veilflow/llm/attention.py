@@ -1,23 +1,27 @@
-"""A small causal self-attention model over classes of subword ids, written and trained in numpy."""
+"""A small causal self-attention model over subword ids, written and trained in numpy."""
 
 from __future__ import annotations
 
 import numpy as np
 
-CLASSES, WIDTH, HIDDEN, WINDOW, STRIDE = 128, 16, 32, 64, 48
-SHAPES = {"tokens": (CLASSES, WIDTH), "places": (WINDOW, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH),
-          "value": (WIDTH, WIDTH), "inner": (2 * WIDTH, HIDDEN), "inner_bias": (HIDDEN,),
-          "outer": (HIDDEN, CLASSES), "outer_bias": (CLASSES,)}
-EARLIER = np.tri(WINDOW, dtype=np.float32)
+# A window scores STRIDE places, which also see the CONTEXT places before them.
+CLASSES, WIDTH, CONTEXT, STRIDE, ROWS = 64, 16, 16, 32, 256
+WINDOW = CONTEXT + STRIDE
+SHAPES = {"low": (ROWS, WIDTH), "high": (ROWS, WIDTH), "places": (WINDOW, WIDTH), "query": (WIDTH, WIDTH),
+          "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH), "outer": (2 * WIDTH, CLASSES), "outer_bias": (CLASSES,)}
+EARLIER = np.tri(STRIDE, WINDOW, CONTEXT, dtype=np.float32)
 # Logits are held within this distance of zero, so that their exponentials stay finite without finding each maximum.
 LIMIT = 40.0
 
 
 class AttentionModel:
-    """Predicts the class of the next id from those before it in a window.
+    """Predicts the class of the next id from the ids before it in a window.
 
-    One attention layer gathers from earlier places; a hidden layer reads the
-    current token beside what was gathered.
+    Ids are given as ranks below ROWS ** 2, frequent ones first.  A rank's
+    vector is the sum of two learnt rows, one for its quotient by ROWS and one
+    for the remainder, so each id has its own vector and few rows are learnt.
+    One attention layer gathers from earlier places; the output reads the
+    current id beside what was gathered.
     """
 
     def __init__(self, seed: int = 5):
@@ -35,58 +39,55 @@ class AttentionModel:
             at += int(np.prod(shape))
         return self
 
-    def forward(self, classes: np.ndarray) -> tuple:
-        """The logits of each next class, and what the backward pass needs, for rows of WINDOW classes."""
-        w = self.weights
-        x = w["tokens"].take(classes, 0)
+    def forward(self, ranks: np.ndarray) -> tuple:
+        """The logits of the class after each of the last STRIDE places, and what the backward pass needs."""
+        w, n = self.weights, len(ranks)
+        x = w["low"].take(ranks % ROWS, 0)
+        x += w["high"].take(ranks // ROWS, 0)
         x += w["places"]
-        q, k, v = x @ w["query"], x @ w["key"], x @ w["value"]
-        look = (q * np.float32(WIDTH ** -0.5)) @ k.transpose(0, 2, 1)
+        here, flat = x[:, CONTEXT:].reshape(-1, WIDTH), x.reshape(-1, WIDTH)
+        q = (here @ (w["query"] * np.float32(WIDTH ** -0.5))).reshape(n, STRIDE, WIDTH)
+        k, v = ((flat @ w[name]).reshape(n, WINDOW, WIDTH) for name in ("key", "value"))
+        look = q @ k.transpose(0, 2, 1)
         exponentials(look)
         look *= EARLIER
         weight = row_sums(look)
-        both = np.concatenate([x, look @ v / weight], 2)
-        hidden = both @ w["inner"]
-        hidden += w["inner_bias"]
-        np.maximum(hidden, 0, out=hidden)
-        logits = hidden @ w["outer"]
+        both = np.concatenate([here, (look @ v / weight).reshape(-1, WIDTH)], 1)
+        logits = both @ w["outer"]
         logits += w["outer_bias"]
-        return logits, (x, q, k, v, look, weight, both, hidden)
+        return logits, (flat, here, q, k, v, look, weight, both)
 
-    def log_chances(self, classes: np.ndarray, following: np.ndarray) -> np.ndarray:
+    def log_chances(self, ranks: np.ndarray, following: np.ndarray) -> np.ndarray:
         """The natural log chance of each ``following`` class."""
-        logits, _ = self.forward(classes)
-        wanted = np.take_along_axis(logits, following[..., None], 2).clip(-LIMIT, LIMIT)
-        return (wanted - np.log(row_sums(exponentials(logits))))[..., 0]
+        logits, _ = self.forward(ranks)
+        wanted = logits[np.arange(len(logits)), following.ravel()].clip(-LIMIT, LIMIT)
+        return (wanted - np.log(row_sums(exponentials(logits))[:, 0])).reshape(following.shape)
 
-    def gradient(self, classes: np.ndarray, following: np.ndarray, counted: np.ndarray) -> dict[str, np.ndarray]:
+    def gradient(self, ranks: np.ndarray, following: np.ndarray, counted: np.ndarray) -> dict[str, np.ndarray]:
         """The gradient of the mean loss over the ``counted`` places."""
         w = self.weights
-        d_logits, (x, q, k, v, look, weight, both, hidden) = self.forward(classes)
+        d_logits, (flat, here, q, k, v, look, weight, both) = self.forward(ranks)
+        exponentials(d_logits)
+        share = (counted / np.float32(max(1, counted.sum()))).astype(np.float32).reshape(-1, 1)
+        d_logits *= share / row_sums(d_logits)
+        d_logits[np.arange(len(d_logits)), following.ravel()] -= share[:, 0]
+        d_both = d_logits @ w["outer"].T
+        d_seen = d_both[:, WIDTH:].reshape(q.shape)
         look /= weight
-        d_logits /= row_sums(exponentials(d_logits))
-        np.put_along_axis(d_logits, following[..., None],
-                          np.take_along_axis(d_logits, following[..., None], 2) - 1, 2)
-        d_logits *= (counted / np.float32(max(1, counted.sum()))).astype(np.float32)[..., None]
-        flat = lambda a: a.reshape(-1, a.shape[-1])
-        d_hidden = (d_logits @ w["outer"].T) * (hidden > 0)
-        d_both = d_hidden @ w["inner"].T
-        d_x, d_seen = d_both[..., :WIDTH].copy(), d_both[..., WIDTH:]
         d_look = d_seen @ v.transpose(0, 2, 1)
         d_look -= row_sums(d_look * look)
         d_look *= look
-        d_score = d_look * np.float32(WIDTH ** -0.5)
-        parts = {"query": d_score @ k, "key": d_score.transpose(0, 2, 1) @ q, "value": look.transpose(0, 2, 1) @ d_seen}
-        found = {name: flat(x).T @ flat(d) for name, d in parts.items()}
-        for name, d in parts.items():
-            d_x += d @ w[name].T
-        tokens = np.stack([np.bincount(classes.ravel(), column, CLASSES) for column in flat(d_x).T], 1).astype(np.float32)
-        return found | {"tokens": tokens, "places": d_x.sum(0), "inner": flat(both).T @ flat(d_hidden),
-                        "inner_bias": flat(d_hidden).sum(0), "outer": flat(hidden).T @ flat(d_logits),
-                        "outer_bias": flat(d_logits).sum(0)}
+        d_q = (d_look @ k).reshape(-1, WIDTH) * np.float32(WIDTH ** -0.5)
+        d_k = (d_look.transpose(0, 2, 1) @ q).reshape(-1, WIDTH)
+        d_v = (look.transpose(0, 2, 1) @ d_seen).reshape(-1, WIDTH)
+        d_x = (d_k @ w["key"].T + d_v @ w["value"].T).reshape(len(ranks), WINDOW, WIDTH)
+        d_x[:, CONTEXT:] += (d_both[:, :WIDTH] + d_q @ w["query"].T).reshape(q.shape)
+        return {"low": summed_rows(ranks % ROWS, d_x), "high": summed_rows(ranks // ROWS, d_x), "places": d_x.sum(0),
+                "query": here.T @ d_q, "key": flat.T @ d_k, "value": flat.T @ d_v,
+                "outer": both.T @ d_logits, "outer_bias": np.ones(len(d_logits), np.float32) @ d_logits}
 
     def train(self, batches, rate: float = 0.01) -> int:
-        """Fit to batches of (classes, following, counted) with Adam; returns the number of batches."""
+        """Fit to batches of (ranks, following, counted) with Adam; returns the number of batches."""
         first = {n: np.zeros(s, np.float32) for n, s in SHAPES.items()}
         second, step = {n: np.zeros(s, np.float32) for n, s in SHAPES.items()}, 0
         for step, batch in enumerate(batches, 1):
@@ -109,17 +110,24 @@ def row_sums(values: np.ndarray) -> np.ndarray:
     return values @ np.ones((values.shape[-1], 1), values.dtype)
 
 
+def summed_rows(rows: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The sum of the ``values`` that belong to each of ROWS rows."""
+    cells = rows.reshape(-1, 1) * WIDTH + np.arange(WIDTH)
+    return np.bincount(cells.ravel(), values.ravel(), ROWS * WIDTH).reshape(ROWS, WIDTH).astype(np.float32)
+
+
 def windows(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Overlapping windows over texts of some lengths that lie one after another.
 
     Returns the text of each window, the positions it covers (kept within the
-    text) and which of them it scores.  Every position is scored once: by the
-    first window, or with at least WINDOW - STRIDE positions before it.
+    text) and which of its last STRIDE positions it scores.  Every position is
+    scored once, with at least CONTEXT positions before it where the text has
+    them.
     """
-    counts = 1 + np.maximum(0, -(-(lengths - WINDOW) // STRIDE))
+    counts = -(-lengths // STRIDE)
     text = np.repeat(np.arange(len(lengths)), counts)
     number = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
-    inside = number[:, None] * STRIDE + np.arange(WINDOW)
-    scored = (inside < lengths[text, None]) & ((number[:, None] == 0) | (np.arange(WINDOW) >= WINDOW - STRIDE))
+    inside = number[:, None] * STRIDE + np.arange(-CONTEXT, STRIDE)
     begins = np.cumsum(lengths) - lengths
-    return text, begins[text, None] + np.minimum(inside, lengths[text, None] - 1), scored
+    return (text, begins[text, None] + np.clip(inside, 0, lengths[text, None] - 1),
+            inside[:, CONTEXT:] < lengths[text, None])

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veilflow.llm.attention import CLASSES, AttentionModel, windows
+from veilflow.llm.attention import CLASSES, CONTEXT, AttentionModel, windows
 from veilflow.llm.files import stored
 from veilflow.llm.token_files import word_encoder
 from veilflow.sources.tables import read_table
@@ -124,8 +124,8 @@ def streams(batches: Iterator[pa.RecordBatch], texts: int = 500) -> Iterator[tup
                    np.frombuffer(b"".join(ids), "<u2"))
 
 
-def id_classes(tokens: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each of ``size`` subword ids, and the log share of each id within its class.
+def id_classes(tokens: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each of ``size`` subword ids' rank by frequency, its class, and its log share within the class.
 
     Half of the classes hold one of the most frequent ids each; the others
     are groups of ids whose neighbours are alike.
@@ -151,6 +151,7 @@ def id_classes(tokens: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     company /= np.maximum(counts, 1)[:, None]
     classes = np.full(size, CLASSES - 1)
     order = np.argsort(-counts, kind="stable")
+    ranks = np.argsort(order)
     single, rest = order[:CLASSES // 2], order[CLASSES // 2:]
     classes[single] = np.arange(len(single))
     rest = rest[counts[rest] > 0]
@@ -163,7 +164,7 @@ def id_classes(tokens: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
                                 for k in range(SKETCH)], 1) / np.maximum(weight, 1)[:, None]
         classes[rest] = CLASSES // 2 + near
     smooth = counts + 0.5
-    return classes, np.log(smooth / np.bincount(classes, smooth, CLASSES)[classes])
+    return ranks, classes, np.log(smooth / np.bincount(classes, smooth, CLASSES)[classes])
 
 
 def pair_counts(tokens: DataFrame, size: int) -> DataFrame:
@@ -185,41 +186,40 @@ def pair_counts(tokens: DataFrame, size: int) -> DataFrame:
     return tokens.filter("trains").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
 
 
-def previous(classes: np.ndarray, lengths: np.ndarray, end: int) -> np.ndarray:
+def previous(ids: np.ndarray, lengths: np.ndarray, end: int) -> np.ndarray:
     """What stands before each position; a text begins after an end."""
-    before = np.roll(classes, 1)
+    before = np.roll(ids, 1)
     before[np.cumsum(lengths) - lengths] = end
     return before
 
 
-def examples(batches: Iterator[pa.RecordBatch], classes: np.ndarray,
+def examples(batches: Iterator[pa.RecordBatch], ranks: np.ndarray, classes: np.ndarray,
              number: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """What the model learns from in one round: classes, those that follow, and which places count.
+    """What the model learns from in one round: ranks of ids, the classes that follow, and which places count.
 
     The sum of its ids deals each window to one of the rounds, so that all
     rounds together go through every window once, however the texts are split
     among tasks.
     """
     for _, lengths, ids in streams(batches):
-        following = classes[ids]
-        before = previous(following, lengths, int(classes[-1]))
+        before = previous(ranks[ids], lengths, int(ranks[-1]))
         _, at, scored = windows(lengths)
         chosen = np.flatnonzero(ids[at].sum(1) % TRAINING_ROUNDS == number)
         for k in range(0, len(chosen), 64):
-            some = chosen[k:k + 64]
-            yield before[at[some]], following[at[some]], scored[some]
+            some = at[chosen[k:k + 64]]
+            yield before[some], classes[ids[some[:, CONTEXT:]]], scored[chosen[k:k + 64]]
 
 
-def train_model(tokens: DataFrame, classes: np.ndarray) -> AttentionModel:
+def train_model(tokens: DataFrame, ranks: np.ndarray, classes: np.ndarray) -> AttentionModel:
     """Train on every window of every training text; each round averages what the tasks have learnt."""
     model = AttentionModel()
     for number in range(TRAINING_ROUNDS):
-        shared = tokens.sparkSession.sparkContext.broadcast((classes, model.vector()))
+        shared = tokens.sparkSession.sparkContext.broadcast((ranks, classes, model.vector()))
 
         def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            classes, start = shared.value
+            ranks, classes, start = shared.value
             local = AttentionModel().load(start)
-            steps = local.train(examples(batches, classes, number), rate=0.01 / (1 + number))
+            steps = local.train(examples(batches, ranks, classes, number), rate=0.01 / (1 + number))
             vector = local.vector().astype(float) * steps
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(vector))), pa.array(vector),
                                               pa.array(np.full(len(vector), steps))], ["at", "sum", "steps"])
@@ -231,8 +231,8 @@ def train_model(tokens: DataFrame, classes: np.ndarray) -> AttentionModel:
     return model
 
 
-def attention_scores(tokens: DataFrame, classes: np.ndarray, shares: np.ndarray, model: AttentionModel,
-                     counts: DataFrame) -> DataFrame:
+def attention_scores(tokens: DataFrame, ranks: np.ndarray, classes: np.ndarray, shares: np.ndarray,
+                     model: AttentionModel, counts: DataFrame) -> DataFrame:
     """doc_id and ``score``, the log10 chance of each whole text; ``counts`` are those of all pairs."""
     size = len(classes)
     common = frequent(counts, FREQUENT_PAIRS).orderBy("pair").toArrow()
@@ -240,19 +240,19 @@ def attention_scores(tokens: DataFrame, classes: np.ndarray, shares: np.ndarray,
     seen = np.zeros(size)
     seen[firsts["id"].to_numpy()] = firsts["n"].to_numpy()
     shared = tokens.sparkSession.sparkContext.broadcast(
-        (classes, shares, model.vector(), common["pair"].to_numpy(), common["n"].to_numpy(), seen))
+        (ranks, classes, shares, model.vector(), common["pair"].to_numpy(), common["n"].to_numpy(), seen))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes, shares, vector, pairs, times, seen = shared.value
+        ranks, classes, shares, vector, pairs, times, seen = shared.value
         model = AttentionModel().load(vector)
         for doc_ids, lengths, ids in streams(batches):
-            following = classes[ids]
-            before = previous(following, lengths, int(classes[-1]))
+            before = previous(ranks[ids], lengths, int(ranks[-1]))
             _, at, scored = windows(lengths)
             logs = shares[ids]
-            for k in range(0, len(at), 16):  # few windows at a time, so that the work stays in the CPU's cache
-                some, mask = at[k:k + 16], scored[k:k + 16]
-                logs[some[mask]] += model.log_chances(before[some], following[some])[mask]
+            for k in range(0, len(at), 32):  # few windows at a time, so that the work stays in the CPU's cache
+                some, mask = at[k:k + 32], scored[k:k + 32]
+                places = some[:, CONTEXT:]
+                logs[places[mask]] += model.log_chances(before[some], classes[ids[places]])[mask]
             first = previous(ids, lengths, size - 1).astype(np.int64)
             chance, wanted = PRIOR * np.exp(logs), first * size + ids
             rare = np.ones(len(ids), bool)
@@ -287,9 +287,9 @@ def score_documents(documents: DataFrame, trains: Column, tokenizer_file: str) -
                                  F.coalesce(trains, F.lit(True)).alias("trains"))
     tokens = stored(subwords(documents, tokenizer_file), "subwords")
     size = word_encoder(tokenizer_file).tokenizer.get_vocab_size()
-    classes, shares = id_classes(tokens, size)
+    ranks, classes, shares = id_classes(tokens, size)
     counts = stored(pair_counts(tokens, size), "pair-counts")
-    scores = attention_scores(tokens, classes, shares, train_model(tokens, classes), counts)
+    scores = attention_scores(tokens, ranks, classes, shares, train_model(tokens, ranks, classes), counts)
     base = frequency_scores(documents.select("doc_id", "text"), documents.filter("trains"))
     same = base.doc_id.eqNullSafe(scores.doc_id)
     return base.join(scores, same).select(base["*"], "score")
