@@ -10,12 +10,14 @@ back, so every reader sees the same tokens.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veilflow.functions.text import is_plain_csv
 from veilflow.operators import customers as cu
+from veilflow.operators.people import link_people
 from veilflow.session import new_run_dir
 from veilflow.sinks.files import (
     quoted_csv_line,
@@ -153,6 +155,18 @@ def safe_customer_release(spark: SparkSession, tables_dir: str, out_dir: str | N
     return spark.read.schema(released.schema).parquet(f"{out}/released")
 
 
+def link_customers(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write a random token for every customer line, the same on all lines of one person; return the rows.
+
+    Lines with ambiguous quoting and empty lines are left out.
+    """
+    out = out_dir or new_run_dir(spark, "linked-customers")
+    plain = lines(spark, tables_dir).where(is_plain_csv(F.col("value")) & (F.col("value") != ""))
+    linked = link_people(parse_customer_lines(plain), out, uuid.uuid4().hex)
+    linked.write.parquet(f"{out}/lines")
+    return spark.read.schema(linked.schema).parquet(f"{out}/lines")
+
+
 def customer_line_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the lines the export cannot mask, with a reason; return them."""
     out = out_dir or new_run_dir(spark, "customer-quarantine")
