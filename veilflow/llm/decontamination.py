@@ -2,7 +2,8 @@
 
 Every run of ``width`` consecutive words of a benchmark item is a window (an
 item of fewer words is one window).  The windows are broadcast as a hash set,
-in blocks of bounded size, and every document is scanned once per block.
+in blocks of bounded size, and every document is scanned once per block.  Tasks
+hold one block at a time.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from veilflow.llm.files import stored
 from veilflow.sources.tables import read_table
 
 # Words are runs of a-z, 0-9 and non-ASCII characters, after lower-casing A-Z.
@@ -89,7 +91,7 @@ def window_blocks(items: DataFrame, width: int, block_chars: int) -> Iterator[Wi
         yield WindowSet(block, width)
 
 
-def find_passages(documents: DataFrame, items: DataFrame, width: int = 13, block_chars: int = 20_000_000,
+def find_passages(documents: DataFrame, items: DataFrame, width: int = 13, block_chars: int = 2_000_000,
                   into: str = "overlap") -> DataFrame:
     """``documents`` with a struct column of what their texts share with the items.
 
@@ -121,8 +123,15 @@ def find_passages(documents: DataFrame, items: DataFrame, width: int = 13, block
                 yield batch.set_column(at, pa.field(into, kind), pa.array(rows, kind))
         return add
 
-    for windows in [*window_blocks(items, width, block_chars)] or [WindowSet([], width)]:
-        found = found.mapInArrow(scan(spark.sparkContext.broadcast(windows)), found.schema)
+    held = None
+    for windows in window_blocks(items, width, block_chars):
+        if held is not None:  # what the last block found is written, so that its windows can go
+            found = stored(found, "passages")
+            held.destroy()
+        held = spark.sparkContext.broadcast(windows)
+        found = found.mapInArrow(scan(held), found.schema)
+    if held is None:
+        found = found.mapInArrow(scan(spark.sparkContext.broadcast(WindowSet([], width))), found.schema)
     return found
 
 
