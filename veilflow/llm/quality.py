@@ -112,8 +112,9 @@ def fit_quality(documents: DataFrame, labels: DataFrame, max_rows: int = MAX_ROW
     mixed = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1_000_000))
     chosen = labels.filter(mixed < int(share * 1_000_000)).select(
         "doc_id", F.col("label").cast("double").alias("label"), (mixed % 5 == 0).alias("calibrates"))
-    # The labels are few enough to broadcast, so no text is shuffled.  Few parts bound what the driver gathers.
-    rows = measured(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")).coalesce(FIT_PARTS)
+    # The labels are few enough to broadcast, so no text is shuffled, and each scan task measures its own texts.  The
+    # numbers are then dealt to few parts, which bounds what the driver gathers.
+    rows = measured(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")).repartition(FIT_PARTS)
     rows = rows.persist()  # read three times
 
     def gathered(df: DataFrame, work, width: int) -> np.ndarray:
