@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from veilflow.llm.components import connected_components
 from veilflow.llm.files import stored
+from veilflow.operators.components import connected_components
+from veilflow.session import new_run_dir
 from veilflow.sources.tables import read_table
 
 BITS = 64
@@ -167,7 +168,7 @@ def fingerprint_groups(marked: DataFrame, radius: int) -> DataFrame:
     ``component_id`` is null if no document of the component has an id.
     """
     firsts = stored(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    joined = connected_components(fingerprint_links(firsts, radius))
+    joined = connected_components(fingerprint_links(firsts, radius), new_run_dir(firsts.sparkSession, "links"))
     classes = firsts.join(joined, firsts.fingerprint == joined.node, "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
     smallest = classes.groupBy("component").agg(F.min("first_id").alias("component_id"))
