@@ -29,8 +29,9 @@ SKETCH = 8
 FREQUENT_WORDS = 200_000
 # Pairs of neighbouring ids whose counts are broadcast, at most; all others are looked up by a join.
 FREQUENT_PAIRS = 1_000_000
-# How many sightings of an id the attention model's opinion of its successor is worth.
-PRIOR = 30.0
+# How many sightings the attention model's opinion is worth for each different successor an id has been seen with: the
+# more varied they are, the less their counts say about the next one.
+SIGHTINGS = 2.0
 TRAINING_ROUNDS = 3
 
 
@@ -236,14 +237,16 @@ def attention_scores(tokens: DataFrame, ranks: np.ndarray, classes: np.ndarray,
     """doc_id and ``score``, the log10 chance of each whole text; ``counts`` are those of all pairs."""
     size = len(classes)
     common = frequent(counts, FREQUENT_PAIRS).orderBy("pair").toArrow()
-    firsts = counts.groupBy(F.expr(f"pair div {size}").alias("id")).agg(F.sum("n").alias("n")).toArrow()  # a row per id
-    seen = np.zeros(size)
+    firsts = counts.groupBy(F.expr(f"pair div {size}").alias("id")).agg(
+        F.sum("n").alias("n"), F.count("*").alias("successors")).toArrow()  # a row per id
+    seen, prior = np.zeros(size), np.ones(size)
     seen[firsts["id"].to_numpy()] = firsts["n"].to_numpy()
+    prior[firsts["id"].to_numpy()] += SIGHTINGS * firsts["successors"].to_numpy()
     shared = tokens.sparkSession.sparkContext.broadcast(
-        (ranks, classes, shares, model.vector(), common["pair"].to_numpy(), common["n"].to_numpy(), seen))
+        (ranks, classes, shares, model.vector(), common["pair"].to_numpy(), common["n"].to_numpy(), seen, prior))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks, classes, shares, vector, pairs, times, seen = shared.value
+        ranks, classes, shares, vector, pairs, times, seen, prior = shared.value
         model = AttentionModel().load(vector)
         for doc_ids, lengths, ids in streams(batches):
             before = previous(ranks[ids], lengths, int(ranks[-1]))
@@ -254,13 +257,13 @@ def attention_scores(tokens: DataFrame, ranks: np.ndarray, classes: np.ndarray,
                 places = some[:, CONTEXT:]
                 logs[places[mask]] += model.log_chances(before[some], classes[ids[places]])[mask]
             first = previous(ids, lengths, size - 1).astype(np.int64)
-            chance, wanted = PRIOR * np.exp(logs), first * size + ids
+            chance, wanted = prior[first] * np.exp(logs), first * size + ids
             rare = np.ones(len(ids), bool)
             if len(pairs):
                 near = np.minimum(np.searchsorted(pairs, wanted), len(pairs) - 1)
                 rare = pairs[near] != wanted
                 chance += times[near] * ~rare
-            logs = np.log10(np.where(rare, 1, chance)) - np.log10(PRIOR + seen[first])
+            logs = np.log10(np.where(rare, 1, chance)) - np.log10(prior[first] + seen[first])
             begins = np.cumsum(lengths) - lengths
             ends = np.concatenate([[0], np.cumsum(np.add.reduceat(rare, begins, dtype=np.int32))]).astype(np.int32)
             yield pa.RecordBatch.from_arrays([
