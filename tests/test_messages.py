@@ -96,6 +96,17 @@ def test_archive_splits_a_large_batch(spark):
     assert len(files(1)) == 1
 
 
+def test_archive_of_many_batches_is_found_by_its_index(spark):
+    df = spark.range(60).selectExpr("id msg_id", "id batch_id", "concat('m', id) body", "cast(null as binary) payload")
+    archive = BatchArchive(tempfile.mkdtemp())
+    for _ in range(2):  # the second one is a replay
+        archive(df, 0)
+    back = archive.read_back(spark)
+    assert len(back.inputFiles()) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sorted((r.batch_id, r.text) for r in back.collect()) == [(i, f"m{i}") for i in range(60)]
+    assert spark.read.text(archive.out).count() == 60
+
+
 def test_preview_prints_whole_rows(spark, capsys):
     rows = [(i, "Q", i % 2, dt.datetime(2026, 3, 2, 0, i), "long text " * 50 + str(i), None) for i in range(6)]
     df = spark.createDataFrame(rows, "msg_id long, queue_name string, batch_id long, arrival_ts timestamp, "

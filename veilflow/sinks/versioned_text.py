@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CHUNK = 1 << 20
-FILES_AT_ONCE = 200
+BYTES_AT_ONCE = 8 << 20
 
 
 def _own_folder(folder: str) -> tuple[fs.FileSystem, str, str]:
@@ -103,6 +103,49 @@ def write_log_segment(entries: DataFrame, folder: str) -> DataFrame:
         write, f"{schema}, path string, size long, start long")
 
 
+def write_folder_files(lines: DataFrame, folder: str, tasks: int) -> DataFrame:
+    """Write ``lines`` (batch_id, name, line) as UTF-8 files, each at its ``name`` below ``folder``.
+
+    A file is written by one task, beside its place under a hidden name, and
+    then moved there, so a repeated task or run replaces it whole.  Returns
+    batch_id and ``path`` with the places of the file's pieces (``start`` and
+    ``size``, in bytes), for ``read_lines``.
+    """
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage = name = out = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            storage, local = fs.FileSystem.from_uri(folder) if storage is None else (storage, local)
+            ids, names = batch.column("batch_id").to_numpy(), batch.column("name").dictionary_encode()
+            kinds, (offsets, data) = names.indices.to_numpy(), _text_cuts(batch.column("line"))
+            starts, places = np.flatnonzero(kinds[1:] != kinds[:-1]) + 1, []
+            for at, end in zip([0, *starts], [*starts, len(ids)]):
+                found = names.dictionary[kinds[at]].as_py()
+                if found != name:
+                    if out is not None:
+                        out.close()
+                        storage.move(beside, f"{local}/{name}")
+                    name, written = found, 0
+                    parent, _, last = f"{local}/{name}".rpartition("/")
+                    beside = f"{parent}/.{last}.{TaskContext.get().taskAttemptId()}"
+                    storage.create_dir(parent, recursive=True)
+                    out = storage.open_output_stream(beside)
+                size = int(offsets[end] - offsets[at])
+                out.write(data[offsets[at]:offsets[end]])
+                places.append((ids[at], f"{folder}/{name}", written, size))
+                written += size
+            columns = zip(("batch_id", "path", "start", "size"), zip(*places))
+            yield pa.RecordBatch.from_pydict({column: list(values) for column, values in columns})
+        if out is not None:
+            out.close()
+            storage.move(beside, f"{local}/{name}")
+
+    dealt = lines.repartition(tasks, "batch_id", "name").sortWithinPartitions("batch_id", "name")
+    ended = dealt.select(F.col("batch_id").cast("long"), "name", F.concat("line", F.lit("\n")).alias("line"))
+    return ended.mapInArrow(write, "batch_id long, path string, start long, size long")
+
+
 def read_lines(places: DataFrame) -> DataFrame:
     """The lines of files or parts of files, with ``at``, their number from 0.
 
@@ -114,21 +157,24 @@ def read_lines(places: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         source = open_path = None
         for batch in batches:
-            for first in range(0, batch.num_rows, FILES_AT_ONCE):
-                part = batch.slice(first, FILES_AT_ONCE)
-                rows, numbers, found = [], [], []
-                for row, place in enumerate(part.to_pylist()):
-                    if place["path"] != open_path:
-                        storage, local = fs.FileSystem.from_uri(place["path"])
-                        source, open_path = storage.open_input_file(local), place["path"]
-                    source.seek(place.get("start") or 0)
-                    lines = source.read(place.get("size")).decode().split("\n")[:-1]
-                    found += lines
-                    numbers += range(len(lines))
-                    rows += [row] * len(lines)
-                same = part.select(kept).take(pa.array(rows, pa.int64()))
-                yield pa.RecordBatch.from_arrays([*same.columns, pa.array(numbers, pa.int32()), pa.array(found, pa.string())],
-                                                 [*kept, "at", "line"])
+            rows, numbers, found, held = [], [], [], 0
+            for row, place in enumerate(batch.to_pylist()):
+                if place["path"] != open_path:
+                    storage, local = fs.FileSystem.from_uri(place["path"])
+                    source, open_path = storage.open_input_file(local), place["path"]
+                source.seek(place.get("start") or 0)
+                text = source.read(place.get("size"))
+                lines = text.split(b"\n")[:-1]
+                found += lines
+                numbers += range(len(lines))
+                rows += [row] * len(lines)
+                held += len(text)
+                if held >= BYTES_AT_ONCE or row == batch.num_rows - 1:
+                    same = batch.select(kept).take(pa.array(rows, pa.int64()))
+                    yield pa.RecordBatch.from_arrays(
+                        [*same.columns, pa.array(numbers, pa.int32()), pa.array(found, pa.binary()).view(pa.string())],
+                        [*kept, "at", "line"])
+                    rows, numbers, found, held = [], [], [], 0
 
     schema = "".join(f"{f.name} {f.dataType.simpleString()}, " for f in places.select(kept).schema)
     tasks = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # opening files takes longer than their bytes

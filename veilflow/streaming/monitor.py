@@ -20,6 +20,7 @@ from veilflow.operators.messages import (
     union_streams,
     with_text,
 )
+from veilflow.sinks.versioned_text import read_lines, write_folder_files
 from veilflow.sources.tables import read_written
 from veilflow.streaming.batches import process_batches
 
@@ -138,7 +139,11 @@ class BatchArchive:
     own parts.  A part is written by one task
     while it has at most ``rows_per_file`` rows; a larger one is split into
     slices of about that size, written by separate tasks into the same
-    folder, so a hot batch never lands on one task.
+    folder, so a hot batch never lands on one task.  ``rows_per_file`` must
+    stay the same when a run restarts on its checkpoint.
+
+    Batches are many and mostly small, so ``_index/`` lists where their lines
+    are, which spares readers a search through all folders.
     """
 
     def __init__(self, out_dir: str, rows_per_file: int = 1_000_000):
@@ -146,24 +151,24 @@ class BatchArchive:
         self.rows_per_file = rows_per_file
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        rows = with_text(batch).select("batch_id", "msg_id", one_line(F.coalesce("text", F.lit(""))).alias("value"))
+        rows = with_text(batch).select("batch_id", "msg_id", one_line(F.coalesce("text", F.lit(""))).alias("line"))
         # Slices per batch from its row count: one row per batch, which Spark
         # broadcasts if it is small enough.
         slices = (rows.groupBy("batch_id").count()
                   .select("batch_id", F.ceil(F.col("count") / self.rows_per_file).cast("int").alias("slices")))
-        sliced = rows.join(slices, "batch_id").withColumn(
-            "slice", F.pmod(F.xxhash64("msg_id", "value"), F.col("slices")))
+        part = F.pmod(F.xxhash64("msg_id", "line"), F.col("slices"))
+        name = F.format_string(f"batch_id=%d/epoch={epoch_id}/part-%05d.txt", "batch_id", part)
         # The task count is fixed rather than left to adaptive coalescing:
         # the cost here is one file per batch, so folders are spread over all
         # tasks even when the rows themselves are few.
         tasks = int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        (sliced.repartition(tasks, "batch_id", "slice").select(
-            "batch_id", F.lit(epoch_id).cast("long").alias("epoch"), "value")
-         .write.mode("overwrite").options(**DYNAMIC).partitionBy("batch_id", "epoch").text(self.out))
+        lines = rows.join(slices, "batch_id").select("batch_id", name.alias("name"), "line")
+        _write_epoch(write_folder_files(lines, self.out, tasks), f"{self.out}/_index/places", epoch_id)
 
     def read_back(self, spark: SparkSession) -> DataFrame:
-        return read_written(spark, self.out, "value string, batch_id long, epoch long", "text").select(
-            "batch_id", from_one_line(F.col("value")).alias("text"))
+        places = read_written(spark, f"{self.out}/_index/places",
+                              "batch_id long, path string, start long, size long, epoch long").drop("epoch")
+        return read_lines(places).select("batch_id", from_one_line(F.col("line")).alias("text"))
 
 
 def queue_monitor(streams: list[DataFrame], out_dir: str, checkpoint: str | None = None,
