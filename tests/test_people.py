@@ -65,6 +65,18 @@ def test_people_equal_merged_sets(spark):
     assert link_people(df.limit(0), f"{tempfile.mkdtemp()}/c", "c").count() == 0
 
 
+def test_lines_are_read_once_for_the_links_and_once_for_the_result(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def line(i):
+        seen.add(1)
+        return i, f"4000{i // 2:05}", f"555{i:05}"  # made-up numbers
+
+    df = spark.createDataFrame(spark.sparkContext.parallelize(range(40), 2).map(line), "line_id long, card string, cell string")
+    assert len({r.person_id for r in link_people(df, f"{tempfile.mkdtemp()}/a", "a").collect()}) == 20
+    assert seen.value <= 80
+
+
 def test_linked_export(spark, small, odd):
     for tables_dir in (small, odd):
         plain = customers.lines(spark, tables_dir).where(is_plain_csv(F.col("value")) & (F.col("value") != ""))

@@ -34,24 +34,28 @@ def link_people(lines: DataFrame, work_dir: str, run_id: str, most: int = 10) ->
     """
     lines = lines.select("line_id", F.struct(number_of(F.col("card")).alias("card"),
                                              number_of(F.col("cell")).alias("cell")).alias("numbers"))
-    pairs = lines.groupBy("numbers").agg(F.min("line_id").alias("first"))
+    pairs = lines.groupBy("numbers").agg(F.min("line_id").alias("first"), F.count(F.lit(1)).alias("lines"))
+    pairs.write.parquet(f"{work_dir}/numbers")  # several steps read them, and lines are costly to parse and shuffle again
+    pairs = lines.sparkSession.read.schema(pairs.schema).parquet(f"{work_dir}/numbers")
 
     def nodes(kind: str, other: str) -> DataFrame:
         found = pairs.where(F.col(f"numbers.{kind}").isNotNull()).groupBy(F.col(f"numbers.{kind}").alias(kind)).agg(
             F.min("first").alias(f"{kind}_node"), F.count(f"numbers.{other}").alias("others"))
         return bounded_broadcast(found.where(F.col("others") <= most).drop("others"))
 
-    known = pairs.select("numbers", "numbers.*").join(nodes("card", "cell"), "card", "left").join(
+    known = pairs.select("numbers", "lines", "numbers.*").join(nodes("card", "cell"), "card", "left").join(
         nodes("cell", "card"), "cell", "left").select(
-        "numbers", F.coalesce("card_node", "cell_node").alias("a"), F.coalesce("cell_node", "card_node").alias("b"))
+        "numbers", "lines", F.coalesce("card_node", "cell_node").alias("a"),
+        F.coalesce("cell_node", "card_node").alias("b"))
     known.where("a is not null").write.parquet(f"{work_dir}/pairs")
     known = lines.sparkSession.read.schema(known.schema).parquet(f"{work_dir}/pairs")
 
     components = connected_components(known.select("a", "b"), f"{work_dir}/links")
     people = known.join(components, F.col("a") == F.col("node"), "left").select(
-        "numbers", F.coalesce("component", "a").alias("person_id"))
-    tokens = people.select("person_id").distinct().withColumn("token", row_token(run_id))
+        "numbers", "lines", F.coalesce("component", "a").alias("person_id"))
+    several = people.groupBy("person_id").agg(F.sum("lines").alias("lines")).where("lines > 1")  # others draw theirs below
+    tokens = several.select("person_id", row_token(run_id).alias("token"))
     tokens.write.parquet(f"{work_dir}/tokens")  # written, as a repeated task would draw other tokens
     tokens = lines.sparkSession.read.schema(tokens.schema).parquet(f"{work_dir}/tokens")
-    return lines.join(bounded_broadcast(people.join(tokens, "person_id")), "numbers", "left").select(
+    return lines.join(bounded_broadcast(people.drop("lines").join(tokens, "person_id", "left")), "numbers", "left").select(
         "line_id", F.coalesce("person_id", "line_id").alias("person_id"), F.coalesce("token", row_token(run_id)).alias("token"))
