@@ -22,6 +22,7 @@ from veilflow.streaming.dashboard import (
     log_lines,
     published_files,
 )
+from veilflow.streaming import dashboard as streaming_dashboard
 from veilflow.streaming import state
 from veilflow.schemas import TOPIC_RECORD
 
@@ -257,6 +258,26 @@ def test_running_totals_over_blocks_of_batches(spark, monkeypatch):
         for b in batches for lat, lon, n in before)
 
 
+def test_only_changed_locations_travel_to_the_files(spark, monkeypatch):
+    monkeypatch.setattr("veilflow.operators.geo.BATCHES_PER_BLOCK", 10)
+    given, write = [], streaming_dashboard.write_batch_files
+
+    def counting(lines, *rest):
+        given.append(lines.filter("file_name = 'geoData.txt'").count())
+        return write(lines, *rest)
+
+    monkeypatch.setattr(streaming_dashboard, "write_batch_files", counting)
+    out = tempfile.mkdtemp(prefix="dash-")
+    rows = [(b, "1,10,u1,US,t" if b % 4 == 1 else "junk") for b in range(25)]
+    ClickDashboard(lookup(spark), out)(records(spark, rows), 0)
+    snapshots = location_snapshots(spark, out)
+    places = final_locations(spark, out).count()
+    assert snapshots.count() == 25 * places
+    assert given[0] <= 3 * places + 6  # every location once for each block of batches, and then where it has hits
+    written = published_files(spark, out).filter("file_name = 'geoData.txt'").select("batch_id", "line")
+    assert sorted(map(tuple, written.collect())) == sorted((r.batch_id, f"{r.lat},{r.lon},{r.hits}") for r in snapshots.collect())
+
+
 def test_live_topic_rows_without_batch_number(spark, landed):
     out = tempfile.mkdtemp(prefix="dash-")
     live = read_landed_topic(spark, landed, max_files_per_trigger=1).selectExpr(

@@ -91,24 +91,25 @@ def location_hits(clicks: DataFrame, lookup: DataFrame) -> DataFrame:
     return zero_fill_locations(geo_running_totals(clicks, lookup), lookup)
 
 
-def totals_by_batch(hits: DataFrame, batches: DataFrame, before: DataFrame, tasks: int) -> DataFrame:
-    """Every location's hits up to and including each batch: batch_id, lat, lon, hits.
+def numbered_batches(batches: DataFrame) -> DataFrame:
+    """``batches`` with ``place``, their number by ``batch_id`` from 0, and ``block``, a range of places."""
+    number = (F.row_number().over(Window.orderBy("batch_id")) - 1).cast("long")  # one row per batch
+    return batches.withColumn("place", number).withColumn("block", F.floor(F.col("place") / BATCHES_PER_BLOCK))
+
+
+def changed_totals(hits: DataFrame, numbered: DataFrame, before: DataFrame, tasks: int) -> DataFrame:
+    """Every location's hits so far at the first batch of each block and wherever they change.
 
     ``hits`` (batch_id, lat, lon, n) has the counts of single batches,
-    ``batches`` their ids, and ``before`` (lat, lon, n) every location with
-    its hits before the first of them.  Batches are taken in blocks: sums of
-    whole blocks are carried over first, and then each location's running
-    total within a block is a piece of work of its own, so no task holds a
-    location's whole history.  Only batches in which a location has hits are
-    sorted; its total is then repeated for the batches up to the next one, by
-    ``tasks`` tasks, as the rows become many only there.
+    ``numbered`` their ids, places and blocks, and ``before`` (lat, lon, n)
+    every location with its hits before the first of them.  Returns lat, lon,
+    hits and the places they hold for, from ``place`` to before ``next``.
+    Sums of whole blocks are carried over first, and then each location's
+    running total within a block is a piece of work of its own, so no task
+    holds a location's whole history.
     """
-    number = F.row_number().over(Window.orderBy("batch_id")) - 1  # one row per batch
-    numbered = bounded_broadcast(batches.select("batch_id", number.cast("long").alias("place")))
-    block = F.floor(F.col("place") / BATCHES_PER_BLOCK).alias("block")
-    counts = hits.join(numbered, "batch_id").select("lat", "lon", block, "place", "n")
-
-    blocks = numbered.groupBy(block).agg((F.max("place") + 1).alias("end")).crossJoin(before.select("lat", "lon"))
+    counts = hits.join(numbered, "batch_id").select("lat", "lon", "block", "place", "n")
+    blocks = numbered.groupBy("block").agg((F.max("place") + 1).alias("end")).crossJoin(before.select("lat", "lon"))
     sums = counts.groupBy("lat", "lon", "block").agg(F.sum("n").alias("n")).union(
         before.select("lat", "lon", F.lit(-1).cast("long"), "n"))
     earlier = Window.partitionBy("lat", "lon").orderBy("block").rangeBetween(Window.unboundedPreceding, -1)
@@ -119,9 +120,21 @@ def totals_by_batch(hits: DataFrame, batches: DataFrame, before: DataFrame, task
     rows = carried.select("lat", "lon", "block", (F.col("block") * BATCHES_PER_BLOCK).alias("place"), "n", "end").union(
         counts.select("*", F.lit(None).cast("long"))).repartition(tasks, "lat", "lon", "block")
     in_block = Window.partitionBy("lat", "lon", "block")
-    runs = rows.groupBy("lat", "lon", "block", "place").agg(F.sum("n").alias("n"), F.max("end").alias("end")).select(
+    return rows.groupBy("lat", "lon", "block", "place").agg(F.sum("n").alias("n"), F.max("end").alias("end")).select(
         "lat", "lon", "place", F.sum("n").over(in_block.orderBy("place")).alias("hits"),
         F.coalesce(F.lead("place").over(in_block.orderBy("place")), F.max("end").over(in_block)).alias("next"))
+
+
+def totals_by_batch(hits: DataFrame, batches: DataFrame, before: DataFrame, tasks: int) -> DataFrame:
+    """Every location's hits up to and including each batch: batch_id, lat, lon, hits.
+
+    Takes what ``changed_totals`` takes, with the ids of ``batches`` alone.
+    Only batches in which a location has hits are sorted; its total is then
+    repeated for the batches up to the next one, by ``tasks`` tasks, as the
+    rows become many only there.
+    """
+    numbered = bounded_broadcast(numbered_batches(batches.select("batch_id")))
+    runs = changed_totals(hits, numbered, before, tasks)
     return runs.select("lat", "lon", "hits", F.explode(F.sequence("place", F.col("next") - 1)).alias("place")).join(
         numbered, "place").select("batch_id", "lat", "lon", "hits")
 

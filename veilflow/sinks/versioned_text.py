@@ -36,30 +36,41 @@ def _text_cuts(lines: pa.StringArray) -> tuple[np.ndarray, memoryview]:
     return offsets, memoryview(lines.buffers()[2] or b"")
 
 
-def write_batch_files(lines: DataFrame, folder: str, tasks: int) -> DataFrame:
-    """Write ``lines`` (batch_id, file_name, ord, line) as UTF-8 files, a folder for each batch.
+def write_batch_files(lines: DataFrame, folder: str, lasting: str, tasks: int) -> DataFrame:
+    """Write ``lines`` (block, batch_id, file_name, ord, key, line) as UTF-8 files, a folder for each batch.
 
     ``ord`` puts the lines of a batch in order, those of a file together.  The
-    files of a batch are written by one task, line by line.  Returns batch_id
-    and ``path``, its folder.
+    file named ``lasting`` comes first and repeats its lines in all later
+    batches of the block, until one with the same ``key`` replaces them, so
+    only changes need to be given.  A block, a range of batches, is written by
+    one task.  Returns batch_id and ``path``, its folder.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place, batch_id, file_name, out, paths = None, None, None, None, {}
+        place, block, batch_id, file_name, out, paths, current = None, None, None, None, None, {}, {}
         for batch in batches:
             if not batch.num_rows:
                 continue
             storage, local, place = _own_folder(folder) if place is None else (storage, local, place)
-            ids, names = batch.column("batch_id").to_numpy(), batch.column("file_name").dictionary_encode()
-            kinds, (offsets, data) = names.indices.to_numpy(), _text_cuts(batch.column("line"))
+            ids, blocks = batch.column("batch_id").to_numpy(), batch.column("block").to_numpy()
+            names, (offsets, data) = batch.column("file_name").dictionary_encode(), _text_cuts(batch.column("line"))
+            kinds, keys = names.indices.to_numpy(), batch.column("key").to_pylist()
             starts = np.flatnonzero((ids[1:] != ids[:-1]) | (kinds[1:] != kinds[:-1])) + 1
             for at, end in zip([0, *starts], [*starts, len(ids)]):
                 name = names.dictionary[kinds[at]].as_py()
+                if blocks[at] != block:
+                    block, current = blocks[at], {}
+                if ids[at] not in paths:
+                    storage.create_dir(f"{local}/batch={ids[at]}")
+                    paths[ids[at]] = f"{place}/batch={ids[at]}"
+                if name == lasting:
+                    current.update((keys[i], bytes(data[offsets[i]:offsets[i + 1]])) for i in range(at, end))
+                    continue
+                if ids[at] != batch_id:
+                    with storage.open_output_stream(f"{local}/batch={ids[at]}/{lasting}") as whole:
+                        whole.write(b"".join(current.values()))
                 if (ids[at], name) != (batch_id, file_name):
                     if out is not None:
                         out.close()
-                    if ids[at] not in paths:
-                        storage.create_dir(f"{local}/batch={ids[at]}")
-                        paths[ids[at]] = f"{place}/batch={ids[at]}"
                     batch_id, file_name = ids[at], name
                     out = storage.open_output_stream(f"{local}/batch={batch_id}/{name}", buffer_size=CHUNK)
                 out.write(data[offsets[at]:offsets[end]])
@@ -67,8 +78,9 @@ def write_batch_files(lines: DataFrame, folder: str, tasks: int) -> DataFrame:
             out.close()
             yield pa.RecordBatch.from_pydict({"batch_id": pa.array(paths, pa.int64()), "path": [*paths.values()]})
 
-    ended = lines.select(F.col("batch_id").cast("long"), "file_name", "ord", F.concat("line", F.lit("\n")).alias("line"))
-    dealt = ended.repartition(tasks, "batch_id").sortWithinPartitions("batch_id", "ord")
+    ended = lines.select("block", F.col("batch_id").cast("long"), "file_name", "ord", "key",
+                         F.concat("line", F.lit("\n")).alias("line"))
+    dealt = ended.repartition(tasks, "block").sortWithinPartitions("batch_id", "ord")
     return dealt.drop("ord").mapInArrow(write, "batch_id long, path string")
 
 

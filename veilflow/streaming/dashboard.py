@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 
 from veilflow.functions.timefmt import log_time_text
 from veilflow.operators.clicks import click_rows
-from veilflow.operators.geo import current_locations, known_locations, totals_by_batch
+from veilflow.operators.geo import (
+    changed_totals, current_locations, known_locations, numbered_batches, totals_by_batch)
 from veilflow.operators.sizing import bounded_broadcast
 from veilflow.sinks.versioned_text import read_lines, write_batch_files, write_log_segment
 from veilflow.streaming.batches import process_batches
@@ -86,13 +87,18 @@ def hits(rows: DataFrame, *keep: str) -> DataFrame:
     return rows.filter("kind = 'hits'").select(*keep, F.col("a").alias("lat"), F.col("b").alias("lon"), "n")
 
 
-def website_lines(rows: DataFrame, stats: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """The lines of the three files of each batch: batch_id, file_name, ord and line."""
-    def lines(df: DataFrame, name: str, place: int, line: Column) -> DataFrame:
-        return df.select("batch_id", F.lit(name).alias("file_name"), F.lit(place).alias("ord"), line.alias("line"))
+def website_lines(rows: DataFrame, stats: DataFrame, changes: DataFrame) -> DataFrame:
+    """What to write into the three files of each batch, as ``write_batch_files`` takes it.
+
+    A location's line stays in the first file of later batches until ``changes`` has a new one.
+    """
+    def lines(df: DataFrame, name: str, place: int, line: Column, key: Column | None = None) -> DataFrame:
+        key = F.lit(None).cast("string") if key is None else key
+        return df.select("batch_id", F.lit(name).alias("file_name"), F.lit(place).alias("ord"), key.alias("key"),
+                         line.alias("line"))
 
     cells = rows.filter("kind = 'cell'").groupBy("batch_id", "a", "b").agg(F.sum("n").alias("n"))
-    return (lines(snapshots, FILES[0], 0, F.concat_ws(",", "lat", "lon", "hits"))
+    return (lines(changes, FILES[0], 0, F.concat_ws(",", "lat", "lon", "hits"), F.to_json(F.struct("lat", "lon")))
             .union(lines(stats, FILES[1], 1, F.lit(HEAT_HEADER)))
             .union(lines(cells, FILES[1], 2, F.concat_ws(",", "a", "b", "n")))
             .union(lines(stats, FILES[2], 3, F.col("online_users").cast("string"))))
@@ -148,15 +154,18 @@ class ClickDashboard:
     def publish(self, new: DataFrame, later: DataFrame, summary: DataFrame, name: str, epoch_id: int) -> None:
         """Write the files of all batches in ``new`` and ``later``, log those in ``new``, and list both."""
         rows = new.union(later)
-        stats = batch_stats(rows).persist()  # a row per batch, read by several steps
+        stats = numbered_batches(batch_stats(rows)).persist()  # a row per batch, read by several steps
         before = hits(summary).union(hits(later).withColumn("n", -F.col("n"))).groupBy("lat", "lon").agg(
             F.sum("n").alias("n")).persist()  # a row per location
         tasks = min(stats.count(), int(new.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-        snapshots = totals_by_batch(hits(rows, "batch_id"), stats.select("batch_id"), before, tasks)
-        files = write_batch_files(website_lines(rows, stats, snapshots), f"{self.out}/published/{name}", tasks)
+        numbered = bounded_broadcast(stats.select("batch_id", "place", "block"))
+        changes = changed_totals(hits(rows, "batch_id"), numbered, before, tasks).join(numbered, "place")
+        lines = website_lines(rows, stats, changes).join(numbered, "batch_id")
+        writers = min(tasks, 4 * stats.select("block").distinct().count())  # few share a task by chance, and few are idle
+        files = write_batch_files(lines, f"{self.out}/published/{name}", FILES[0], writers)
 
         logged = new.filter("kind = 'records'").select("batch_id").distinct()
-        entries = stats.join(logged, "batch_id", "left_semi").withColumn("logged_at", F.current_timestamp())
+        entries = stats.drop("place", "block").join(logged, "batch_id", "left_semi").withColumn("logged_at", F.current_timestamp())
         entries = write_log_segment(entries.withColumn("text", log_text(
             F.col("logged_at"), F.col("records"), F.col("online_users"))), f"{self.out}/log/{name}")
         outputs = files.withColumn("kind", F.lit("files")).unionByName(
