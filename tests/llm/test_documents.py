@@ -2,10 +2,12 @@
 
 import os
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -265,6 +267,16 @@ def test_scores_use_the_counts_of_all_pairs(docs, monkeypatch):
     assert found[1] == pytest.approx(found[0], rel=1e-3) and found[2] == pytest.approx(found[0], rel=1e-3)
 
 
+def test_counting_pairs_holds_little_memory():
+    ids = np.random.default_rng(2).integers(0, 2000, 500_000).astype("<u2").tobytes()
+    batch = pa.RecordBatch.from_arrays([pa.array([1]), pa.array([ids])], ["doc_id", "ids"])
+    tracemalloc.start()
+    counted = sum(pc.sum(found["n"]).as_py() for found in attention_scores.count_pairs(iter([batch] * 14), 49_408))
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert counted == 7_000_000 and most < 100e6
+
+
 def test_document_scores(docs):
     rows = attention_scores.score_documents(docs, F.col("doc_id") % 2 == 0, VOCABULARY).collect()
     words = {i * 3: attention_scores.words_of(t) for i, t in enumerate(texts())}

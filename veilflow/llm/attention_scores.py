@@ -12,6 +12,9 @@ from __future__ import annotations
 import os
 from collections import Counter
 from collections.abc import Iterator
+from itertools import compress, repeat
+from math import log10
+from operator import not_
 
 import numpy as np
 import pyarrow as pa
@@ -72,7 +75,7 @@ def frequency_scores(documents: DataFrame, training: DataFrame) -> DataFrame:
     counts = stored(word_counts(training), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     common = frequent(counts, FREQUENT_WORDS).toLocalIterator()
-    shared = documents.sparkSession.sparkContext.broadcast({bytes(w): np.log10(n + 0.5) for w, n in common})
+    shared = documents.sparkSession.sparkContext.broadcast({bytes(w): log10(n + 0.5) for w, n in common})
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
@@ -80,10 +83,9 @@ def frequency_scores(documents: DataFrame, training: DataFrame) -> DataFrame:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 words = words_of(text.as_py())
-                logs = [known.get(w) for w in words]
-                rare = Counter(w for w, log in zip(words, logs) if log is None)
-                logs = [log for log in logs if log is not None]
-                rows.append((doc_id, len(words), len(logs), float(sum(logs)), [*rare], [*rare.values()]))
+                logs = [*map(known.get, words, repeat(0.0))]  # no known word has a log of zero
+                rare = Counter(compress(words, map(not_, logs)))
+                rows.append((doc_id, len(words), len(words) - rare.total(), sum(logs), [*rare], [*rare.values()]))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 6, (
                 pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.binary()), pa.list_(pa.int64())))],
                 ["doc_id", "n_tokens", "n_known", "logs", "rare", "times"])
@@ -109,7 +111,7 @@ def subwords(documents: DataFrame, tokenizer_file: str) -> DataFrame:
         encoder = word_encoder(tokenizer_file)
         end = encoder.as_bytes([encoder.tokenizer.get_vocab_size() - 1])
         for batch in batches:
-            ids = pa.array([x + end for x in encoder.encode(batch.column("text").to_pylist())], pa.binary())
+            ids = pa.array([x + end for x in encoder.encode(x.as_py() for x in batch.column("text"))], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("trains"), ids],
                                              ["doc_id", "trains", "ids"])
 
@@ -170,21 +172,24 @@ def id_classes(tokens: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray, np
 
 def pair_counts(tokens: DataFrame, size: int) -> DataFrame:
     """``pair``, two neighbouring ids as first * size + second, and ``n``, its occurrences in all training texts."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, waiting = [], 0
-        for _, lengths, ids in streams(batches):
-            held.append(previous(ids, lengths, size - 1).astype(np.int64) * size + ids)
-            waiting += len(ids)
-            if waiting > 8_000_000:
-                yield flush(held)
-                held, waiting = [], 0
-        yield flush(held)
+    counted = tokens.filter("trains").mapInArrow(lambda batches: count_pairs(batches, size), "pair long, n long")
+    return counted.groupBy("pair").agg(F.sum("n").alias("n"))
+
 
+def count_pairs(batches: Iterator[pa.RecordBatch], size: int, most: int = 2_000_000) -> Iterator[pa.RecordBatch]:
+    """Counts of pairs, given out whenever more than ``most`` places have been read, which bounds the memory."""
     def flush(held: list[np.ndarray]) -> pa.RecordBatch:
-        pairs, n = np.unique(np.concatenate([np.zeros(0, np.int64), *held]), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
+        pairs, n = np.unique(np.concatenate([np.zeros(0, np.uint32), *held]), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(pairs.astype(np.int64)), pa.array(n)], ["pair", "n"])
 
-    return tokens.filter("trains").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    held, waiting = [], 0
+    for _, lengths, ids in streams(batches):
+        held.append(pairs_of(ids, lengths, size))
+        waiting += len(ids)
+        if waiting > most:
+            yield flush(held)
+            held, waiting = [], 0
+    yield flush(held)
 
 
 def previous(ids: np.ndarray, lengths: np.ndarray, end: int) -> np.ndarray:
@@ -194,6 +199,11 @@ def previous(ids: np.ndarray, lengths: np.ndarray, end: int) -> np.ndarray:
     return before
 
 
+def pairs_of(ids: np.ndarray, lengths: np.ndarray, size: int) -> np.ndarray:
+    """Each of the 16-bit ids with the one before it, as first * size + second."""
+    return previous(ids, lengths, size - 1).astype(np.uint32) * np.uint32(size) + ids
+
+
 def examples(batches: Iterator[pa.RecordBatch], ranks: np.ndarray, classes: np.ndarray,
              number: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """What the model learns from in one round: ranks of ids, the classes that follow, and which places count.
@@ -243,7 +253,8 @@ def attention_scores(tokens: DataFrame, ranks: np.ndarray, classes: np.ndarray,
     seen[firsts["id"].to_numpy()] = firsts["n"].to_numpy()
     prior[firsts["id"].to_numpy()] += SIGHTINGS * firsts["successors"].to_numpy()
     shared = tokens.sparkSession.sparkContext.broadcast(
-        (ranks, classes, shares, model.vector(), common["pair"].to_numpy(), common["n"].to_numpy(), seen, prior))
+        (ranks, classes, shares, model.vector(), common["pair"].to_numpy().astype(np.uint32), common["n"].to_numpy(),
+         seen, prior))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks, classes, shares, vector, pairs, times, seen, prior = shared.value
@@ -256,8 +267,8 @@ def attention_scores(tokens: DataFrame, ranks: np.ndarray, classes: np.ndarray,
                 some, mask = at[k:k + 32], scored[k:k + 32]
                 places = some[:, CONTEXT:]
                 logs[places[mask]] += model.log_chances(before[some], classes[ids[places]])[mask]
-            first = previous(ids, lengths, size - 1).astype(np.int64)
-            chance, wanted = prior[first] * np.exp(logs), first * size + ids
+            first, wanted = previous(ids, lengths, size - 1), pairs_of(ids, lengths, size)
+            chance = prior[first] * np.exp(logs)
             rare = np.ones(len(ids), bool)
             if len(pairs):
                 near = np.minimum(np.searchsorted(pairs, wanted), len(pairs) - 1)
@@ -268,7 +279,8 @@ def attention_scores(tokens: DataFrame, ranks: np.ndarray, classes: np.ndarray,
             ends = np.concatenate([[0], np.cumsum(np.add.reduceat(rare, begins, dtype=np.int32))]).astype(np.int32)
             yield pa.RecordBatch.from_arrays([
                 pa.array(doc_ids, pa.int64()), pa.array(np.add.reduceat(logs, begins)),
-                pa.ListArray.from_arrays(ends, wanted[rare]), pa.ListArray.from_arrays(ends, chance[rare])],
+                pa.ListArray.from_arrays(ends, wanted[rare].astype(np.int64)),
+                pa.ListArray.from_arrays(ends, chance[rare])],
                 ["doc_id", "score", "rare", "chances"])
 
     looked_up = stored(tokens.select("doc_id", "ids").mapInArrow(

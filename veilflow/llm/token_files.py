@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -50,7 +50,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.model = self.tokenizer.model
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.keep, self.known = keep, {}
+        self.keep, self.known = keep, Remembered(self.word)
         probe = ["Aside", "then,", "ÉTÉ...", "straße*&", "a", "it's", "x2", "", "(yes)"]
         if b"".join(self.encode([" ".join(probe)])) != self.as_bytes(
                 self.tokenizer.encode("\n".join(probe), add_special_tokens=False).ids):
@@ -59,35 +59,39 @@ class WordEncoder:
     def as_bytes(self, ids: list[int]) -> bytes:
         return np.array(ids, self.dtype).tobytes()
 
-    def part(self, letters: str) -> bytes:
-        """The ids of a run of lower-case letters or of punctuation."""
-        if letters not in self.known:
-            spelt = letters.encode().decode("latin-1").translate(SPELT)
-            self.known[letters] = self.as_bytes([token.id for token in self.model.tokenize(spelt)])
-        return self.known[letters]
-
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text (null: none) as little-endian unsigned integers."""
-        for at in range(0, len(texts), 200):
-            split = [(text or "").replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
-                     for text in texts[at:at + 200]]
-            self.learn(set().union(*split))
-            for words in split:
-                yield b"".join(map(self.known.__getitem__, words))
-
-    def learn(self, words: set[str]) -> None:
-        """Encode the words not yet known."""
-        if len(self.known) > self.keep:
-            self.known.clear()
-        other = []
-        for word in words.difference(self.known):
-            if plain := PLAIN.fullmatch(word):
-                letters, marks = plain.groups()
-                self.known[word] = self.part(letters.lower()) + (self.part(marks) if marks else b"")
-            else:
-                other.append(word)
-        found = self.tokenizer.encode_batch_fast(other, add_special_tokens=False)
-        self.known.update((word, self.as_bytes(x.ids)) for word, x in zip(other, found))
+        for text in texts:
+            if len(self.known) > self.keep:
+                self.known.clear()
+            words = (text or "").replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
+            yield b"".join(map(self.known.__getitem__, words))
+
+    def word(self, word: str) -> bytes:
+        """The ids of a word not yet known."""
+        letters, marks = word.lower(), ""
+        if not (word.isascii() and word.isalpha()):
+            if not (plain := PLAIN.fullmatch(word)):
+                return self.as_bytes(self.tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids)
+            letters, marks = plain[1].lower(), plain[2]
+        if marks:
+            return self.known[letters] + self.known[marks]
+        if letters != word:
+            return self.known[letters]
+        spelt = word if word.isascii() else word.encode().decode("latin-1").translate(SPELT)
+        return self.as_bytes([token.id for token in self.model.tokenize(spelt)])
+
+
+class Remembered(dict):
+    """What a function gives for each key, called once while the key is held."""
+
+    def __init__(self, function: Callable):
+        super().__init__()
+        self.function = function
+
+    def __missing__(self, key):
+        self[key] = value = self.function(key)
+        return value
 
 
 @lru_cache(1)
