@@ -4,6 +4,7 @@ import glob
 import os
 import re
 import tempfile
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -279,3 +280,25 @@ def test_safe_release_equals_plain_counting(spark, small):
     found = customers.safe_customer_release(spark, small)
     assert sorted(map(tuple, found.collect()), key=str) == sorted(
         plain_release([(r.line_id, r.card, r.cell) for r in whole.collect()], 5), key=str)
+
+
+def test_masks_made_from_longer_ones(spark):
+    # Made-up numbers of every short length, with separators, other digits and characters of two and four bytes.
+    values = [None, *("1٢3-5é7😀90"[i:j] for i in range(10) for j in range(i, 11)), "4111 1111 1111 1234"]
+    rows = spark.createDataFrame([(v,) for v in values], "value string")
+    for keep in (3, 2, 1, 0):
+        found = cu.mask_further(cu.masked_to(F.col("value"), 4), keep)
+        assert rows.where(~found.eqNullSafe(cu.masked_to(F.col("value"), keep))).count() == 0
+
+
+def test_safe_release_counts_in_one_pass(spark):
+    # Made-up numbers; lines without an id and with a repeated one are lines like others.
+    rows = [(i if i > 2 else None, f"41{i:02}-12{i}4", None) for i in range(7)] + [(5, "4103-1234", None), (9, None, "12")]
+    df = spark.createDataFrame(rows, "line_id long, card string, cell string")
+    folder = f"{tempfile.mkdtemp()}/steps"
+    assert Counter(map(tuple, cu.safe_release(df, folder).collect())) == Counter(
+        (i, "XXXX-XXX4", None, 1) for i, card, _ in rows if card)
+    assert [tuple(r) for r in spark.read.parquet(f"{folder}/shared").collect()] == [("XXXX-XXX4", None, 1)]
+    assert cu.safe_release(df.limit(0), f"{folder}-empty").count() == 0
+    counted = cu.shared_masks(df.distinct(), 5)._jdf.queryExecution().optimizedPlan()
+    assert counted.collectLeaves().size() == 1

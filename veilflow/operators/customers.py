safe_customer_release: count masked pairs from step to step, not the customers again

Symptom: 1.4 million lines took 25.6 million rows read and 185 MB of shuffle, and 392 MB were broadcast at once.
Evidence: each of the five masking steps wrote all waiting customers and read them three times, and the lines were joined to a table of all released customers.
Fix: customers are counted by masked pair once; each further step masks and sums the pairs of the step before, and lines look up only the shared pairs.
Effect: at 1 GB of input CPU 1269 -> 708 s, shuffle 2.80 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 0.79 GB, longest task 13 -> 21 s, peak JVM execution memory of a task 302 -> 310 MB; at 6 GB of input CPU 5702 -> 2980 s, shuffle 19.16 -> 6.83 GB, spill 0.00 -> 0.00 GB, read 20.42 -> 4.65 GB, longest task 29 -> 53 s, peak JVM execution memory of a task 537 -> 738 MB; with hot keys, at 1 GB of input CPU 1333 -> 666 s, shuffle 2.80 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 0.79 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 302 -> 310 MB.

@@ -4,16 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from veilflow.functions.masks import mask_digits
+from veilflow.functions.masks import ASCII_DIGITS, MASKED_DIGITS, mask_digits
 from veilflow.functions.text import csv_field_count
 from veilflow.functions.timefmt import jdbc_timestamp_text
 from veilflow.functions.tokens import row_token
-from veilflow.operators.sizing import bounded_broadcast
+from veilflow.operators.sizing import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 from veilflow.sources.customers import parsed_customer
 
 
@@ -91,6 +90,31 @@ def masked_to(value: Column, keep: int) -> Column:
     return F.when(F.char_length(value) < 4, mask_digits(value, 4)).otherwise(mask_digits(value, keep))
 
 
+def mask_further(masked: Column, keep: int) -> Column:
+    """A value masked to its last four characters, with only the last ``keep`` of them readable."""
+    hidden = F.translate(F.substring(masked, -4, 4 - keep), ASCII_DIGITS, MASKED_DIGITS)
+    return F.concat(F.substring(masked, F.lit(1), F.char_length(masked) - 4), hidden, F.substring(masked, -keep, keep))
+
+
+def mask_unkept(pairs: DataFrame, keep: int) -> DataFrame:
+    """``pairs`` (card, cell, kept) masked to ``keep`` characters where ``kept`` is null, from 4 down one by one."""
+    masked = masked_to if keep == 4 else mask_further
+    return pairs.withColumns({c: F.when(F.col("kept").isNull(), masked(F.col(c), keep)).otherwise(F.col(c))
+                              for c in ("card", "cell")})
+
+
+def shared_masks(customers: DataFrame, least: int) -> DataFrame:
+    """Masked card and cell pairs that at least ``least`` customers share, with ``kept``, the characters left readable.
+
+    Each step masks and counts the pairs of the step before, not the customers again.
+    """
+    pairs = customers.select("card", "cell", F.lit(None).cast("int").alias("kept"), F.lit(1).alias("n"))
+    for keep in (4, 3, 2, 1, 0):
+        pairs = mask_unkept(pairs, keep).groupBy("card", "cell", "kept").agg(F.sum("n").alias("n"))
+        pairs = pairs.withColumn("kept", F.coalesce("kept", F.when(F.col("n") >= least, keep)))
+    return pairs.where(F.col("kept").isNotNull()).select("card", "cell", "kept")
+
+
 def safe_release(lines: DataFrame, work_dir: str, least: int = 5) -> DataFrame:
     """Masked lines in which at least ``least`` customers share every card and cell pair.
 
@@ -98,24 +122,20 @@ def safe_release(lines: DataFrame, work_dir: str, least: int = 5) -> DataFrame:
     masked pair is shared by enough others go out with their last four
     characters; the rest are tried again with one character less, down to
     none, and withheld if that doesn't help.  Returns line_id, the masked card
-    and cell, and ``kept``, the characters left readable.  Each step is
-    written to ``work_dir``, which keeps the next one's plan short.
+    and cell, and ``kept``, the characters left readable.  The shared pairs are
+    written to ``work_dir``, where each line's masks are then looked up.
     """
-    waiting, released = lines.select("card", "cell").distinct(), []
+    shared = shared_masks(lines.select("card", "cell").distinct(), least)
+    shared.write.partitionBy("kept").parquet(f"{work_dir}/shared")
+    shared = lines.sparkSession.read.schema(shared.schema).parquet(f"{work_dir}/shared")
+    rows = lines.select("line_id", "card", "cell", F.lit(None).cast("int").alias("kept"))
     for keep in (4, 3, 2, 1, 0):
-        masks = F.struct(masked_to(F.col("card"), keep).alias("card"), masked_to(F.col("cell"), keep).alias("cell"))
-        masked = waiting.select("card", "cell", masks.alias("masks"))
-        shared = masked.groupBy("masks").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least)
-        found = masked.join(bounded_broadcast(shared), "masks", "left").select(
-            "card", "cell", "masks", F.col("n").isNotNull().alias("safe"))
-        found.write.parquet(f"{work_dir}/keep-{keep}")
-        found = lines.sparkSession.read.schema(found.schema).parquet(f"{work_dir}/keep-{keep}")
-        released.append(found.where("safe").select(F.struct("card", "cell").alias("customer"), "masks",
-                                                   F.lit(keep).alias("kept")))
-        waiting = found.where("not safe")
-    rows = lines.select("line_id", F.struct("card", "cell").alias("customer"))
-    return rows.join(bounded_broadcast(reduce(DataFrame.union, released)), "customer").select(
-        "line_id", "masks.card", "masks.cell", "kept")
+        pairs = shared.where(F.col("kept") == keep).select(F.struct("card", "cell").alias("pair"))
+        pairs = bounded_broadcast(pairs, DEFAULT_BROADCAST_ROWS // 5)  # all five may be held at once
+        rows = mask_unkept(rows, keep).join(pairs, F.struct("card", "cell") == F.col("pair"), "left")
+        rows = rows.select("line_id", "card", "cell",
+                           F.coalesce("kept", F.when(F.col("pair").isNotNull(), keep)).alias("kept"))
+    return rows.where(F.col("kept").isNotNull())
 
 
 def customer_line_quarantine(lines: DataFrame) -> DataFrame:
