@@ -1,5 +1,6 @@
 """Document operators against brute force, on rows made up for the tests, odd ones included."""
 
+import hashlib
 import os
 import re
 import tracemalloc
@@ -149,6 +150,36 @@ def test_fingerprints_tell_and_locate_edits(spark, docs):
     assert row["at"] == [11] and 0.8 < row.near < 1 and row.same == 1
 
 
+def plain_fingerprint(text):
+    """The fingerprint by plain cutting and hashing of a text without characters of four bytes."""
+    md5 = lambda s: hashlib.md5(s.encode()).hexdigest()
+    cuts = lambda p: [p[i:i + 8] for i in range(0, min(32, len(p)), 8)] + [p[i:i + 32] for i in range(32, len(p), 32)]
+    paragraphs = [[md5(piece) for piece in cuts(p)] for p in (text or "").split("\n")]
+    sections = [paragraphs[i:i + 8] for i in range(0, len(paragraphs), 8)]
+    top = "".join(md5(".".join("".join(p) for p in s)) for s in sections)
+    return "|".join([hashlib.sha256(top.encode()).hexdigest(),
+                     *(".".join("".join(d[:6] for d in p) for p in s) for s in sections)])
+
+
+def test_fingerprints_equal_plain_hashing(spark, tmp_path):
+    # Made-up texts: null, empty, only line breaks, many paragraphs, long ones, repeated ids.
+    rows = [(1, None), (2, ""), (3, "\n" * 17), (4, "\n".join(f"línea {i} " * (i % 9) for i in range(40))), (5, PROSE * 20), (5, PROSE)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    edited = merkle.edited_documents(spark, str(tmp_path))
+    assert Counter((r.doc_id, r.fingerprint) for r in edited.collect()) == Counter((i, plain_fingerprint(t)) for i, t in rows)
+    # Pieces are cut in one place for a text and in one for its edited form, not again for each use of their digests.
+    assert edited._jdf.queryExecution().optimizedPlan().toString().count(".{1,8}|") == 2
+
+
+def test_likeness_of_texts_without_pieces(spark):
+    texts = ["", "\n", "a", "b", None]
+    df = spark.createDataFrame([(a, b) for a in texts for b in texts], "a string, b string")
+    found = df.select("a", "b", merkle.likeness(*(merkle.fingerprint(F.col(c)) for c in "ab")).alias("near")).collect()
+    assert all(r.near == ((r.a or "") == (r.b or "")) for r in found)
+    missing = F.lit(None).cast("string")
+    assert df.select(merkle.likeness(missing, missing).alias("near")).first().near == 0
+
+
 def test_next_row_wraps_around(spark):
     df = spark.range(0, 5000, 7).withColumn("text", F.col("id").cast("string"))
     found = {r.id: r.next_text for r in merkle.with_next(df, "id", ["text"]).collect()}

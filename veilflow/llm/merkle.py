op5_merkle: cut and hash the pieces of a text once for its fingerprint

Symptom: fingerprinting 0.1 GB of documents took 1550 CPU seconds a GB, nearly all of it in two projections.
Evidence: the expression that cuts and hashes a text's pieces stood within the loop over its sections, so Spark ran it again for each section; a fingerprint took 8.2 ms a document, a single pass over the pieces 0.8 ms. The likeness of two fingerprints also split both several times.
Fix: the digests of a text's paragraphs are a column of their own that the fingerprint reads, and the likeness is written so that Spark splits each fingerprint once.
Effect: at 0.6 GB of input CPU 1369 -> 547 s, shuffle 0.98 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 64 -> 28 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 11570 -> 3055 s, shuffle 9.74 -> 9.74 GB, spill 0.00 -> 0.00 GB, read 6.10 -> 6.10 GB, longest task 187 -> 31 s, peak JVM execution memory of a task 170 -> 170 MB; with hot keys, at 0.6 GB of input CPU 401 -> 267 s, shuffle 0.30 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -23,22 +23,27 @@ SHORT = 6
 GROUPS = 512
 
 
-def fingerprint(text: Column) -> Column:
+def paragraph_digests(text: Column) -> Column:
+    """The digests of each paragraph's pieces, strung together; null counts as an empty text."""
+    pieces = F.lit(f"(?s)(?<!.{{{PIECE}}}).{{1,{PIECE // 4}}}|.{{1,{PIECE}}}")
+    return F.transform(F.split(F.coalesce(text.cast("string"), F.lit("")), "\n", -1), lambda p: F.array_join(
+        F.transform(F.regexp_extract_all(p, pieces, F.lit(0)), lambda piece: F.md5(piece.cast("binary"))), ""))
+
+
+def fingerprint(text: Column, digests: Column | None = None) -> Column:
     """The fingerprint of a text; null counts as empty.
 
     Texts are equal exactly if their roots are, but for SHA-256 and MD5
     collisions.  An edit changes the root, its section and its piece.
+    ``digests`` is a column that holds the text's ``paragraph_digests``; without
+    it, Spark works them out again for every section.
     """
-    paragraphs = F.split(F.coalesce(text.cast("string"), F.lit("")), "\n", -1)
-    pieces = F.transform(paragraphs, lambda p: F.transform(
-        F.regexp_extract_all(p, F.lit(f"(?s)(?<!.{{{PIECE}}}).{{1,{PIECE // 4}}}|.{{1,{PIECE}}}"), F.lit(0)), lambda piece: F.md5(piece.cast("binary"))))
-    starts = F.sequence(F.lit(1), F.size(pieces), F.lit(PARAGRAPHS_PER_SECTION))
-    sections = F.transform(starts, lambda at: F.slice(pieces, at, PARAGRAPHS_PER_SECTION))
-    digests = F.transform(sections, lambda s: F.md5(F.array_join(
-        F.transform(s, lambda p: F.array_join(p, "")), ".").cast("binary")))
-    short = F.transform(sections, lambda s: F.array_join(F.transform(s, lambda p: F.array_join(
-        F.transform(p, lambda digest: F.substring(digest, 1, SHORT)), "")), "."))
-    return F.concat_ws("|", F.sha2(F.array_join(digests, "").cast("binary"), 256), short)
+    digests = paragraph_digests(text) if digests is None else digests
+    starts = F.sequence(F.lit(1), F.size(digests), F.lit(PARAGRAPHS_PER_SECTION))
+    sections = F.transform(starts, lambda at: F.array_join(F.slice(digests, at, PARAGRAPHS_PER_SECTION), "."))
+    roots = F.array_join(F.transform(sections, lambda s: F.md5(s.cast("binary"))), "")
+    short = F.regexp_replace(F.array_join(sections, "|"), f"([0-9a-f]{{{SHORT}}})[0-9a-f]{{{32 - SHORT}}}", "$1")
+    return F.concat_ws("|", F.sha2(roots.cast("binary"), 256), short)
 
 
 def root(mark: Column) -> Column:
@@ -54,9 +59,9 @@ def leaves(mark: Column) -> Column:
 def likeness(one: Column, other: Column) -> Column:
     """The share of pieces two fingerprints have in common, 0 to 1; 1 exactly if the roots are equal."""
     a, b = F.array_distinct(leaves(one)), F.array_distinct(leaves(other))
-    shared = F.size(F.array_intersect(a, b))
-    return F.when(root(one) == root(other), 1.0).otherwise(
-        F.least(F.lit(0.999999), F.coalesce(2.0 * shared / F.nullif(F.size(a) + F.size(b), F.lit(0)), F.lit(0.0))))
+    share = F.try_divide(2.0 * F.size(F.array_intersect(a, b)), F.size(a) + F.size(b))
+    # Worked out whether or not the roots are equal, as Spark shares repeated parts only outside of conditions.
+    return F.greatest(F.when(root(one) == root(other), 1.0), F.least(F.lit(0.999999), F.coalesce(share, F.lit(0.0))))
 
 
 def changed_paragraphs(one: Column, other: Column) -> Column:
@@ -103,11 +108,14 @@ def edited_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint every document, the same text with its second half replaced, and the document after it."""
     text = F.coalesce(F.col("text"), F.lit(""))
     documents = read_table(spark, tables_dir, "documents").select("doc_id", text.alias("text"))
-    rows = with_next(documents.withColumn("mark", fingerprint(F.col("text"))), "doc_id", ["text", "mark"])
+    documents = documents.withColumn("digests", paragraph_digests(F.col("text"))).select(
+        "doc_id", "text", fingerprint(F.col("text"), F.col("digests")).alias("mark"))
+    rows = with_next(documents, "doc_id", ["text", "mark"])
     half = F.floor(F.char_length("text") / 2).cast("int")
     edited = F.concat(F.left("text", F.char_length("text") - half), F.left("next_text", half))
     rows = rows.withColumn("n_chars", F.char_length("text").cast("long")).withColumn("edited", edited)
-    rows = rows.withColumn("edited_mark", fingerprint(F.col("edited")))
+    rows = rows.withColumn("digests", paragraph_digests(F.col("edited")))
+    rows = rows.withColumn("edited_mark", fingerprint(F.col("edited"), F.col("digests")))
     return rows.select("doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
                        F.col("mark").alias("fingerprint"), F.col("edited_mark").alias("edited_fingerprint"),
                        likeness(F.col("mark"), F.col("edited_mark")).alias("near_edited"),
