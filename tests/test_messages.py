@@ -155,3 +155,18 @@ def test_messages_once_takes_the_earliest_arrival_in_any_order(spark):
         once(spark.createDataFrame(batches[epoch], schema), epoch)
     assert sorted((r.queue_name, r.msg_id, r.text) for r in once.delivered(spark).collect()) == [
         ("a", 1, "first"), ("a", 2, None), ("b", 1, "é")]
+
+
+def test_archived_batch_lies_in_one_folder(spark):
+    # Made-up messages; the second micro-batch brings more of batch 7 and is replayed with another text.
+    schema = "msg_id long, batch_id long, body string, payload binary"
+    first = spark.createDataFrame([(1, 7, "one", None), (1, 7, "one", None), (2, 8, None, None)], schema)
+    out = tempfile.mkdtemp()
+    archive = BatchArchive(out)
+    archive(first, 0)
+    for text in ("two", "three"):
+        archive(spark.createDataFrame([(3, 7, text, None)], schema), 1)
+    found = {folder: sorted(spark.read.text(f"{out}/{folder}").toPandas()["value"]) for folder in ("batch_id=7", "batch_id=8")}
+    assert found == {"batch_id=7": ["one", "one", "three"], "batch_id=8": [""]}
+    assert not [name for folder in found for name in os.listdir(f"{out}/{folder}") if os.path.isdir(f"{out}/{folder}/{name}")]
+    assert sorted(map(tuple, archive.read_back(spark).collect())) == [(7, "one"), (7, "one"), (7, "three"), (8, "")]

@@ -134,9 +134,10 @@ class BatchArchive:
 
     Line breaks within a message are escaped (see ``one_line``) and come back
     when the archive is read.
-    Folders are ``batch_id=N``, with a part ``epoch=M`` for each micro-batch
-    that brought rows of the batch; a replayed micro-batch replaces only its
-    own parts.  A part is written by one task
+    Folders are ``batch_id=N``, with files ``epoch-M-part-K.txt`` for each
+    micro-batch M that brought rows of the batch; a replayed micro-batch
+    replaces only its own files.  They have no folders of their own, as making
+    one takes about as long as writing a few lines.  A part is written by one task
     while it has at most ``rows_per_file`` rows; a larger one is split into
     slices of about that size, written by separate tasks into the same
     folder, so a hot batch never lands on one task.  ``rows_per_file`` must
@@ -157,7 +158,7 @@ class BatchArchive:
         slices = (rows.groupBy("batch_id").count()
                   .select("batch_id", F.ceil(F.col("count") / self.rows_per_file).cast("int").alias("slices")))
         part = F.pmod(F.xxhash64("msg_id", "line"), F.col("slices"))
-        name = F.format_string(f"batch_id=%d/epoch={epoch_id}/part-%05d.txt", "batch_id", part)
+        name = F.format_string(f"batch_id=%d/epoch-{epoch_id}-part-%05d.txt", "batch_id", part)
         # The task count is fixed rather than left to adaptive coalescing:
         # the cost here is one file per batch, so folders are spread over all
         # tasks even when the rows themselves are few.
