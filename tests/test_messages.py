@@ -1,6 +1,7 @@
 import datetime as dt
 import os
 import tempfile
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -170,3 +171,15 @@ def test_archived_batch_lies_in_one_folder(spark):
     assert found == {"batch_id=7": ["one", "one", "three"], "batch_id=8": [""]}
     assert not [name for folder in found for name in os.listdir(f"{out}/{folder}") if os.path.isdir(f"{out}/{folder}/{name}")]
     assert sorted(map(tuple, archive.read_back(spark).collect())) == [(7, "one"), (7, "one"), (7, "three"), (8, "")]
+
+
+def test_archive_joins_nothing_to_small_batches(spark):
+    # Made-up messages: batch 0 is too large for one file, the others are small, and the last message has no batch.
+    df = spark.range(90).selectExpr("id msg_id", "nullif(greatest(id - 49, 0), 40) batch_id", "concat('m', id) body",
+                                    "cast(null as binary) payload")
+    files = Counter(r["name"].partition("/")[0] for r in
+                    BatchArchive("unused", rows_per_file=20).named_lines(df, 0).select("name").distinct().collect())
+    assert files == {"batch_id=0": 3} | {f"batch_id={i}": 1 for i in range(1, 40)}
+    lines = BatchArchive("unused").named_lines(df, 0)
+    assert len(lines.collect()) == 89
+    assert "Join" not in lines._jdf.queryExecution().executedPlan().executedPlan().toString()

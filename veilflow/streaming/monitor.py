@@ -151,19 +151,24 @@ class BatchArchive:
         self.out = out_dir.rstrip("/")
         self.rows_per_file = rows_per_file
 
-    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
+    def named_lines(self, batch: DataFrame, epoch_id: int) -> DataFrame:
+        """The micro-batch's messages as lines, each with the name of its file."""
         rows = with_text(batch).select("batch_id", "msg_id", one_line(F.coalesce("text", F.lit(""))).alias("line"))
-        # Slices per batch from its row count: one row per batch, which Spark
-        # broadcasts if it is small enough.
-        slices = (rows.groupBy("batch_id").count()
-                  .select("batch_id", F.ceil(F.col("count") / self.rows_per_file).cast("int").alias("slices")))
-        part = F.pmod(F.xxhash64("msg_id", "line"), F.col("slices"))
+        rows = rows.where(F.col("batch_id").isNotNull())
+        # Only batches too large for one file are counted out: at most one for
+        # each ``rows_per_file`` messages, so they are safe to broadcast.
+        large = (rows.groupBy("batch_id").count().where(F.col("count") > self.rows_per_file)
+                 .select("batch_id", F.ceil(F.col("count") / self.rows_per_file).cast("int").alias("slices")))
+        part = F.pmod(F.xxhash64("msg_id", "line"), F.coalesce("slices", F.lit(1)))
         name = F.format_string(f"batch_id=%d/epoch-{epoch_id}-part-%05d.txt", "batch_id", part)
+        return rows.join(F.broadcast(large), "batch_id", "left").select("batch_id", name.alias("name"), "line")
+
+    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         # The task count is fixed rather than left to adaptive coalescing:
         # the cost here is one file per batch, so folders are spread over all
         # tasks even when the rows themselves are few.
         tasks = int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        lines = rows.join(slices, "batch_id").select("batch_id", name.alias("name"), "line")
+        lines = self.named_lines(batch, epoch_id)
         _write_epoch(write_folder_files(lines, self.out, tasks), f"{self.out}/_index/places", epoch_id)
 
     def read_back(self, spark: SparkSession) -> DataFrame:
